@@ -17,6 +17,7 @@ from stockpulse.operators import decisions as D
 from stockpulse.operators import features as FT
 from stockpulse.operators import history as HI
 from stockpulse.operators import market as M
+from stockpulse.operators import reports as RP
 from stockpulse.sources.tables import StoreTables
 
 AS_OF = dt.date(2025, 7, 1)
@@ -66,6 +67,7 @@ def summary(decided_df: DataFrame, quotes: DataFrame | None) -> DataFrame:
         "avg_daily_sales",
         "days_to_expiry",
         "category",
+        "pattern",
     )
 
 
@@ -202,3 +204,27 @@ def related_products(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_basket_reach(spark: SparkSession, root: str) -> DataFrame:
     return M.approx_basket_reach(StoreTables(spark, root).basket_lines)
+
+
+def insights_summary(spark: SparkSession, root: str) -> DataFrame:
+    return RP.insights_summary(summary_full(spark, root))
+
+
+def store_health(spark: SparkSession, root: str) -> DataFrame:
+    return RP.store_health(summary_full(spark, root))
+
+
+def products_by_risk(spark: SparkSession, root: str, level: str = "HIGH_RISK") -> DataFrame:
+    return RP.products_by_risk(summary_full(spark, root), level)
+
+
+def dashboard_metrics(spark: SparkSession, root: str) -> DataFrame:
+    return RP.dashboard_metrics(summary_full(spark, root))
+
+
+def category_risk_rollup(spark: SparkSession, root: str) -> DataFrame:
+    return RP.category_risk_rollup(summary_full(spark, root))
+
+
+def expiry_clearance_list(spark: SparkSession, root: str) -> DataFrame:
+    return RP.expiry_clearance_list(summary_full(spark, root))
