@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from stockpulse.operators import history as HI
 from stockpulse.operators import ledger as LG
 from stockpulse.plans import analytics as A
-from stockpulse.session import new_work_dir
+from stockpulse.session import new_work_dir, written
 from stockpulse.sources.tables import StoreTables
 
 
@@ -101,3 +101,23 @@ def apply_transactions(spark: SparkSession, root: str) -> DataFrame:
     """Apply the feed (writing every changed table) and return the per-product summary."""
     paths = run_transactions(spark, root, new_work_dir(spark, "apply_transactions"))
     return spark.read.parquet(paths["summary"])
+
+
+def ledger_table(spark: SparkSession, root: str) -> DataFrame:
+    """Write the signed ledger rows (each txn_id once), and return them."""
+    return written(ledger_entries(spark, root), "ledger")
+
+
+def transaction_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Write the quarantine of rejected point-of-sale events, and return it."""
+    return written(rejected_transactions(spark, root), "rejected_transactions")
+
+
+def rolled_daily_table(spark: SparkSession, root: str) -> DataFrame:
+    """Write the daily history with the feed rolled in, and return it."""
+    return written(roll_daily(spark, root), "daily")
+
+
+def depleted_batch_table(spark: SparkSession, root: str) -> DataFrame:
+    """Write the batch table after sales deplete it, and return it."""
+    return written(deplete_batches(spark, root), "batches")

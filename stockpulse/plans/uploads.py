@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockpulse.operators import history as HI
 from stockpulse.operators import uploads as UP
-from stockpulse.session import new_work_dir
+from stockpulse.session import new_work_dir, written
 from stockpulse.sources.tables import StoreTables
 
 
@@ -96,3 +96,28 @@ def seed_import(spark: SparkSession, root: str) -> DataFrame:
     """Run the seed import and return the product table it wrote."""
     paths = run_seed_import(spark, root, new_work_dir(spark, "seed_import"))
     return spark.read.parquet(paths["products"])
+
+
+def upload_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Write the quarantine of rejected files and lines, and return it."""
+    return written(upload_rejects(spark, root), "upload_rejects")
+
+
+def next_product_table(spark: SparkSession, root: str) -> DataFrame:
+    """Write the product table after all uploads, and return it."""
+    return written(upsert_products(spark, root), "products")
+
+
+def adjustment_ledger_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Write the stock adjustment rows appended to the ledger, and return them."""
+    return written(stock_adjustments(spark, root), "ledger_adjustments")
+
+
+def next_batch_table(spark: SparkSession, root: str) -> DataFrame:
+    """Write the batch table after all uploads, and return it."""
+    return written(replace_batches(spark, root), "batches")
+
+
+def next_daily_table(spark: SparkSession, root: str) -> DataFrame:
+    """Write the daily history after uploads, and return it."""
+    return written(upsert_daily(spark, root), "daily")
