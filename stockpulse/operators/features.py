@@ -24,26 +24,121 @@ _DAY_NUMBER = {name: num for num, name in DAY_NAMES.items()}
 
 def with_latest_rank(history: DataFrame) -> DataFrame:
     """Add ``rn`` (1 = latest date) and ``n_rows`` per product."""
-    by_product = Window.partitionBy("product")
-    latest_first = by_product.orderBy(F.col("date").desc())
-    return history.withColumn("rn", F.row_number().over(latest_first)).withColumn(
-        "n_rows", F.count(F.lit(1)).over(by_product)
+    return history.selectExpr(
+        "*",
+        "row_number() OVER (PARTITION BY product ORDER BY date DESC) AS rn",
+        "count(1) OVER (PARTITION BY product) AS n_rows",
     )
 
 
-def _sum_if(cond: Column, value: Column) -> Column:
-    return F.sum(F.when(cond, value))
+def _sample_sd(n: str, s: str, ss: str) -> str:
+    """Sample standard deviation from count, sum and sum of squares (NULL for n < 2)."""
+    return (f"CASE WHEN {n} > 1 THEN sqrt(CAST(CAST({n} AS DECIMAL(38,0)) * CAST({ss} AS DECIMAL(38,0)) "
+            f"- CAST({s} AS DECIMAL(38,0)) * CAST({s} AS DECIMAL(38,0)) AS DOUBLE) "
+            f"/ CAST({n} * ({n} - 1) AS DOUBLE)) END")
+
+
+# Per-product aggregates over the ranked history (rn = 1 is the latest row).
+_AGGREGATES = [
+    "max(category) AS category",
+    "max(CASE WHEN rn = 1 THEN date END) AS last_date",
+    "max(CASE WHEN rn = 1 THEN price END) AS current_price",
+    "max(CASE WHEN rn = 1 THEN inventory END) AS current_inventory",
+    "max(CASE WHEN rn = 1 THEN sales END) AS last_day_sales",
+    "min(expiry_date) AS expiry_date",
+    "max(n_rows) AS n_rows",
+    "sum(sales) AS s_all",
+    "sum(sales * sales) AS ss_all",
+    "sum(CASE WHEN rn <= 7 THEN sales END) AS s7",
+    "count(CASE WHEN rn <= 7 THEN 1 END) AS n7",
+    "sum(CASE WHEN rn <= 14 THEN sales END) AS s14",
+    "sum(CASE WHEN rn <= 14 THEN rn * sales END) AS w14",
+    "count(CASE WHEN rn <= 14 THEN 1 END) AS n14",
+    "stddev_pop(CASE WHEN rn <= 7 THEN price END) AS price_sd7",
+    "avg(CASE WHEN rn <= 7 THEN price END) AS price_mean7",
+    "sum(CASE WHEN rn <= 30 THEN sales END) AS s30",
+    "sum(CASE WHEN rn <= 30 THEN sales * sales END) AS ss30",
+    "count(CASE WHEN rn <= 30 THEN 1 END) AS n30",
+    "sum(CASE WHEN rn <= 30 THEN inventory END) AS inv30",
+    "stddev_samp(CASE WHEN rn <= 30 THEN price END) AS price_sd30",
+    "avg(CASE WHEN rn <= 30 THEN price END) AS price_mean30",
+] + [
+    agg
+    for k in (7, 30)
+    for agg in (
+        f"sum(CASE WHEN rn <= {k} THEN sales END) AS new{k}",
+        f"sum(CASE WHEN rn > {k} AND rn <= {2 * k} THEN sales END) AS blk{k}",
+        f"sum(CASE WHEN rn > n_rows - {k} THEN sales END) AS tail{k}",
+    )
+] + [
+    agg
+    for name, num in _DAY_NUMBER.items()
+    for agg in (
+        f"sum(CASE WHEN dayofweek(date) = {num} THEN sales END) AS s_{name}",
+        f"count(CASE WHEN dayofweek(date) = {num} THEN 1 END) AS c_{name}",
+    )
+]
 
 
-def _count_if(cond: Column) -> Column:
-    return F.count(F.when(cond, F.lit(1)))
+def _day_mean(d: str) -> str:
+    return f"CASE WHEN c_{d} > 0 THEN CAST(s_{d} AS DOUBLE) / c_{d} END"
 
 
-def _sample_sd(n: Column, s: Column, ss: Column) -> Column:
-    """Sample standard deviation from count, sum and sum of squares (NULL for n < 2)."""
-    num = (n.cast("decimal(38,0)") * ss.cast("decimal(38,0)") - s.cast("decimal(38,0)") * s.cast("decimal(38,0)"))
-    den = n * (n - 1)
-    return F.when(n > 1, F.sqrt(num.cast("double") / den.cast("double")))
+def _side(days: list[str]) -> tuple[str, str]:
+    """Mean of the present day means (summed in the given order) and how many are present."""
+    total = " + ".join(f"coalesce(m_{d}, 0.0)" for d in days)
+    count = " + ".join(f"CASE WHEN m_{d} IS NULL THEN 0 ELSE 1 END" for d in days)
+    return f"CASE WHEN ({count}) > 0 THEN ({total}) / ({count}) END", f"({count})"
+
+
+def _period(k: int) -> str:
+    old = f"(CAST(CASE WHEN n_rows >= {2 * k} THEN blk{k} ELSE tail{k} END AS DOUBLE) / {k}.0)"
+    new = f"(CAST(new{k} AS DOUBLE) / {k}.0)"
+    return f"CASE WHEN n_rows < {k} OR {old} = 0 THEN 0.0 ELSE ({new} - {old}) / {old} * 100 END"
+
+
+def _derived() -> list[str]:
+    m14 = "(CAST(s14 AS DOUBLE) / n14)"
+    slope = "(CAST(6 * ((n14 + 1) * s14 - 2 * w14) AS DOUBLE) / CAST(n14 * (n14 * n14 - 1) AS DOUBLE))"
+    sd_all = _sample_sd("n_rows", "s_all", "ss_all")
+    mean_all = "(CAST(s_all AS DOUBLE) / n_rows)"
+    mu30 = "(CAST(s30 AS DOUBLE) / n30)"
+    sd30 = _sample_sd("n30", "s30", "ss30")
+    inv30 = "(CAST(inv30 AS DOUBLE) / n30)"
+    we, we_n = _side(WEEKEND)
+    wd, wd_n = _side(WEEKDAYS)
+    days = sorted(_DAY_NUMBER)
+    best = ", ".join(f"CASE WHEN m_{d} IS NOT NULL THEN named_struct('k', -m_{d}, 'd', '{d}') END" for d in days)
+    worst = ", ".join(f"CASE WHEN m_{d} IS NOT NULL THEN named_struct('k', m_{d}, 'd', '{d}') END" for d in days)
+    return [
+        "product", "category", "last_date", "current_price", "current_inventory", "last_day_sales", "expiry_date",
+        "n_rows",
+        "CAST(s7 AS DOUBLE) / n7 AS avg7",
+        f"CASE WHEN n14 < 7 OR {m14} <= 0 THEN 0.0 ELSE {slope} / greatest({m14}, 1.0) * 100 END AS trend",
+        "n14 AS rows_used",
+        f"CASE WHEN ({sd_all}) > 0 AND {mean_all} > 0 THEN ({sd_all}) / {mean_all} ELSE 0.0 END AS cv",
+        "CASE WHEN price_mean7 != 0 THEN price_sd7 / price_mean7 END AS price_volatility",
+        f"{mu30} AS mu30",
+        f"{sd30} AS sd30",
+        "n30",
+        f"CASE WHEN {mu30} <= 0 THEN 999.0 ELSE current_inventory / {mu30} END AS days30",
+        f"CASE WHEN {mu30} = 0 THEN 0.0 WHEN n30 = 1 AND {mu30} > 0 THEN 1.0 "
+        f"ELSE least(1.0, greatest(0.0, 0.5 - 0.2 * ({inv30} - {mu30}) / (({sd30}) + 0.000001))) END AS stockout",
+        f"CASE WHEN {mu30} <= 0 THEN 0.0 ELSE ({sd30}) / {mu30} END AS volatility30",
+        "CASE WHEN price_mean30 <= 0 THEN 1.0 ELSE 1.0 - price_sd30 / price_mean30 END AS price_stability",
+        f"{_period(7)} AS trend_7d",
+        f"{_period(30)} AS trend_30d",
+        f"least({best}).d AS best_day",
+        f"least({worst}).d AS worst_day",
+        f"CASE WHEN {we_n} = 0 THEN CAST(NULL AS DOUBLE) WHEN {wd_n} = 0 OR ({wd}) = 0 THEN 0.0 "
+        f"ELSE rint((({we}) - ({wd})) / ({wd}) * 100 * 10.0) / 10.0 + 0.0 END AS weekend_lift_pct",
+        f"CASE WHEN {we_n} > 0 AND {wd_n} > 0 AND ({we}) > ({wd}) * 1.2D THEN 'Weekend Peak' "
+        f"WHEN {we_n} > 0 AND {wd_n} > 0 AND ({we}) < ({wd}) * 0.8D THEN 'Weekday Peak' "
+        f"ELSE 'Consistent Daily' END AS pattern",
+    ]
+
+
+_DERIVED = _derived()
 
 
 def product_features(history: DataFrame) -> DataFrame:
@@ -52,141 +147,14 @@ def product_features(history: DataFrame) -> DataFrame:
     Columns: product, category, last_date, current_price, current_inventory,
     last_day_sales, expiry_date, n_rows, avg7, trend (percent per row),
     rows_used, cv, price_volatility, mu30, sd30, n30, days30, stockout,
-    volatility30, price_stability, trend_7d, trend_30d and weekday means.
+    volatility30, price_stability, trend_7d, trend_30d, best_day, worst_day,
+    weekend_lift_pct and pattern.  The statistics are written as SQL
+    expressions over one ranked window and one grouped aggregate; day means
+    are summed in alphabetical day order.
     """
-    r = with_latest_rank(history)
-    rn, n = F.col("rn"), F.col("n_rows")
-    sales, price, inv = F.col("sales"), F.col("price"), F.col("inventory")
-    latest = rn == 1
-    aggs = [
-        F.max("category").alias("category"),
-        F.max(F.when(latest, F.col("date"))).alias("last_date"),
-        F.max(F.when(latest, price)).alias("current_price"),
-        F.max(F.when(latest, inv)).alias("current_inventory"),
-        F.max(F.when(latest, sales)).alias("last_day_sales"),
-        F.min("expiry_date").alias("expiry_date"),
-        F.max(n).alias("n_rows"),
-        F.sum(sales).alias("s_all"),
-        F.sum(sales * sales).alias("ss_all"),
-        _sum_if(rn <= 7, sales).alias("s7"),
-        _count_if(rn <= 7).alias("n7"),
-        _sum_if(rn <= 14, sales).alias("s14"),
-        _sum_if(rn <= 14, rn * sales).alias("w14"),
-        _count_if(rn <= 14).alias("n14"),
-        F.stddev_pop(F.when(rn <= 7, price)).alias("price_sd7"),
-        F.avg(F.when(rn <= 7, price)).alias("price_mean7"),
-        _sum_if(rn <= 30, sales).alias("s30"),
-        _sum_if(rn <= 30, sales * sales).alias("ss30"),
-        _count_if(rn <= 30).alias("n30"),
-        _sum_if(rn <= 30, inv).alias("inv30"),
-        F.stddev_samp(F.when(rn <= 30, price)).alias("price_sd30"),
-        F.avg(F.when(rn <= 30, price)).alias("price_mean30"),
-    ]
-    for k in (7, 30):
-        aggs += [
-            _sum_if(rn <= k, sales).alias(f"new{k}"),
-            _sum_if((rn > k) & (rn <= 2 * k), sales).alias(f"blk{k}"),
-            _sum_if(rn > n - k, sales).alias(f"tail{k}"),
-        ]
-    dow = F.dayofweek("date")
-    for name, num in _DAY_NUMBER.items():
-        aggs += [
-            _sum_if(dow == num, sales).alias(f"s_{name}"),
-            _count_if(dow == num).alias(f"c_{name}"),
-        ]
-    g = r.groupBy("product").agg(*aggs)
-    return _derive(g)
-
-
-def _derive(g: DataFrame) -> DataFrame:
-    c = F.col
-    n14, s14, w14 = c("n14"), c("s14"), c("w14")
-    slope = (F.lit(6) * ((n14 + 1) * s14 - 2 * w14)).cast("double") / (n14 * (n14 * n14 - 1)).cast("double")
-    m14 = s14.cast("double") / n14.cast("double")
-    trend = F.when((n14 < 7) | (m14 <= 0), F.lit(0.0)).otherwise(slope / F.greatest(m14, F.lit(1.0)) * 100)
-
-    n_all = c("n_rows")
-    mean_all = c("s_all").cast("double") / n_all.cast("double")
-    sd_all = _sample_sd(n_all, c("s_all"), c("ss_all"))
-    cv = F.when((sd_all > 0) & (mean_all > 0), sd_all / mean_all).otherwise(F.lit(0.0))
-
-    n30 = c("n30")
-    mu30 = c("s30").cast("double") / n30.cast("double")
-    sd30 = _sample_sd(n30, c("s30"), c("ss30"))
-    inv_mean30 = c("inv30").cast("double") / n30.cast("double")
-    stockout = (
-        F.when(mu30 == 0, F.lit(0.0))
-        .when((n30 == 1) & (mu30 > 0), F.lit(1.0))
-        .otherwise(F.least(F.lit(1.0), F.greatest(F.lit(0.0), F.lit(0.5) - F.lit(0.2) * (inv_mean30 - mu30) / (sd30 + F.lit(0.000001)))))
-    )
-    volatility30 = F.when(mu30 <= 0, F.lit(0.0)).otherwise(sd30 / mu30)
-    days30 = F.when(mu30 <= 0, F.lit(999.0)).otherwise(c("current_inventory") / mu30)
-    pm30 = c("price_mean30")
-    price_stability = F.when(pm30 <= 0, F.lit(1.0)).otherwise(F.lit(1.0) - c("price_sd30") / pm30)
-
-    def period(k: int) -> Column:
-        new = c(f"new{k}").cast("double") / F.lit(float(k))
-        old = F.when(n_all >= 2 * k, c(f"blk{k}")).otherwise(c(f"tail{k}")).cast("double") / F.lit(float(k))
-        return F.when((n_all < k) | (old == 0), F.lit(0.0)).otherwise((new - old) / old * 100)
-
-    price_vol = F.when(c("price_mean7") != 0, c("price_sd7") / c("price_mean7"))
-
-    means = {d: F.when(c(f"c_{d}") > 0, c(f"s_{d}").cast("double") / c(f"c_{d}").cast("double")) for d in _DAY_NUMBER}
-
-    def side_mean(days: list[str]) -> tuple[Column, Column]:
-        total = None
-        count = None
-        for d in days:
-            term = F.coalesce(means[d], F.lit(0.0))
-            present = F.when(means[d].isNotNull(), F.lit(1)).otherwise(F.lit(0))
-            total = term if total is None else total + term
-            count = present if count is None else count + present
-        return F.when(count > 0, total / count), count
-
-    we, we_n = side_mean(WEEKEND)
-    wd, wd_n = side_mean(WEEKDAYS)
-    day_order = sorted(_DAY_NUMBER)
-    best = F.least(*[F.when(means[d].isNotNull(), F.struct((-means[d]).alias("k"), F.lit(d).alias("d"))) for d in day_order])
-    worst = F.least(*[F.when(means[d].isNotNull(), F.struct(means[d].alias("k"), F.lit(d).alias("d"))) for d in day_order])
-    pattern = (
-        F.when((we_n > 0) & (wd_n > 0) & (we > wd * F.lit(1.2)), F.lit("Weekend Peak"))
-        .when((we_n > 0) & (wd_n > 0) & (we < wd * F.lit(0.8)), F.lit("Weekday Peak"))
-        .otherwise(F.lit("Consistent Daily"))
-    )
-    lift = (
-        F.when(we_n == 0, F.lit(None).cast("double"))
-        .when((wd_n == 0) | (wd == 0), F.lit(0.0))
-        .otherwise(round_even((we - wd) / wd * 100, 1))
-    )
-
-    return g.select(
-        "product",
-        "category",
-        "last_date",
-        "current_price",
-        "current_inventory",
-        "last_day_sales",
-        "expiry_date",
-        "n_rows",
-        (c("s7").cast("double") / c("n7").cast("double")).alias("avg7"),
-        trend.alias("trend"),
-        n14.alias("rows_used"),
-        cv.alias("cv"),
-        price_vol.alias("price_volatility"),
-        mu30.alias("mu30"),
-        sd30.alias("sd30"),
-        n30.alias("n30"),
-        days30.alias("days30"),
-        stockout.alias("stockout"),
-        volatility30.alias("volatility30"),
-        price_stability.alias("price_stability"),
-        period(7).alias("trend_7d"),
-        period(30).alias("trend_30d"),
-        best["d"].alias("best_day"),
-        worst["d"].alias("worst_day"),
-        lift.alias("weekend_lift_pct"),
-        pattern.alias("pattern"),
-    )
+    g = with_latest_rank(history).groupBy("product").agg(*[F.expr(a) for a in _AGGREGATES])
+    means = [f"{_day_mean(d)} AS m_{d}" for d in _DAY_NUMBER]
+    return g.selectExpr("*", *means).selectExpr(*_DERIVED)
 
 
 # ---------------------------------------------------------------- projections

@@ -28,11 +28,16 @@ def _seed_rows(store_history: DataFrame) -> DataFrame:
 def build_daily(store_history: DataFrame) -> DataFrame:
     """One row per (product_name, sale_date); the first row in file order wins.
 
-    Nothing is summed.  Null units and stock read 0, a null price 0.0.
+    Nothing is summed.  Null units and stock read 0, a null price 0.0.  Rows
+    are hash-partitioned by product before deduplication, so the same
+    partitioning serves the product-table join and every per-product window
+    and aggregate downstream: one shuffle of the seed rows in all.  A product
+    holds at most one row per day, so no product key is hot here.
     """
     first = F.min_by(F.struct("units_sold", "inventory_level", "price"), F.col("row_seq"))
     return (
         _seed_rows(store_history)
+        .repartition("product_name")
         .groupBy("product_name", "sale_date")
         .agg(first.alias("r"))
         .select(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockpulse.functions.numeric import round_even
@@ -12,8 +12,8 @@ def competitor_market(quotes: DataFrame) -> DataFrame:
     """Per product: mean of each competitor's latest non-null price, and the count.
 
     Copies of a quote are identical, so the latest price per competitor is a
-    plain arg-max.  Prices carry two decimals, so the mean is summed exactly
-    as a decimal and converted once.
+    plain arg-max.  Prices are summed as decimals (fixed to 10 places), so the
+    mean does not depend on the order rows are added.
     """
     latest = (
         quotes.where(F.col("price").isNotNull())
@@ -22,27 +22,40 @@ def competitor_market(quotes: DataFrame) -> DataFrame:
     )
     return latest.groupBy("product_name").agg(
         F.count(F.lit(1)).alias("competitor_count"),
-        (F.sum(F.col("price").cast("decimal(20,2)")).cast("double") / F.count(F.lit(1))).alias("market"),
+        (F.sum(F.col("price").cast("decimal(38,10)")).cast("double") / F.count(F.lit(1))).alias("market"),
     )
 
 
-def market_position(features: DataFrame, quotes: DataFrame) -> DataFrame:
-    """Gap of each product's latest price to the competitor mean, and a label."""
+def with_market(features: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Add competitor count, market mean and price gap to per-product features.
+
+    The competitor table has one row per product, so this join adds one
+    small, product-partitioned side to the feature pipeline.
+    """
     m = competitor_market(quotes).withColumnRenamed("product_name", "product")
-    joined = features.select("product", "current_price").join(m, "product", "left")
-    gap = (F.col("current_price") - F.col("market")) / F.col("market") * 100
-    label = (
-        F.when(F.col("market").isNull(), F.lit(None).cast("string"))
+    return features.join(m, "product", "left").withColumn(
+        "price_gap", (F.col("current_price") - F.col("market")) / F.col("market") * 100
+    )
+
+
+def position_label(market: Column, gap: Column) -> Column:
+    return (
+        F.when(market.isNull(), F.lit(None).cast("string"))
         .when(gap > 10, F.lit("Premium / Overpriced"))
         .when(gap < -10, F.lit("Budget / Underpriced"))
         .otherwise(F.lit("Market Aligned"))
     )
+
+
+def market_position(features: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Gap of each product's latest price to the competitor mean, and a label."""
+    joined = with_market(features.select("product", "current_price"), quotes)
     return joined.select(
         "product",
         F.coalesce(F.col("competitor_count"), F.lit(0).cast("long")).alias("competitor_count"),
         round_even(F.col("market"), 2).alias("avg_market_price"),
-        round_even(gap, 1).alias("price_gap_pct"),
-        label.alias("market_position"),
+        round_even(F.col("price_gap"), 1).alias("price_gap_pct"),
+        position_label(F.col("market"), F.col("price_gap")).alias("market_position"),
     )
 
 

@@ -11,6 +11,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def stock_value() -> Column:
+    """Stock times price per product, fixed to 10 decimals so sums are exact and order-free."""
+    return (F.col("current_inventory") * F.col("current_price")).cast("decimal(38,10)")
+
+
 def _count_if(cond: Column) -> Column:
     return F.count(F.when(cond, F.lit(1)))
 
@@ -67,7 +72,7 @@ def _top_names(summary: DataFrame, order: list[Column], key: Column, k: int) ->
 
 def dashboard_metrics(summary: DataFrame, k: int = 5) -> DataFrame:
     level = F.col("risk_level")
-    value = (F.col("current_inventory").cast("decimal(38,0)") * F.col("current_price").cast("decimal(20,2)"))
+    value = stock_value()
     demand = F.col("avg_daily_sales") > 0
     g = summary.agg(
         _count_if(level == "HIGH_RISK").alias("high_risk"),
@@ -93,7 +98,7 @@ def dashboard_metrics(summary: DataFrame, k: int = 5) -> DataFrame:
 
 
 def category_risk_rollup(summary: DataFrame) -> DataFrame:
-    value = F.col("current_inventory").cast("decimal(38,0)") * F.col("current_price").cast("decimal(20,2)")
+    value = stock_value()
     return summary.groupBy("category", "risk_level").agg(
         F.count(F.lit(1)).alias("products"),
         F.sum("current_inventory").alias("stock_units"),

@@ -18,6 +18,7 @@ from stockpulse.operators import features as FT
 from stockpulse.operators import history as HI
 from stockpulse.operators import market as M
 from stockpulse.operators import reports as RP
+from stockpulse.session import written
 from stockpulse.sources.tables import StoreTables
 
 AS_OF = dt.date(2025, 7, 1)
@@ -42,8 +43,7 @@ def summary(decided_df: DataFrame, quotes: DataFrame | None) -> DataFrame:
     c = F.col
     df = decided_df
     if quotes is not None:
-        pos = M.market_position(decided_df, quotes).select("product", "market_position")
-        df = df.join(pos, "product", "left")
+        df = M.with_market(df, quotes).withColumn("market_position", M.position_label(c("market"), c("price_gap")))
     else:
         df = df.withColumn("market_position", F.lit(None).cast("string"))
     trend_band = F.when(c("demand_trend_pct") > 5, F.lit("rising")).when(c("demand_trend_pct") < -5, F.lit("falling")).otherwise(F.lit("stable"))
@@ -206,8 +206,17 @@ def approx_basket_reach(spark: SparkSession, root: str) -> DataFrame:
     return M.approx_basket_reach(StoreTables(spark, root).basket_lines)
 
 
+def stored_summary(spark: SparkSession, root: str) -> DataFrame:
+    """The decision listing written once to the work folder and read back.
+
+    Reports that read the listing several times (counts plus top-k lists)
+    scan this small per-product table instead of recomputing the features.
+    """
+    return written(summary_full(spark, root), "product_summary")
+
+
 def insights_summary(spark: SparkSession, root: str) -> DataFrame:
-    return RP.insights_summary(summary_full(spark, root))
+    return RP.insights_summary(stored_summary(spark, root))
 
 
 def store_health(spark: SparkSession, root: str) -> DataFrame:
@@ -219,7 +228,7 @@ def products_by_risk(spark: SparkSession, root: str, level: str = "HIGH_RISK") -
 
 
 def dashboard_metrics(spark: SparkSession, root: str) -> DataFrame:
-    return RP.dashboard_metrics(summary_full(spark, root))
+    return RP.dashboard_metrics(stored_summary(spark, root))
 
 
 def category_risk_rollup(spark: SparkSession, root: str) -> DataFrame:

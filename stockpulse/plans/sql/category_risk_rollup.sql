@@ -105,7 +105,7 @@ latest_quote AS (
   SELECT product_name, competitor, arg_max(price, quote_date) AS price
   FROM competitor_quotes WHERE price IS NOT NULL GROUP BY product_name, competitor),
 market AS (
-  SELECT product_name, count(*) AS competitor_count, CAST(sum(CAST(price AS DECIMAL(20, 2))) AS DOUBLE) / count(*) AS market
+  SELECT product_name, count(*) AS competitor_count, CAST(sum(CAST(price AS DECIMAL(38, 10))) AS DOUBLE) / count(*) AS market
   FROM latest_quote GROUP BY product_name),
 mp AS (
   SELECT f.product, coalesce(m.competitor_count, 0) AS competitor_count, m.market,
@@ -141,5 +141,5 @@ summ AS (
          dec.avg_daily_sales, dec.days_to_expiry, dec.category, seas.pattern
   FROM dec LEFT JOIN mpos ON dec.product = mpos.product LEFT JOIN seas ON dec.product = seas.product)
 SELECT category, risk_level, count(*) AS products, CAST(sum(current_inventory) AS BIGINT) AS stock_units,
-       CAST(sum(CAST(current_inventory AS DECIMAL(38, 0)) * CAST(current_price AS DECIMAL(20, 2))) AS DOUBLE) AS stock_value
+       CAST(sum(CAST(current_inventory * current_price AS DECIMAL(38, 10))) AS DOUBLE) AS stock_value
 FROM summ GROUP BY category, risk_level

@@ -105,7 +105,7 @@ latest_quote AS (
   SELECT product_name, competitor, arg_max(price, quote_date) AS price
   FROM competitor_quotes WHERE price IS NOT NULL GROUP BY product_name, competitor),
 market AS (
-  SELECT product_name, count(*) AS competitor_count, CAST(sum(CAST(price AS DECIMAL(20, 2))) AS DOUBLE) / count(*) AS market
+  SELECT product_name, count(*) AS competitor_count, CAST(sum(CAST(price AS DECIMAL(38, 10))) AS DOUBLE) / count(*) AS market
   FROM latest_quote GROUP BY product_name),
 mp AS (
   SELECT f.product, coalesce(m.competitor_count, 0) AS competitor_count, m.market,
@@ -144,7 +144,7 @@ SELECT count(*) FILTER (WHERE risk_level = 'HIGH_RISK') AS high_risk,
        count(*) FILTER (WHERE risk_level = 'MEDIUM_RISK') AS medium_risk,
        count(*) FILTER (WHERE risk_level = 'OPPORTUNITY') AS opportunity,
        count(*) FILTER (WHERE risk_level = 'STABLE') AS stable,
-       coalesce(CAST(sum(CAST(current_inventory AS DECIMAL(38, 0)) * CAST(current_price AS DECIMAL(20, 2))) AS DOUBLE), 0.0) AS inventory_value,
+       coalesce(CAST(sum(CAST(current_inventory * current_price AS DECIMAL(38, 10))) AS DOUBLE), 0.0) AS inventory_value,
        CAST(sum(CAST(days_of_stock AS DECIMAL(20, 1))) FILTER (WHERE avg_daily_sales > 0) AS DOUBLE)
          / count(*) FILTER (WHERE avg_daily_sales > 0) AS avg_days_of_stock,
        count(*) FILTER (WHERE expiry_risk <> 'NONE') AS expiring_soon,

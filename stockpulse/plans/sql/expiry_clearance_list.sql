@@ -105,7 +105,7 @@ latest_quote AS (
   SELECT product_name, competitor, arg_max(price, quote_date) AS price
   FROM competitor_quotes WHERE price IS NOT NULL GROUP BY product_name, competitor),
 market AS (
-  SELECT product_name, count(*) AS competitor_count, CAST(sum(CAST(price AS DECIMAL(20, 2))) AS DOUBLE) / count(*) AS market
+  SELECT product_name, count(*) AS competitor_count, CAST(sum(CAST(price AS DECIMAL(38, 10))) AS DOUBLE) / count(*) AS market
   FROM latest_quote GROUP BY product_name),
 mp AS (
   SELECT f.product, coalesce(m.competitor_count, 0) AS competitor_count, m.market,
