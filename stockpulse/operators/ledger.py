@@ -75,10 +75,18 @@ def floored_balances(ledger: DataFrame, products: DataFrame, chunk_seconds: int
 
     ``ledger`` has txn_id, ts, product_name, transaction_type, signed_quantity.
     The opening balance is the product's current inventory (NULL reads 0).
+    The chunk scan feeds both the chunk summaries and the per-event result;
+    adaptive execution reuses the deduplicating shuffle and the broadcast
+    product table between the two, so the events are deduplicated once.
     """
     c = F.col
     chunk_us = float(chunk_seconds) * 1_000_000.0
-    ev = ledger.withColumn("chunk", F.floor(F.unix_micros(c("ts")) / F.lit(chunk_us)))
+    # Only the columns both uses of the scan need; an accepted event's type
+    # is the sign of its movement and is restored at the end.
+    ev = ledger.select(
+        "txn_id", "ts", "product_name", "signed_quantity",
+        F.floor(F.unix_micros(c("ts")) / F.lit(chunk_us)).alias("chunk"),
+    )
     in_chunk = Window.partitionBy("product_name", "chunk").orderBy("ts", "txn_id")
     upto = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = in_chunk.rowsBetween(Window.unboundedPreceding, -1)
@@ -105,8 +113,9 @@ def floored_balances(ledger: DataFrame, products: DataFrame, chunk_seconds: int
     after = s - F.least(F.lit(0).cast("long"), m_in)
     m_ex = F.least(c("prev_min"), c("base") + c("L_min_ex"))
     prev = F.when(m_ex.isNull(), c("opening")).otherwise((s - c("signed_quantity")) - F.least(F.lit(0).cast("long"), m_ex))
+    ttype = F.when(c("signed_quantity") < 0, F.lit("SALE")).otherwise(F.lit("RESTOCK"))
     return j.select(
-        "txn_id", "ts", "product_name", "transaction_type", "signed_quantity",
+        "txn_id", "ts", "product_name", ttype.alias("transaction_type"), "signed_quantity",
         prev.alias("balance_before"), after.alias("balance_after"), utc_date(c("ts")).alias("day"),
     )
 
