@@ -11,7 +11,9 @@ one substring comparison.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 GRAM = 4
@@ -59,17 +61,18 @@ def tag_questions(questions: DataFrame) -> DataFrame:
 def catalog_terms(catalog: DataFrame) -> DataFrame:
     """Searchable terms: lower-cased full names (tier 1) and their words longer
     than 3 characters (tier 2), each kept for the first product in code-point
-    order that owns it."""
-    names = catalog.select("product", F.lower(F.col("product")).alias("lname"))
-    full = names.groupBy(F.col("lname").alias("term")).agg(F.min("product").alias("product")).withColumn("tier", F.lit(1))
-    words = (
-        names.select("product", F.explode(F.split(F.col("lname"), r"\s+")).alias("term"))
-        .where(F.length("term") > 3)
-        .groupBy("term")
+    order that owns it.  Both tiers are reduced in one aggregation."""
+    lname = F.lower(F.col("product"))
+    words = F.transform(
+        F.filter(F.split(lname, r"\s+"), lambda w: F.length(w) > 3),
+        lambda w: F.struct(w.alias("term"), F.lit(2).alias("tier")),
+    )
+    entries = F.concat(F.array(F.struct(lname.alias("term"), F.lit(1).alias("tier"))), words)
+    return (
+        catalog.select("product", F.explode(entries).alias("e"))
+        .groupBy(F.col("e.term").alias("term"), F.col("e.tier").alias("tier"))
         .agg(F.min("product").alias("product"))
-        .withColumn("tier", F.lit(2))
     )
-    return full.unionByName(words)
 
 
 def _grams(text: Column, length: int) -> Column:
@@ -82,42 +85,77 @@ def _grams(text: Column, length: int) -> Column:
     )
 
 
-def indexed_terms(terms: DataFrame) -> DataFrame:
-    """Each term with its rarest gram (fewest terms share it) and its offset."""
-    long_terms = terms.where(F.length("term") >= GRAM)
-    exploded = long_terms.select("term", "tier", F.explode(_grams(F.col("term"), GRAM)).alias("g")).select(
-        "term", "tier", F.col("g.pos").alias("off"), F.col("g.gram").alias("gram")
-    )
-    freq = exploded.select("term", "tier", "gram").distinct().groupBy("gram").agg(F.count(F.lit(1)).alias("freq"))
-    keyed = (
-        exploded.join(freq, "gram")
-        .groupBy("term", "tier")
+def _first_grams(term: Column) -> Column:
+    """(gram, off) for the first occurrence of every GRAM-character gram of a term."""
+    grams = F.transform(F.sequence(F.lit(1), F.length(term) - F.lit(GRAM - 1)), lambda i: F.substring(term, i, GRAM))
+    with_pos = F.transform(grams, lambda g, i: F.struct(g.alias("gram"), (i + 1).alias("off")))
+    return F.filter(with_pos, lambda s: F.array_position(grams, s["gram"]) == s["off"])
+
+
+def term_index(catalog: DataFrame) -> DataFrame:
+    """Every searchable term with its join key.
+
+    A term of at least GRAM characters is keyed by its rarest gram (fewest
+    terms share it) with the gram's offset; a shorter term is keyed by its
+    first character (``short`` true, offset 1).  Grams are listed once per
+    term inside the row, so only the gram counts and the per-term choice
+    shuffle.
+    """
+    terms = catalog_terms(catalog)
+    long_grams = (
+        terms.where(F.length("term") >= GRAM)
+        .select("term", "tier", "product", F.explode(_first_grams(F.col("term"))).alias("g"))
+        .select("term", "tier", "product", F.col("g.gram").alias("gram"), F.col("g.off").alias("off"))
+        .withColumn("freq", F.count(F.lit(1)).over(Window.partitionBy("gram")))
+        .groupBy("term", "tier", "product")
         .agg(F.min_by(F.struct("gram", "off"), F.struct("freq", "off")).alias("k"))
-        .select("term", "tier", F.col("k.gram").alias("gram"), F.col("k.off").alias("off"))
+        .select(F.col("k.gram").alias("key"), F.col("k.off").alias("off"), "term", "tier", "product",
+                F.lit(False).alias("short"))
+    )
+    short = terms.where(F.length("term") < GRAM).select(
+        F.substring("term", 1, 1).alias("key"), F.lit(1).alias("off"), "term", "tier", "product",
+        F.lit(True).alias("short"),
     )
-    return keyed.join(long_terms, ["term", "tier"])
+    return long_grams.unionByName(short)
+
 
+def _positions(text: Column) -> Column:
+    """Array of (pos, gram) for every position, the gram being up to GRAM characters."""
+    positions = F.sequence(F.lit(1), F.greatest(F.length(text), F.lit(1)))
+    return F.transform(positions, lambda i: F.struct(i.alias("pos"), F.substring(text, i, GRAM).alias("gram")))
 
-def link_products(questions: DataFrame, catalog: DataFrame) -> DataFrame:
-    """At most one product per question: a full-name match beats a word match."""
+
+def link_products(questions: DataFrame, catalog: DataFrame,
+                  stage: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """At most one product per question: a full-name match beats a word match.
+
+    Text positions are exploded once.  Terms of at least GRAM characters meet
+    them on their rarest gram; the rare names shorter than that meet the
+    positions that start with their first character.  Every candidate is
+    verified by one substring test.  ``stage`` may store the term index (one
+    row per catalog term) so that both joins read it instead of recomputing
+    the catalog, and so that its measured size decides the join strategy.
+    """
     qs = unique_questions(questions).select("question_id", F.lower(F.col("text")).alias("t"))
-    terms = catalog_terms(catalog)
-    idx = indexed_terms(terms)
-    text_grams = qs.select("question_id", "t", F.explode(_grams(F.col("t"), GRAM)).alias("g")).select(
+    index = term_index(catalog)
+    if stage is not None:
+        index = stage(index)
+    long_terms = index.where(~F.col("short")).withColumnRenamed("key", "gram")
+    short = index.where(F.col("short")).withColumnRenamed("key", "first")
+    text_pos = qs.select("question_id", "t", F.explode(_positions(F.col("t"))).alias("g")).select(
         "question_id", "t", F.col("g.pos").alias("pos"), F.col("g.gram").alias("gram")
     )
-    cand = text_grams.join(idx, "gram")
+    long_hits = text_pos.join(long_terms, "gram")
+    # Positions are narrowed to the first characters of short names (a set no
+    # larger than the number of distinct characters, so broadcasting it is
+    # safe) before meeting the short names themselves.
+    first_chars = F.broadcast(short.select("first").distinct())
+    short_pos = text_pos.withColumn("first", F.substring("gram", 1, 1)).join(first_chars, "first", "left_semi")
+    short_hits = short_pos.join(short, "first")
+    cols = ["question_id", "t", "pos", "off", "term", "tier", "product"]
+    cand = long_hits.select(*cols).unionByName(short_hits.select(*cols))
     start = F.col("pos") - F.col("off") + 1
     hits = cand.where((start >= 1) & (F.substring(F.col("t"), start, F.length(F.col("term"))) == F.col("term")))
-    hits = hits.select("question_id", "tier", "product")
-
-    short = terms.where(F.length("term") < GRAM)
-    short_lengths = [r[0] for r in short.select(F.length("term")).distinct().collect()]
-    for n in short_lengths:
-        sg = qs.select("question_id", F.explode(_grams(F.col("t"), n)).alias("g")).select(
-            "question_id", F.col("g.gram").alias("term")
-        )
-        hits = hits.unionByName(sg.join(short.where(F.length("term") == n), "term").select("question_id", "tier", "product"))
 
     best = hits.groupBy("question_id").agg(
         F.min(F.when(F.col("tier") == 1, F.col("product"))).alias("p1"),

@@ -4,15 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockpulse.operators import history as HI
 from stockpulse.operators import questions as QS
 from stockpulse.plans import analytics as A
-from stockpulse.session import new_work_dir
+from stockpulse.session import new_work_dir, written
 from stockpulse.sources.tables import StoreTables
 
 
 def _catalog(spark: SparkSession, root: str) -> DataFrame:
-    return HI.product_catalog(A.history(spark, root))
+    """Distinct analysable product names (linking needs no numbering)."""
+    return A.history(spark, root).select("product").distinct()
+
+
+def _stage(df: DataFrame) -> DataFrame:
+    return written(df, "term_index")
 
 
 def tag_questions(spark: SparkSession, root: str) -> DataFrame:
@@ -20,13 +24,13 @@ def tag_questions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def link_products(spark: SparkSession, root: str) -> DataFrame:
-    return QS.link_products(StoreTables(spark, root).shopper_questions, _catalog(spark, root))
+    return QS.link_products(StoreTables(spark, root).shopper_questions, _catalog(spark, root), stage=_stage)
 
 
 def enriched_questions(spark: SparkSession, root: str) -> DataFrame:
     q = StoreTables(spark, root).shopper_questions
     return QS.question_enrichment(
-        QS.tag_questions(q), QS.link_products(q, _catalog(spark, root)), A.summary_full(spark, root)
+        QS.tag_questions(q), QS.link_products(q, _catalog(spark, root), stage=_stage), A.summary_full(spark, root)
     )
 
 
