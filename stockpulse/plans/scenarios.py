@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stockpulse.operators import scenarios as SC
 from stockpulse.plans import analytics as A
-from stockpulse.session import new_work_dir
+from stockpulse.session import new_work_dir, written
 from stockpulse.sources.tables import StoreTables
 
 
@@ -78,4 +78,6 @@ def portfolio_campaign_impact(spark: SparkSession, root: str) -> DataFrame:
 
 
 def store_scenario_report(spark: SparkSession, root: str) -> DataFrame:
-    return SC.store_scenario_report(_risk(spark, root), StoreTables(spark, root).what_if_scenarios)
+    """All store-wide scenarios; the per-product risk table is stored once and read by each kind."""
+    risk = written(_risk(spark, root), "scenario_risk")
+    return SC.store_scenario_report(risk, StoreTables(spark, root).what_if_scenarios)
