@@ -17,6 +17,7 @@ from stockpulse.operators import decisions as D
 from stockpulse.operators import features as FT
 from stockpulse.operators import history as HI
 from stockpulse.operators import market as M
+from stockpulse.operators import record as REC
 from stockpulse.operators import reports as RP
 from stockpulse.session import written
 from stockpulse.sources.tables import StoreTables
@@ -237,3 +238,14 @@ def category_risk_rollup(spark: SparkSession, root: str) -> DataFrame:
 
 def expiry_clearance_list(spark: SparkSession, root: str) -> DataFrame:
     return RP.expiry_clearance_list(summary_full(spark, root))
+
+
+def analyze_products(spark: SparkSession, root: str, model: str = "rules") -> DataFrame:
+    """The full nested analysis record per product (rule-based risk model)."""
+    t = StoreTables(spark, root)
+    return REC.analyze_products(decided(spark, root), t.competitor_quotes, t.basket_lines, model=model)
+
+
+def analyze_products_scored(spark: SparkSession, root: str) -> DataFrame:
+    """The full nested analysis record per product with the scored risk model."""
+    return analyze_products(spark, root, model="scores")

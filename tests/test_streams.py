@@ -90,3 +90,49 @@ def test_question_tags_stream_equals_batch(spark, scratch, feed):
     streamed = spark.read.parquet(f"{scratch}/tags")
     batch = QS.tag_questions(spark.read.parquet(f"{feed}/shopper_questions.parquet"))
     assert _rows(streamed.select("question_id", "intent", "price_change_pct")) == _rows(batch)
+
+
+def test_upload_merge_stream_equals_batch_after_restart(spark, scratch, feed):
+    from stockpulse.operators import uploads as UP
+    from stockpulse.streaming import uploads as SU
+
+    land, out, ck = f"{scratch}/files", f"{scratch}/out", f"{scratch}/ck"
+    files_src = f"{feed}/upload_files.parquet"
+    lines = spark.read.parquet(f"{feed}/upload_lines.parquet")
+    pm = spark.read.parquet(f"{feed}/product_master.parquet").select(
+        "product_name", "category", "price", "current_inventory")
+    n = pq.read_table(files_src).num_rows
+    _land(files_src, land, n, "uploaded_at", range(0, 1))
+    _run(SU.start_upload_merge(SU.read_upload_files(spark, land, max_files=1), lines, pm, out, ck))
+    _land(files_src, land, n, "uploaded_at", range(1, n))
+    _run(SU.start_upload_merge(SU.read_upload_files(spark, land, max_files=1), lines, pm, out, ck))
+    streamed = SU.current_products(spark, out, pm)
+    files = spark.read.parquet(files_src)
+    acc = UP.accepted_lines(UP.clean_upload_lines(UP.normalize_upload_columns(files, lines)))
+    assert _rows(streamed) == _rows(UP.upsert_products(pm, acc))
+
+
+def test_rescore_stream_equals_batch_after_restart(spark, scratch, feed):
+    from stockpulse.operators import decisions as D
+    from stockpulse.operators import features as FT
+    from stockpulse.operators import history as HI
+    from stockpulse.plans import analytics as A
+    from stockpulse.plans import streams as ST
+    from stockpulse.sources.tables import StoreTables
+
+    land, out, ck = f"{scratch}/land", f"{scratch}/out", f"{scratch}/ck"
+    t = StoreTables(spark, feed)
+    src = f"{feed}/pos_transactions.parquet"
+    score = ST.summary_for(spark, feed)
+    _land(src, land, 4, "txn_id", range(0, 2))
+    _run(SP.start_rescore(SP.read_events(spark, land, max_files=1), t.product_master, score, out, ck))
+    _land(src, land, 4, "txn_id", range(2, 4))
+    _run(SP.start_rescore(SP.read_events(spark, land, max_files=1), t.product_master, score, out, ck))
+    streamed = SP.latest_by_batch(spark, f"{out}/summary", "product")
+    ledger = LG.ledger_entries(t.pos_transactions, t.product_master)
+    daily = LG.roll_daily(HI.build_daily(t.store_history), LG.floored_balances(ledger, t.product_master), t.product_master)
+    decided = D.with_decisions(FT.product_features(HI.analysis_view(daily, t.product_master, t.stock_batches)), A.AS_OF)
+    cols = ["product", "risk_level", "days_of_stock", "demand_trend_pct", "pricing_action", "suggested_price", "expiry_risk"]
+    batch = A.summary(decided, t.competitor_quotes).join(
+        ledger.select(F.col("product_name").alias("product")).distinct(), "product", "left_semi").select(*cols)
+    assert _rows(streamed.select(*cols)) == _rows(batch)

@@ -105,3 +105,27 @@ def test_period_trend_overlap(spark):
     new, old = sum(sales[-7:]) / 7, sum(sales[:7]) / 7
     assert f["trend_7d"] == pytest.approx((new - old) / old * 100)
     assert f["trend_30d"] == 0.0
+
+
+def test_full_record_agrees_with_flat_queries(spark, data_dir):
+    from stockpulse.plans import analytics as A
+
+    root = f"{data_dir}/odd"
+    flat = {r["product"]: r for r in A.product_summary(spark, root).collect()}
+    scored = {r["product"]: r for r in A.product_summary_scored(spark, root).collect()}
+    related = {}
+    for r in A.related_products(spark, root).collect():
+        related.setdefault(r["product"], []).append((r["rank"], r["related_product"]))
+    rules = A.analyze_products(spark, root).collect()
+    assert {r["product"] for r in rules} == set(flat)
+    for r in rules:
+        f = flat[r["product"]]
+        assert r["risk"]["risk_level"] == f["risk_level"] and r["risk"]["risk_rule"] == f["risk_rule"]
+        assert r["pricing"]["suggested_price"] == f["suggested_price"]
+        assert r["competition"]["market_position"] == f["market_position"]
+        assert [(x["rank"], x["related_product"]) for x in r["related_products"]] == sorted(related.get(r["product"], []))
+        assert r["cross_sell"] == ("HIGH" if related.get(r["product"]) else "LOW")
+    for r in A.analyze_products_scored(spark, root).collect():
+        s = scored[r["product"]]
+        assert (r["risk"]["risk_level"], r["risk"]["days_of_stock"], r["pricing"]["suggested_price"]) == \
+            (s["risk_level"], s["days_of_stock"], s["suggested_price"])
