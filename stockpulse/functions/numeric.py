@@ -18,11 +18,6 @@ def round_even(col: Column, digits: int) -> Column:
     return F.rint(col * scale) / scale + F.lit(0.0)
 
 
-def safe_div(num: Column, den: Column) -> Column:
-    """``num / den`` as double, NULL when the divisor is zero or NULL."""
-    return F.when(den != 0, num.cast("double") / den.cast("double"))
-
-
 def utc_date(ts: Column) -> Column:
     """Calendar date of an instant in UTC, whatever the session time zone."""
     days = F.floor(F.unix_micros(ts) / F.lit(float(MICROS_PER_DAY))).cast("int")

@@ -14,7 +14,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockpulse.functions.numeric import safe_div
 from stockpulse.functions.ranking import global_positions
 
 SEED_LOAD_DATE = dt.date(2025, 7, 1)
@@ -189,5 +188,4 @@ __all__ = [
     "product_catalog",
     "stock_ratios",
     "moving_average",
-    "safe_div",
 ]

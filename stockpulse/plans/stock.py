@@ -75,24 +75,32 @@ def heavy_hitter_products(spark: SparkSession, root: str) -> DataFrame:
 def run_transactions(spark: SparkSession, root: str, out: str) -> dict[str, str]:
     """Apply the whole point-of-sale feed and write the next table versions.
 
-    Writes, under ``out``: the signed ledger, the quarantine of rejected
-    events, the daily history with the feed rolled in, the depleted batches,
-    the product table with closing stock and the per-product summary.  The
-    balances are written once and every other output reads them back, so the
-    ordered scan runs once and a lost executor only recomputes its own part.
+    Writes, under ``out``: the classified events (each txn_id once, with the
+    first failing check), the signed ledger, the quarantine of rejected
+    events, the floored balances, the daily history with the feed rolled in,
+    the depleted batches, the per-product summary and the product table with
+    closing stock.  The feed is deduplicated and validated once; every later
+    output reads stored tables, so the ordered scan runs once and a lost
+    executor only recomputes its own part.
     """
     t = StoreTables(spark, root)
     paths = {name: f"{out}/{name}" for name in
-             ("ledger", "rejected", "balances", "daily", "batches", "products", "summary")}
-    _ledger(t).write.mode("overwrite").parquet(paths["ledger"])
-    LG.rejected_transactions(t.pos_transactions, t.product_master).write.mode("overwrite").parquet(paths["rejected"])
+             ("events", "ledger", "rejected", "balances", "daily", "batches", "products", "summary")}
+    LG.classify_events(t.pos_transactions, t.product_master).write.mode("overwrite").parquet(paths["events"])
+    events = spark.read.parquet(paths["events"])
+    ok = events.where(F.col("reason").isNull())
+    ok.select("txn_id", "ts", "product_name", "transaction_type",
+              LG.signed(F.col("quantity"), F.col("transaction_type")).alias("signed_quantity")
+              ).write.mode("overwrite").parquet(paths["ledger"])
+    events.where(F.col("reason").isNotNull()).select(
+        "txn_id", "product_name", "quantity", "transaction_type", "reason"
+    ).write.mode("overwrite").parquet(paths["rejected"])
     ledger = spark.read.parquet(paths["ledger"])
     LG.floored_balances(ledger, t.product_master).write.mode("overwrite").parquet(paths["balances"])
     balances = spark.read.parquet(paths["balances"])
     LG.roll_daily(HI.build_daily(t.store_history), balances, t.product_master).write.mode("overwrite").parquet(paths["daily"])
     LG.deplete_batches(t.stock_batches, ledger).write.mode("overwrite").parquet(paths["batches"])
-    summary = LG.apply_transactions(balances, t.product_master)
-    summary.write.mode("overwrite").parquet(paths["summary"])
+    LG.apply_transactions(balances, t.product_master).write.mode("overwrite").parquet(paths["summary"])
     LG.next_products(t.product_master, spark.read.parquet(paths["summary"])).write.mode("overwrite").parquet(paths["products"])
     return paths
 

@@ -100,10 +100,6 @@ def start_ledger(events: DataFrame, products: DataFrame, out: str, checkpoint: s
     return _start(c, write, checkpoint, available_now)
 
 
-def read_batches(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    return spark.read.parquet(path).select(*columns)
-
-
 # ------------------------------------------------------------ daily sales
 
 def start_daily_sales(events: DataFrame, products: DataFrame, out: str, checkpoint: str,

@@ -10,7 +10,6 @@ predecessor, so no file is applied twice and none is skipped.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stockpulse.operators import uploads as UP
