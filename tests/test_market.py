@@ -42,6 +42,7 @@ def test_basket_reach_bounds(spark, data_dir):
 
 
 def test_market_position(spark):
+    # competitor quotes made up for the test
     feats = spark.createDataFrame([("A", 110.0), ("B", 80.0), ("C", 10.0)], "product string, current_price double")
     d = dt.date
     quotes = spark.createDataFrame(

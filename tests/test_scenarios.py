@@ -13,6 +13,7 @@ SCEN = ("scenario_id string, kind string, product_name string, segment string, n
 
 
 def _s(sid, kind, product=None, segment=None, **kw):
+    """A scenario row made up for the test."""
     cols = ["new_price", "price_change_pct", "discount_pct", "duration_days", "target_days", "target_units",
             "competitor_drop_pct", "ad_spend", "lift_pct"]
     return (sid, kind, product, segment, *[kw.get(c) for c in cols])

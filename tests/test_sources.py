@@ -16,6 +16,7 @@ def _write(path, text):
 
 
 def test_upload_csv_round_trip(spark, scratch):
+    # stock sheets made up for the test, with quoted cells and a file missing a column
     a, b = os.path.join(scratch, "a.csv"), os.path.join(scratch, "b.csv")
     _write(a, ' Item ,QTY,Cost,Cat\nRice,12.7,abc,Grain\n"Dal, split",5,"1,200",\n\n"Oil ""gold""",3,45.5,Oil\n')
     _write(b, "price,name\n10,Salt\n")
@@ -35,6 +36,7 @@ def test_upload_csv_round_trip(spark, scratch):
 
 
 def test_seed_csv_to_daily(spark, scratch):
+    # a seed file made up for the test
     p = os.path.join(scratch, "seed.csv")
     _write(p, "Date,Product_Name,Category,Units_Sold,Inventory_Level,Price,Weather_Condition,Seasonality\n"
               "2025-01-01,Rice,Groceries,3,10,50.5,Sunny,Winter\n"

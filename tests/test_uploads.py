@@ -20,6 +20,7 @@ def _clean(spark, files, lines):
 
 
 def test_aliases_and_bad_cells(spark):
+    # uploads in these tests are made up for the test, with deliberately bad cells
     files = [(1, T, "a.csv", [" Item ", "QTY", "Cost"])]
     lines = [(1, 2, ["Rice", "12.7", "abc"]), (1, 3, ["Oats", "1,200", "₹45"]), (1, 4, ["  ", "3", "2.5"]),
              (1, 5, ["Dal"]), (1, 5, ["Dal"])]
