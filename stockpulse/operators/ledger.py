@@ -70,49 +70,58 @@ def opening_stock(products: DataFrame) -> DataFrame:
     )
 
 
-def floored_balances(ledger: DataFrame, products: DataFrame, chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
-    """Balance before and after every ledger row, floored at 0 at each step.
+def chunk_of(ts: Column, chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> Column:
+    """Time chunk number of an instant (chunks are aligned to the Unix epoch)."""
+    return F.floor(F.unix_micros(ts) / F.lit(float(chunk_seconds) * 1_000_000.0))
 
-    ``ledger`` has txn_id, ts, product_name, transaction_type, signed_quantity.
-    The opening balance is the product's current inventory (NULL reads 0).
-    The chunk scan feeds both the chunk summaries and the per-event result;
-    adaptive execution reuses the deduplicating shuffle and the broadcast
-    product table between the two, so the events are deduplicated once.
+
+def chunk_scan(ledger: DataFrame, chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+    """First level of the balance scan: running sums within each (product, chunk).
+
+    ``L`` is the running sum of movements within the chunk in (ts, txn_id)
+    order, ``L_min`` its running minimum and ``L_min_ex`` the minimum before
+    the row (NULL for the chunk's first row).
     """
     c = F.col
-    chunk_us = float(chunk_seconds) * 1_000_000.0
     # Only the columns both uses of the scan need; an accepted event's type
     # is the sign of its movement and is restored at the end.
-    ev = ledger.select(
-        "txn_id", "ts", "product_name", "signed_quantity",
-        F.floor(F.unix_micros(c("ts")) / F.lit(chunk_us)).alias("chunk"),
-    )
+    ev = ledger.select("txn_id", "ts", "product_name", "signed_quantity", chunk_of(c("ts"), chunk_seconds).alias("chunk"))
     in_chunk = Window.partitionBy("product_name", "chunk").orderBy("ts", "txn_id")
     upto = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = in_chunk.rowsBetween(Window.unboundedPreceding, -1)
-    ev = (
+    return (
         ev.withColumn("L", F.sum("signed_quantity").over(upto))
         .withColumn("L_min", F.min("L").over(upto))
         .withColumn("L_min_ex", F.min("L").over(before))
     )
-    chunks = ev.groupBy("product_name", "chunk").agg(
+
+
+def combine_chunks(scanned: DataFrame, products: DataFrame) -> DataFrame:
+    """Second level of the balance scan: carry each chunk's start balance forward.
+
+    ``scanned`` holds the output of ``chunk_scan`` (or the same columns kept
+    incrementally by a stream).  Only one summary row per chunk (its total
+    and lowest running sum) is ordered per product; the result is the
+    balance before and after every event.
+    """
+    c = F.col
+    zero = F.lit(0).cast("long")
+    chunks = scanned.groupBy("product_name", "chunk").agg(
         F.sum("signed_quantity").alias("D"), F.min("L").alias("m")
     )
-    by_chunk = Window.partitionBy("product_name").orderBy("chunk")
-    earlier = by_chunk.rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("product_name").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
     chunks = (
         chunks.join(opening_stock(products), "product_name", "left")
-        .withColumn("opening", F.coalesce(c("opening"), F.lit(0).cast("long")))
-        .withColumn("base", c("opening") + F.coalesce(F.sum("D").over(earlier), F.lit(0).cast("long")))
+        .withColumn("opening", F.coalesce(c("opening"), zero))
+        .withColumn("base", c("opening") + F.coalesce(F.sum("D").over(earlier), zero))
         .withColumn("prev_min", F.min(c("base") + c("m")).over(earlier))
         .select("product_name", "chunk", "opening", "base", "prev_min")
     )
-    j = ev.join(chunks, ["product_name", "chunk"])
+    j = scanned.join(chunks, ["product_name", "chunk"])
     s = c("base") + c("L")
-    m_in = F.least(c("prev_min"), c("base") + c("L_min"))
-    after = s - F.least(F.lit(0).cast("long"), m_in)
+    after = s - F.least(zero, F.least(c("prev_min"), c("base") + c("L_min")))
     m_ex = F.least(c("prev_min"), c("base") + c("L_min_ex"))
-    prev = F.when(m_ex.isNull(), c("opening")).otherwise((s - c("signed_quantity")) - F.least(F.lit(0).cast("long"), m_ex))
+    prev = F.when(m_ex.isNull(), c("opening")).otherwise((s - c("signed_quantity")) - F.least(zero, m_ex))
     ttype = F.when(c("signed_quantity") < 0, F.lit("SALE")).otherwise(F.lit("RESTOCK"))
     return j.select(
         "txn_id", "ts", "product_name", ttype.alias("transaction_type"), "signed_quantity",
@@ -120,6 +129,18 @@ def floored_balances(ledger: DataFrame, products: DataFrame, chunk_seconds: int
     )
 
 
+def floored_balances(ledger: DataFrame, products: DataFrame, chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+    """Balance before and after every ledger row, floored at 0 at each step.
+
+    ``ledger`` has txn_id, ts, product_name, transaction_type, signed_quantity.
+    The opening balance is the product's current inventory (NULL reads 0).
+    The chunk scan feeds both the chunk summaries and the per-event result;
+    adaptive execution reuses the deduplicating shuffle and the broadcast
+    product table between the two, so the events are deduplicated once.
+    """
+    return combine_chunks(chunk_scan(ledger, chunk_seconds), products)
+
+
 def running_stock(balances: DataFrame) -> DataFrame:
     return balances.select("txn_id", "product_name", "balance_after")
 

@@ -61,15 +61,15 @@ def _stock_stream(spark: SparkSession, root: str, name: str) -> str:
 
 
 def stream_stock_ledger(spark: SparkSession, root: str) -> DataFrame:
-    """Closing floored stock per product, kept as keyed state over the feed."""
+    """Closing floored stock per product, kept up to date chunk by chunk over the feed."""
     out = _stock_stream(spark, root, "stream_stock_ledger")
-    return SP.closing_balances(spark, out, StoreTables(spark, root).product_master)
+    return SP.closing_balances(spark, out, f"{out}/_checkpoint", StoreTables(spark, root).product_master)
 
 
 def stockout_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Events that drove a product's stock from positive to zero, from the stream state."""
     out = _stock_stream(spark, root, "stockout_alerts")
-    return SP.stockout_alert_rows(spark, out)
+    return SP.stockout_alert_rows(spark, out, f"{out}/_checkpoint", StoreTables(spark, root).product_master)
 
 
 def summary_for(spark: SparkSession, root: str):

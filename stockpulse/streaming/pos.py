@@ -11,23 +11,22 @@ time, and redelivered copies recur.  Every job here:
   after a restart replaces its own output instead of adding to it, and the
   checkpoint decides which batches are done.
 
-The floored stock balance needs events in event-time order, so it is kept as
-keyed state per product (``applyInPandasWithState``): a committed balance for
-all events behind the watermark and a buffer of newer events, re-sorted on
-every arrival.  Each call reports the balance over committed and buffered
-events, so the latest report is exact once the feed has been read.
+The floored stock balance needs events in event-time order.  Its scan has two
+levels (see ``stockpulse.operators.ledger``): running sums within each
+(product, hour) chunk, then a carry from chunk to chunk.  The stream keeps the
+first level up to date per micro-batch for the chunks the batch touched (a
+late event re-sorts only its own hour, and a hot product is spread over one
+chunk per hour); the second level reads one summary row per chunk when
+balances are read, so the result is exact whatever the order of arrival.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from stockpulse.functions.numeric import utc_date
 from stockpulse.operators import ledger as LG
@@ -35,8 +34,6 @@ from stockpulse.operators.ledger import VALID_TYPES
 
 LATENESS = "3 days"
 
-BALANCE_STATE = "balance long, pend_ts array<long>, pend_id array<long>, pend_delta array<long>"
-BALANCE_OUT = "product_name string, kind string, txn_id long, ts_us long, closing long"
 
 
 def read_events(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
@@ -120,93 +117,93 @@ def latest_daily_sales(spark: SparkSession, out: str) -> DataFrame:
 
 # ------------------------------------------------------------ stock state
 
-def _floored_steps(opening: int, events: pd.DataFrame, product: str, kind: str) -> tuple[int, list]:
-    """Apply sorted events with ``b = max(0, b + delta)``; return the end balance and stock-outs.
-
-    Vectorised closed form: with S the running sum from ``opening``, the
-    balance after each event is ``S - min(0, running min of S)``.
-    """
-    if len(events) == 0:
-        return opening, []
-    deltas = events["delta"].to_numpy(dtype=np.int64)
-    s = opening + np.cumsum(deltas)
-    after = s - np.minimum(0, np.minimum.accumulate(s))
-    before = np.concatenate(([opening], after[:-1]))
-    hit = (before > 0) & (after == 0)
-    ids = events["txn_id"].to_numpy()[hit]
-    tss = events["ts_us"].to_numpy()[hit]
-    rows = [(product, kind, int(i), int(t), 0) for i, t in zip(ids, tss)]
-    return int(after[-1]), rows
-
-
-def _balance_fn(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Advance one product's floored balance.
-
-    Events behind the watermark are final: they are applied to the committed
-    balance in (ts, txn_id) order and their stock-outs reported as final.
-    Newer events stay buffered; the reported closing balance and the pending
-    stock-outs are computed over committed plus buffered events.
-    """
-    product = key[0]
-    frames = list(pdfs)
-    if state.exists:
-        balance, pts, pid, pdl = state.get
-        pend = pd.DataFrame({"ts_us": list(pts or []), "txn_id": list(pid or []), "delta": list(pdl or [])})
-    else:
-        balance = None
-        pend = pd.DataFrame({"ts_us": [], "txn_id": [], "delta": []})
-    if frames:
-        new = pd.concat(frames, ignore_index=True)
-        if balance is None:
-            balance = int(new["opening"].iloc[0])
-        pend = pd.concat([pend, new[["ts_us", "txn_id", "delta"]]], ignore_index=True)
-    pend = pend.astype("int64").drop_duplicates("txn_id").sort_values(["ts_us", "txn_id"], kind="stable")
-    watermark_us = state.getCurrentWatermarkMs() * 1000
-    final = pend[pend["ts_us"] < watermark_us]
-    pend = pend[pend["ts_us"] >= watermark_us]
-
-    b0 = int(balance or 0)
-    committed, fin_rows = _floored_steps(b0, final, product, "final_alert")
-    closing, pend_rows = _floored_steps(committed, pend, product, "pending_alert")
-    out_rows = fin_rows + pend_rows
-    out_rows.append((product, "balance", None, None, closing))
-
-    state.update((committed, pend["ts_us"].tolist(), pend["txn_id"].tolist(), pend["delta"].tolist()))
-    if len(pend):
-        state.setTimeoutTimestamp(int(pend["ts_us"].min() // 1000) + 1)
-    yield pd.DataFrame(out_rows, columns=["product_name", "kind", "txn_id", "ts_us", "closing"])
+def committed_batch(spark: SparkSession, checkpoint: str) -> int:
+    """The last micro-batch the checkpoint records as committed (-1 when none)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(f"{checkpoint}/commits")
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return -1
+    ids = [int(st.getPath().getName()) for st in fs.listStatus(path) if st.getPath().getName().isdigit()]
+    return max(ids, default=-1)
 
 
 def start_stock_balance(events: DataFrame, products: DataFrame, out: str, checkpoint: str,
                         available_now: bool = True) -> StreamingQuery:
-    """Keyed floored balance per product; reports go to ``out/balance``."""
-    ok = classified(events, products).where(F.col("reason").isNull()).select(
-        "product_name", F.unix_micros("ts").alias("ts_us"), "ts", "txn_id", "opening",
-        LG.signed(F.col("quantity"), F.col("transaction_type")).alias("delta"),
-    )
-    states = ok.groupBy("product_name").applyInPandasWithState(
-        _balance_fn, BALANCE_OUT, BALANCE_STATE, "append", GroupStateTimeout.EventTimeTimeout
-    )
-    return _start(states, _batch_writer(out, "balance"), checkpoint, available_now)
+    """Keep the floored-balance scan up to date, chunk by chunk.
+
+    Each micro-batch appends its accepted events to ``out/ledger`` (by batch
+    and UTC day) and recomputes the first level of the scan (total and lowest
+    running sum) only for the (product, hour) chunks it touched, reading
+    just their days.  A late event therefore re-sorts only its own hour, a
+    hot product is spread over one chunk per hour, and no state grows with
+    a product's share of the feed.
+    """
+    spark = events.sparkSession
+    c = classified(events, products).where(F.col("reason").isNull())
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
+        rows = batch.select(
+            "txn_id", "ts", "product_name", "transaction_type",
+            LG.signed(F.col("quantity"), F.col("transaction_type")).alias("signed_quantity"),
+            utc_date(F.col("ts")).alias("day"),
+        )
+        rows.write.mode("overwrite").partitionBy("day").parquet(f"{out}/ledger/batch_id={batch_id}")
+        mine = spark.read.parquet(f"{out}/ledger/batch_id={batch_id}")
+        touched = mine.select("product_name", LG.chunk_of(F.col("ts")).alias("chunk")).distinct()
+        days = [r[0] for r in mine.select("day").distinct().collect()]
+        ledger = (
+            spark.read.parquet(f"{out}/ledger")
+            .where((F.col("batch_id") <= batch_id) & F.col("day").isin(days))
+            .withColumn("chunk", LG.chunk_of(F.col("ts")))
+            .join(touched, ["product_name", "chunk"], "left_semi")
+            .drop("chunk")
+        )
+        summaries = LG.chunk_scan(ledger).groupBy("product_name", "chunk").agg(
+            F.sum("signed_quantity").alias("D"), F.min("L").alias("m")
+        )
+        summaries.write.mode("overwrite").parquet(f"{out}/chunks/batch_id={batch_id}")
+
+    return _start(c, apply, checkpoint, available_now)
+
+
+def _committed(spark: SparkSession, path: str, checkpoint: str) -> DataFrame:
+    return spark.read.parquet(path).where(F.col("batch_id") <= committed_batch(spark, checkpoint))
 
 
-def closing_balances(spark: SparkSession, out: str, products: DataFrame) -> DataFrame:
-    """Latest closing balance per product; products without events keep their opening stock."""
-    rows = spark.read.parquet(f"{out}/balance").where(F.col("kind") == "balance")
-    latest = rows.groupBy("product_name").agg(F.max_by("closing", "batch_id").alias("closing"))
-    return LG.opening_stock(products).join(latest, "product_name", "left").select(
+def closing_balances(spark: SparkSession, out: str, checkpoint: str, products: DataFrame) -> DataFrame:
+    """Closing floored stock per product from the latest summary of each chunk.
+
+    With ``S`` the running sum from the opening stock, the closing balance is
+    ``S_end - min(0, min S)``, and ``min S`` is the least of each chunk's
+    start plus its lowest running sum: one row per chunk is read, never the
+    events.  Products without events keep their opening stock.
+    """
+    rows = _committed(spark, f"{out}/chunks", checkpoint)
+    latest = rows.groupBy("product_name", "chunk").agg(F.max_by(F.struct("D", "m"), "batch_id").alias("s"))
+    zero = F.lit(0).cast("long")
+    earlier = Window.partitionBy("product_name").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    chunks = latest.join(LG.opening_stock(products), "product_name").select(
+        "product_name", "opening", F.col("s.D").alias("D"),
+        (F.col("opening") + F.coalesce(F.sum("s.D").over(earlier), zero) + F.col("s.m")).alias("low"),
+    )
+    per_product = chunks.groupBy("product_name").agg(
+        F.sum("D").alias("total"), F.min("low").alias("low"), F.max("opening").alias("opening")
+    )
+    closing = per_product.select(
+        "product_name", (F.col("opening") + F.col("total") - F.least(zero, F.col("low"))).alias("closing")
+    )
+    return LG.opening_stock(products).join(closing, "product_name", "left").select(
         "product_name", F.coalesce(F.col("closing"), F.col("opening")).alias("closing_inventory")
     )
 
 
-def stockout_alert_rows(spark: SparkSession, out: str) -> DataFrame:
-    """Final alerts plus the pending alerts of each product's latest report."""
-    rows = spark.read.parquet(f"{out}/balance")
-    final = rows.where(F.col("kind") == "final_alert")
-    last = rows.where(F.col("kind") == "balance").groupBy("product_name").agg(F.max("batch_id").alias("batch_id"))
-    pending = rows.where(F.col("kind") == "pending_alert").join(last, ["product_name", "batch_id"], "left_semi")
-    both = final.unionByName(pending)
-    return both.select("txn_id", "product_name", F.timestamp_micros("ts_us").alias("ts"))
+def stockout_alert_rows(spark: SparkSession, out: str, checkpoint: str, products: DataFrame) -> DataFrame:
+    """Events that take a positive balance to zero, over the streamed ledger."""
+    ledger = _committed(spark, f"{out}/ledger", checkpoint).drop("batch_id", "day")
+    return LG.stockout_alerts(LG.floored_balances(ledger, products))
 
 
 # ------------------------------------------------------------ rescoring

@@ -51,11 +51,12 @@ def _two_runs(spark, scratch, feed, start, parts=6):
 
 def test_stock_stream_equals_batch_after_restart(spark, scratch, feed):
     pm, pos, out = _two_runs(spark, scratch, feed, SP.start_stock_balance)
-    streamed = {r["product_name"]: r["closing_inventory"] for r in SP.closing_balances(spark, out, pm).collect()}
+    ck = f"{scratch}/ck"
+    streamed = {r["product_name"]: r["closing_inventory"] for r in SP.closing_balances(spark, out, ck, pm).collect()}
     bal = LG.floored_balances(LG.ledger_entries(pos, pm), pm)
     batch = {r["product_name"]: r["closing_inventory"] for r in LG.apply_transactions(bal, pm).collect()}
     assert streamed == batch
-    alerts_stream = sorted(r["txn_id"] for r in SP.stockout_alert_rows(spark, out).collect())
+    alerts_stream = sorted(r["txn_id"] for r in SP.stockout_alert_rows(spark, out, ck, pm).collect())
     alerts_batch = sorted(r["txn_id"] for r in LG.stockout_alerts(bal).collect())
     assert alerts_stream == alerts_batch
 
