@@ -41,7 +41,7 @@ def stream_ledger_entries(spark: SparkSession, root: str) -> DataFrame:
     out = new_work_dir(spark, "stream_ledger_entries")
     _run(SP.start_ledger(SP.read_events(spark, stream_path(root, "pos_transactions")), t.product_master,
                          out, f"{out}/_checkpoint"))
-    return spark.read.parquet(f"{out}/ledger").drop("batch_id")
+    return SP.committed_rows(spark, f"{out}/ledger", f"{out}/_checkpoint").drop("batch_id")
 
 
 def stream_daily_sales(spark: SparkSession, root: str) -> DataFrame:
@@ -49,7 +49,7 @@ def stream_daily_sales(spark: SparkSession, root: str) -> DataFrame:
     out = new_work_dir(spark, "stream_daily_sales")
     _run(SP.start_daily_sales(SP.read_events(spark, stream_path(root, "pos_transactions")), t.product_master,
                               out, f"{out}/_checkpoint"))
-    return SP.latest_daily_sales(spark, out)
+    return SP.latest_daily_sales(spark, out, f"{out}/_checkpoint")
 
 
 def _stock_stream(spark: SparkSession, root: str, name: str) -> str:
@@ -96,7 +96,7 @@ def stream_rescore(spark: SparkSession, root: str) -> DataFrame:
     out = new_work_dir(spark, "stream_rescore")
     _run(SP.start_rescore(SP.read_events(spark, stream_path(root, "pos_transactions")), t.product_master,
                           summary_for(spark, root), out, f"{out}/_checkpoint"))
-    return SP.latest_by_batch(spark, f"{out}/summary", "product")
+    return SP.latest_by_batch(spark, f"{out}/summary", "product", f"{out}/_checkpoint")
 
 
 def stream_question_tags(spark: SparkSession, root: str) -> DataFrame:
@@ -112,7 +112,8 @@ def stream_upload_merge(spark: SparkSession, root: str) -> DataFrame:
     out = new_work_dir(spark, "stream_upload_merge")
     files = SU.read_upload_files(spark, stream_path(root, "upload_files"))
     _run(SU.start_upload_merge(files, t.upload_lines, t.product_master, out, f"{out}/_checkpoint"))
-    return SU.current_products(spark, out, t.product_master)
+    committed = SP.committed_batch(spark, f"{out}/_checkpoint")
+    return SU.current_products(spark, out, t.product_master, before=committed + 1)
 
 
 __all__ = [

@@ -110,8 +110,9 @@ def start_daily_sales(events: DataFrame, products: DataFrame, out: str, checkpoi
     return w.start()
 
 
-def latest_daily_sales(spark: SparkSession, out: str) -> DataFrame:
-    d = spark.read.parquet(f"{out}/daily")
+def latest_daily_sales(spark: SparkSession, out: str, checkpoint: str | None = None) -> DataFrame:
+    """Latest running total per (product, day); with ``checkpoint``, committed batches only."""
+    d = spark.read.parquet(f"{out}/daily") if checkpoint is None else committed_rows(spark, f"{out}/daily", checkpoint)
     return d.groupBy("product_name", "sale_day").agg(F.max_by("units_sold", "batch_id").alias("units_sold"))
 
 
@@ -169,7 +170,8 @@ def start_stock_balance(events: DataFrame, products: DataFrame, out: str, checkp
     return _start(c, apply, checkpoint, available_now)
 
 
-def _committed(spark: SparkSession, path: str, checkpoint: str) -> DataFrame:
+def committed_rows(spark: SparkSession, path: str, checkpoint: str) -> DataFrame:
+    """Rows of a batch-folder table written by batches the checkpoint committed."""
     return spark.read.parquet(path).where(F.col("batch_id") <= committed_batch(spark, checkpoint))
 
 
@@ -181,7 +183,7 @@ def closing_balances(spark: SparkSession, out: str, checkpoint: str, products: D
     start plus its lowest running sum: one row per chunk is read, never the
     events.  Products without events keep their opening stock.
     """
-    rows = _committed(spark, f"{out}/chunks", checkpoint)
+    rows = committed_rows(spark, f"{out}/chunks", checkpoint)
     latest = rows.groupBy("product_name", "chunk").agg(F.max_by(F.struct("D", "m"), "batch_id").alias("s"))
     zero = F.lit(0).cast("long")
     earlier = Window.partitionBy("product_name").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
@@ -202,7 +204,7 @@ def closing_balances(spark: SparkSession, out: str, checkpoint: str, products: D
 
 def stockout_alert_rows(spark: SparkSession, out: str, checkpoint: str, products: DataFrame) -> DataFrame:
     """Events that take a positive balance to zero, over the streamed ledger."""
-    ledger = _committed(spark, f"{out}/ledger", checkpoint).drop("batch_id", "day")
+    ledger = committed_rows(spark, f"{out}/ledger", checkpoint).drop("batch_id", "day")
     return LG.stockout_alerts(LG.floored_balances(ledger, products))
 
 
@@ -232,8 +234,9 @@ def start_rescore(events: DataFrame, products: DataFrame, score: Callable[[DataF
     return _start(c, write, checkpoint, available_now)
 
 
-def latest_by_batch(spark: SparkSession, path: str, key: str) -> DataFrame:
-    d = spark.read.parquet(path)
+def latest_by_batch(spark: SparkSession, path: str, key: str, checkpoint: str | None = None) -> DataFrame:
+    """Latest row per key over batch folders; with ``checkpoint``, committed batches only."""
+    d = spark.read.parquet(path) if checkpoint is None else committed_rows(spark, path, checkpoint)
     cols = [x for x in d.columns if x not in (key, "batch_id")]
     latest = d.groupBy(key).agg(F.max_by(F.struct(*cols), "batch_id").alias("r"))
     return latest.select(key, *[F.col(f"r.{x}").alias(x) for x in cols])

@@ -39,7 +39,7 @@ def _versions(spark: SparkSession, folder: str) -> list[int]:
 
 
 def current_products(spark: SparkSession, out: str, initial: DataFrame, before: int | None = None) -> DataFrame:
-    """The latest product table version (strictly before batch ``before``)."""
+    """The latest product table version strictly before batch ``before`` (default: any)."""
     versions = [v for v in _versions(spark, f"{out}/products") if before is None or v < before]
     if not versions:
         return initial.select("product_name", "category", "price", "current_inventory")
