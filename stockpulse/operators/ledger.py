@@ -204,9 +204,35 @@ def roll_daily(daily: DataFrame, balances: DataFrame, products: DataFrame) -> Da
     Existing rows add the day's SALE units and take the closing stock; new
     rows take the product table's price.  Rows without events are unchanged.
     """
-    days = daily_stock_ledger(balances).select(
-        "product_name", F.col("day").alias("sale_date"), "sold", "closing"
+    return roll_days(daily, daily_stock_ledger(balances), products)
+
+
+def chunk_positions(summaries: DataFrame, products: DataFrame) -> DataFrame:
+    """Per (product, day): SALE units and the closing stock, from chunk summaries alone.
+
+    ``summaries`` has product_name, chunk, D (net movement), m (lowest
+    running sum within the chunk) and sold (SALE units).  Hour chunks lie
+    within one UTC day, and the balance at a chunk's end is
+    ``S - min(0, lowest S so far)``, so one row per chunk is enough.
+    """
+    zero = F.lit(0).cast("long")
+    earlier = Window.partitionBy("product_name").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    upto = Window.partitionBy("product_name").orderBy("chunk").rowsBetween(Window.unboundedPreceding, 0)
+    c = (
+        summaries.join(opening_stock(products), "product_name")
+        .withColumn("base", F.col("opening") + F.coalesce(F.sum("D").over(earlier), zero))
+        .withColumn("low", F.min(F.col("base") + F.col("m")).over(upto))
+        .withColumn("end", F.col("base") + F.col("D") - F.least(zero, F.col("low")))
+        .withColumn("day", F.date_from_unix_date(F.floor(F.col("chunk") * F.lit(float(DEFAULT_CHUNK_SECONDS)) / 86400.0).cast("int")))
+    )
+    return c.groupBy("product_name", "day").agg(
+        F.sum("sold").alias("sold"), F.max_by("end", "chunk").alias("closing")
     )
+
+
+def roll_days(daily: DataFrame, days: DataFrame, products: DataFrame) -> DataFrame:
+    """Fold per-day sales and closing stock (product_name, day, sold, closing) into the daily history."""
+    days = days.select("product_name", F.col("day").alias("sale_date"), "sold", "closing")
     prices = products.select("product_name", F.col("price").alias("master_price"))
     new_days = days.join(prices, "product_name", "left")
     j = daily.withColumn("_exists", F.lit(True)).join(new_days, ["product_name", "sale_date"], "full_outer")

@@ -77,10 +77,8 @@ def summary_for(spark: SparkSession, root: str):
     t = StoreTables(spark, root)
     daily0 = HI.build_daily(t.store_history)
 
-    def score(ledger: DataFrame, touched: DataFrame) -> DataFrame:
-        mine = ledger.join(touched, "product_name", "left_semi")
-        balances = LG.floored_balances(mine, t.product_master)
-        daily = LG.roll_daily(daily0.join(touched, "product_name", "left_semi"), balances, t.product_master)
+    def score(days: DataFrame, touched: DataFrame) -> DataFrame:
+        daily = LG.roll_days(daily0.join(touched, "product_name", "left_semi"), days, t.product_master)
         hist = HI.analysis_view(daily, t.product_master, t.stock_batches)
         decided = D.with_decisions(FT.product_features(hist), A.AS_OF)
         s = A.summary(decided, t.competitor_quotes)

@@ -129,43 +129,63 @@ def committed_batch(spark: SparkSession, checkpoint: str) -> int:
     return max(ids, default=-1)
 
 
+def update_chunks(batch: DataFrame, batch_id: int, out: str) -> DataFrame | None:
+    """Append a micro-batch's accepted events and refresh the chunks it touched.
+
+    The events go to ``out/ledger`` (by batch and UTC day).  For every
+    (product, hour) chunk the batch touched, its summary (net movement ``D``,
+    lowest running sum ``m`` and SALE units ``sold``) is recomputed from the
+    ledger of the touched days only and written to ``out/chunks``.  Returns
+    the batch's own ledger rows, or None for an empty batch.
+    """
+    if batch.isEmpty():
+        return None
+    spark = batch.sparkSession
+    rows = batch.select(
+        "txn_id", "ts", "product_name", "transaction_type",
+        LG.signed(F.col("quantity"), F.col("transaction_type")).alias("signed_quantity"),
+        utc_date(F.col("ts")).alias("day"),
+    )
+    rows.write.mode("overwrite").partitionBy("day").parquet(f"{out}/ledger/batch_id={batch_id}")
+    mine = spark.read.parquet(f"{out}/ledger/batch_id={batch_id}")
+    touched = mine.select("product_name", LG.chunk_of(F.col("ts")).alias("chunk")).distinct()
+    days = [r[0] for r in mine.select("day").distinct().collect()]
+    ledger = (
+        spark.read.parquet(f"{out}/ledger")
+        .where((F.col("batch_id") <= batch_id) & F.col("day").isin(days))
+        .withColumn("chunk", LG.chunk_of(F.col("ts")))
+        .join(touched, ["product_name", "chunk"], "left_semi")
+        .drop("chunk")
+    )
+    sold = F.when(F.col("signed_quantity") < 0, -F.col("signed_quantity")).otherwise(F.lit(0).cast("long"))
+    summaries = LG.chunk_scan(ledger).groupBy("product_name", "chunk").agg(
+        F.sum("signed_quantity").alias("D"), F.min("L").alias("m"), F.sum(sold).alias("sold")
+    )
+    summaries.write.mode("overwrite").parquet(f"{out}/chunks/batch_id={batch_id}")
+    return mine
+
+
+def latest_chunks(spark: SparkSession, out: str, upto: int) -> DataFrame:
+    """The latest summary of every chunk written by batches up to ``upto``."""
+    rows = spark.read.parquet(f"{out}/chunks").where(F.col("batch_id") <= upto)
+    latest = rows.groupBy("product_name", "chunk").agg(F.max_by(F.struct("D", "m", "sold"), "batch_id").alias("s"))
+    return latest.select("product_name", "chunk", "s.D", "s.m", "s.sold")
+
+
 def start_stock_balance(events: DataFrame, products: DataFrame, out: str, checkpoint: str,
                         available_now: bool = True) -> StreamingQuery:
     """Keep the floored-balance scan up to date, chunk by chunk.
 
-    Each micro-batch appends its accepted events to ``out/ledger`` (by batch
-    and UTC day) and recomputes the first level of the scan (total and lowest
-    running sum) only for the (product, hour) chunks it touched, reading
-    just their days.  A late event therefore re-sorts only its own hour, a
-    hot product is spread over one chunk per hour, and no state grows with
-    a product's share of the feed.
+    Each micro-batch appends its accepted events to ``out/ledger`` and
+    recomputes the first level of the scan only for the (product, hour)
+    chunks it touched, reading just their days (``update_chunks``).  A late
+    event re-sorts only its own hour, a hot product is spread over one chunk
+    per hour, and no state grows with a product's share of the feed.
     """
-    spark = events.sparkSession
     c = classified(events, products).where(F.col("reason").isNull())
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        rows = batch.select(
-            "txn_id", "ts", "product_name", "transaction_type",
-            LG.signed(F.col("quantity"), F.col("transaction_type")).alias("signed_quantity"),
-            utc_date(F.col("ts")).alias("day"),
-        )
-        rows.write.mode("overwrite").partitionBy("day").parquet(f"{out}/ledger/batch_id={batch_id}")
-        mine = spark.read.parquet(f"{out}/ledger/batch_id={batch_id}")
-        touched = mine.select("product_name", LG.chunk_of(F.col("ts")).alias("chunk")).distinct()
-        days = [r[0] for r in mine.select("day").distinct().collect()]
-        ledger = (
-            spark.read.parquet(f"{out}/ledger")
-            .where((F.col("batch_id") <= batch_id) & F.col("day").isin(days))
-            .withColumn("chunk", LG.chunk_of(F.col("ts")))
-            .join(touched, ["product_name", "chunk"], "left_semi")
-            .drop("chunk")
-        )
-        summaries = LG.chunk_scan(ledger).groupBy("product_name", "chunk").agg(
-            F.sum("signed_quantity").alias("D"), F.min("L").alias("m")
-        )
-        summaries.write.mode("overwrite").parquet(f"{out}/chunks/batch_id={batch_id}")
+        update_chunks(batch, batch_id, out)
 
     return _start(c, apply, checkpoint, available_now)
 
@@ -183,13 +203,12 @@ def closing_balances(spark: SparkSession, out: str, checkpoint: str, products: D
     start plus its lowest running sum: one row per chunk is read, never the
     events.  Products without events keep their opening stock.
     """
-    rows = committed_rows(spark, f"{out}/chunks", checkpoint)
-    latest = rows.groupBy("product_name", "chunk").agg(F.max_by(F.struct("D", "m"), "batch_id").alias("s"))
+    latest = latest_chunks(spark, out, committed_batch(spark, checkpoint))
     zero = F.lit(0).cast("long")
     earlier = Window.partitionBy("product_name").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
     chunks = latest.join(LG.opening_stock(products), "product_name").select(
-        "product_name", "opening", F.col("s.D").alias("D"),
-        (F.col("opening") + F.coalesce(F.sum("s.D").over(earlier), zero) + F.col("s.m")).alias("low"),
+        "product_name", "opening", "D",
+        (F.col("opening") + F.coalesce(F.sum("D").over(earlier), zero) + F.col("m")).alias("low"),
     )
     per_product = chunks.groupBy("product_name").agg(
         F.sum("D").alias("total"), F.min("low").alias("low"), F.max("opening").alias("opening")
@@ -212,24 +231,24 @@ def stockout_alert_rows(spark: SparkSession, out: str, checkpoint: str, products
 
 def start_rescore(events: DataFrame, products: DataFrame, score: Callable[[DataFrame, DataFrame], DataFrame],
                   out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Per micro-batch: append accepted events to ``out/ledger`` and rescore touched products.
+    """Per micro-batch: refresh the touched chunks and rescore the touched products.
 
-    ``score(ledger, touched)`` returns the summary rows of the touched
-    products given every accepted event so far; they are written to
-    ``out/summary`` under the batch id.
+    ``score(days, touched)`` returns the summary rows of the touched products
+    given their per-day sales and closing stock over the whole feed so far
+    (derived from one summary row per chunk, never from the events); the rows
+    are written to ``out/summary`` under the batch id.
     """
     c = classified(events, products).where(F.col("reason").isNull())
     spark = events.sparkSession
 
     def write(df: DataFrame, batch_id: int) -> None:
-        ledger_rows = df.select(
-            "txn_id", "ts", "product_name", "transaction_type",
-            LG.signed(F.col("quantity"), F.col("transaction_type")).alias("signed_quantity"),
-        )
-        ledger_rows.write.mode("overwrite").parquet(f"{out}/ledger/batch_id={batch_id}")
-        ledger = spark.read.parquet(f"{out}/ledger").where(F.col("batch_id") <= batch_id).drop("batch_id")
-        touched = spark.read.parquet(f"{out}/ledger/batch_id={batch_id}").select("product_name").distinct()
-        score(ledger, touched).write.mode("overwrite").parquet(f"{out}/summary/batch_id={batch_id}")
+        mine = update_chunks(df, batch_id, out)
+        if mine is None:
+            return
+        touched = mine.select("product_name").distinct()
+        chunks = latest_chunks(spark, out, batch_id).join(touched, "product_name", "left_semi")
+        days = LG.chunk_positions(chunks, products)
+        score(days, touched).write.mode("overwrite").parquet(f"{out}/summary/batch_id={batch_id}")
 
     return _start(c, write, checkpoint, available_now)
 

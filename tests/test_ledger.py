@@ -6,6 +6,7 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from stockpulse.operators import ledger as LG
 
@@ -156,3 +157,18 @@ def test_daily_carry_equals_one_pass(spark):
         last[r["product_name"]] = r["closing"]
     for name, c in last.items():
         assert c == closing[name]
+
+
+@pytest.mark.parametrize("seed", [21, 22])
+def test_chunk_positions_equal_event_level_days(spark, seed):
+    products, events = _random_feed(seed)
+    events = [(t, ts + dt.timedelta(days=t % 4, hours=t % 7), n, q, k) for (t, ts, n, q, k) in events]
+    pm = spark.createDataFrame(products, PRODUCTS_SCHEMA)
+    ledger = LG.ledger_entries(spark.createDataFrame(events, POS_SCHEMA), pm)
+    sold = F.when(F.col("signed_quantity") < 0, -F.col("signed_quantity")).otherwise(F.lit(0).cast("long"))
+    summaries = LG.chunk_scan(ledger).groupBy("product_name", "chunk").agg(
+        F.sum("signed_quantity").alias("D"), F.min("L").alias("m"), F.sum(sold).alias("sold"))
+    got = {(r["product_name"], r["day"]): (r["sold"], r["closing"]) for r in LG.chunk_positions(summaries, pm).collect()}
+    want = {(r["product_name"], r["day"]): (r["sold"], r["closing"])
+            for r in LG.daily_stock_ledger(LG.floored_balances(ledger, pm)).collect()}
+    assert got == want
