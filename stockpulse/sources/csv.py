@@ -27,8 +27,8 @@ def csv_cells(line: Column) -> Column:
     cells = F.split(F.regexp_replace(line, r"\r$", ""), CELL_SPLIT)
     return F.transform(
         cells,
-        lambda c: F.when(c.rlike(r'^\s*".*"\s*$'),
-                         F.regexp_replace(F.regexp_extract(c, r'^\s*"(.*)"\s*$', 1), '""', '"')).otherwise(c),
+        lambda c: F.when(c.rlike(r'^\s*".*"\s*\z'),
+                         F.regexp_replace(F.regexp_extract(c, r'^\s*"(.*)"\s*\z', 1), '""', '"')).otherwise(c),
     )
 
 
