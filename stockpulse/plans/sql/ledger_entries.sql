@@ -10,4 +10,4 @@ led AS (
   SELECT txn_id, ts, product_name, transaction_type,
          CASE WHEN transaction_type = 'SALE' THEN -quantity ELSE quantity END AS signed_quantity
   FROM cls WHERE reason IS NULL)
-SELECT * FROM led
+SELECT txn_id, timezone('UTC', ts) AS ts, product_name, transaction_type, signed_quantity FROM led

@@ -23,4 +23,4 @@ bal AS (
 bal2 AS (
   SELECT *, coalesce(lag(balance_after) OVER (PARTITION BY product_name ORDER BY ts, txn_id), opening) AS balance_before
   FROM bal)
-SELECT txn_id, product_name, ts FROM bal2 WHERE balance_before > 0 AND balance_after = 0
+SELECT txn_id, product_name, timezone('UTC', ts) AS ts FROM bal2 WHERE balance_before > 0 AND balance_after = 0
