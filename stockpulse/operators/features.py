@@ -253,3 +253,28 @@ def risk_metrics(features: DataFrame) -> DataFrame:
         "trend_30d",
         F.col("stockout").alias("stockout_risk"),
     )
+
+
+def stockout_forecast(features: DataFrame, horizon: int = 30) -> DataFrame:
+    """First future day on which cumulative forecast demand exceeds current stock.
+
+    The daily forecast units are folded in one pass over the horizon (an
+    array aggregate inside the row, no exploding): ``days_until_stockout`` is
+    NULL when stock covers the whole horizon, ``shortfall_units`` is the
+    demand over the horizon that current stock cannot meet.
+    """
+    c = F.col
+    start = F.struct(F.lit(0).cast("long").alias("cum"), F.lit(None).cast("int").alias("day"))
+
+    def step(acc: Column, i: Column) -> Column:
+        cum = acc["cum"] + forecast_units(c("avg7"), c("trend"), i)
+        return F.struct(cum.alias("cum"), F.coalesce(acc["day"], F.when(cum > c("current_inventory"), i)).alias("day"))
+
+    folded = F.aggregate(F.sequence(F.lit(1), F.lit(horizon)), start, step)
+    return features.select("product", "current_inventory", folded.alias("f")).select(
+        "product",
+        "current_inventory",
+        F.col("f.cum").alias("forecast_units"),
+        F.col("f.day").cast("int").alias("days_until_stockout"),
+        F.greatest(F.lit(0).cast("long"), F.col("f.cum") - F.col("current_inventory")).alias("shortfall_units"),
+    )

@@ -249,3 +249,8 @@ def analyze_products(spark: SparkSession, root: str, model: str = "rules") -> Da
 def analyze_products_scored(spark: SparkSession, root: str) -> DataFrame:
     """The full nested analysis record per product with the scored risk model."""
     return analyze_products(spark, root, model="scores")
+
+
+def stockout_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Days until forecast demand runs through current stock, over a 30-day horizon."""
+    return FT.stockout_forecast(features(spark, root), 30)

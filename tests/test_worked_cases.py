@@ -129,3 +129,12 @@ def test_full_record_agrees_with_flat_queries(spark, data_dir):
         s = scored[r["product"]]
         assert (r["risk"]["risk_level"], r["risk"]["days_of_stock"], r["pricing"]["suggested_price"]) == \
             (s["risk_level"], s["days_of_stock"], s["suggested_price"])
+
+
+def test_stockout_forecast(decided):
+    _, feats = decided
+    rows = {r["product"]: r for r in FT.stockout_forecast(feats, 30).collect()}
+    flat = rows["flat"]  # 10 a day against 100 in stock
+    assert (flat["forecast_units"], flat["days_until_stockout"], flat["shortfall_units"]) == (300, 11, 200)
+    zero = rows["zero"]  # never sells: forecast 1 a day, 50 in stock
+    assert (zero["forecast_units"], zero["days_until_stockout"], zero["shortfall_units"]) == (30, None, 0)
