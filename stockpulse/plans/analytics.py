@@ -32,10 +32,12 @@ def history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def features(spark: SparkSession, root: str) -> DataFrame:
+    """Per-product statistics of the store's analysis history (one window, one aggregate)."""
     return FT.product_features(history(spark, root))
 
 
 def decided(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Per-product features with expiry tier, inventory risk and price advice as of ``as_of``."""
     return D.with_decisions(features(spark, root), as_of)
 
 
@@ -80,6 +82,7 @@ SUMMARY_COLUMNS = [
 
 
 def summary_full(spark: SparkSession, root: str) -> DataFrame:
+    """The decision listing with the extra columns the store reports read."""
     t = StoreTables(spark, root)
     return summary(decided(spark, root), t.competitor_quotes)
 
@@ -92,118 +95,146 @@ def product_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Daily history from the seed file: one row per product and date, the first row in file order wins."""
     return HI.build_daily(StoreTables(spark, root).store_history)
 
 
 def analysis_view(spark: SparkSession, root: str) -> DataFrame:
+    """The analysis history: daily rows with the product's category and earliest batch expiry."""
     return history(spark, root)
 
 
 def assign_expiry(spark: SparkSession, root: str) -> DataFrame:
+    """Expiry date of every dated seed row from the first matching shelf-life rule."""
     t = StoreTables(spark, root)
     return HI.assign_expiry(t.store_history, t.shelf_life_rules)
 
 
 def opening_batches(spark: SparkSession, root: str) -> DataFrame:
+    """One opening stock batch per seeded product, from its last seed row."""
     t = StoreTables(spark, root)
     return HI.opening_batches(t.store_history, t.shelf_life_rules)
 
 
 def product_history(spark: SparkSession, root: str,
                     names: tuple[str, ...] = ("morning dew toned milk (1l)", "KIRAN SUGAR (1KG)", "No Such Product")) -> DataFrame:
+    """History rows of the named products, matching names without regard to case."""
     return HI.product_history(history(spark, root), list(names))
 
 
 def product_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct product names numbered in code-point order."""
     return HI.product_catalog(history(spark, root))
 
 
 def stock_ratios(spark: SparkSession, root: str) -> DataFrame:
+    """Sales velocity and days of stock against the trailing seven-row mean, per product and day."""
     return HI.stock_ratios(history(spark, root))
 
 
 def moving_average(spark: SparkSession, root: str) -> DataFrame:
+    """Trailing seven-row mean of sales for every product and date."""
     return HI.moving_average(history(spark, root), 7)
 
 
 def current_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Latest date, price, stock and sales, and the seven-row mean of sales, per product."""
     return FT.current_metrics(features(spark, root))
 
 
 def demand_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Least-squares trend of the last fourteen rows' sales as a percentage of their mean."""
     return FT.demand_trend(features(spark, root))
 
 
 def forecast_confidence(spark: SparkSession, root: str) -> DataFrame:
+    """Forecast confidence score and tier from the spread of a product's sales."""
     return FT.forecast_confidence(features(spark, root))
 
 
 def forecast_demand(spark: SparkSession, root: str) -> DataFrame:
+    """Whole-unit demand forecast for each of the next seven days per product."""
     return FT.forecast_demand(features(spark, root), 7)
 
 
 def forecast_demand_horizon(spark: SparkSession, root: str) -> DataFrame:
+    """Whole-unit demand forecast for each of the next thirty days per product."""
     return FT.forecast_demand(features(spark, root), 30)
 
 
 def forecast_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Seven-day forecast total, daily mean and trend direction per product."""
     return FT.forecast_totals(features(spark, root))
 
 
 def weekly_seasonality(spark: SparkSession, root: str) -> DataFrame:
+    """Best and worst weekday, weekend lift and weekly pattern per product."""
     return FT.weekly_seasonality(features(spark, root))
 
 
 def price_volatility(spark: SparkSession, root: str) -> DataFrame:
+    """Spread of the last seven prices relative to their mean, per product."""
     return FT.price_volatility(features(spark, root))
 
 
 def period_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Change of the latest 7 and 30 rows' mean sales against the block before."""
     return FT.period_trend(features(spark, root))
 
 
 def stockout_risk(spark: SparkSession, root: str) -> DataFrame:
+    """A 0-1 stock-out score from stock against the level and spread of recent sales."""
     return FT.stockout_risk(features(spark, root))
 
 
 def risk_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Thirty-row sales level, volatility, stock cover, price stability, trends and stock-out score."""
     return FT.risk_metrics(features(spark, root))
 
 
 def expiry_risk(spark: SparkSession, root: str) -> DataFrame:
+    """Days to each product's earliest batch expiry and its tier."""
     return D.expiry_risk(decided(spark, root))
 
 
 def inventory_risk(spark: SparkSession, root: str) -> DataFrame:
+    """Days of stock and the risk level chosen by six ordered rules, per product."""
     return D.inventory_risk(decided(spark, root))
 
 
 def recommend_pricing(spark: SparkSession, root: str) -> DataFrame:
+    """Price action, change and suggested price per product by seven ordered rules."""
     return D.recommend_pricing(decided(spark, root))
 
 
 def recommend_action(spark: SparkSession, root: str) -> DataFrame:
+    """Stock action, price to quote, trend word and confidence per product."""
     return D.recommend_action(decided(spark, root))
 
 
 def score_risk(spark: SparkSession, root: str) -> DataFrame:
+    """Additive risk and opportunity scores with category, priority, direction and stock-out status."""
     return D.score_risk(D.with_scores(decided(spark, root)))
 
 
 def product_summary_scored(spark: SparkSession, root: str) -> DataFrame:
+    """Decision rows with the scored risk model in place of the rule-based levels."""
     return D.product_summary_scored(D.with_scores(decided(spark, root)))
 
 
 def market_position(spark: SparkSession, root: str) -> DataFrame:
+    """Gap between each product's price and the mean of competitors' latest prices."""
     t = StoreTables(spark, root)
     return M.market_position(features(spark, root), t.competitor_quotes)
 
 
 def related_products(spark: SparkSession, root: str) -> DataFrame:
+    """The two products most often bought in the same baskets as each product."""
     return M.related_products(StoreTables(spark, root).basket_lines, k=2, min_count=2)
 
 
 def approx_basket_reach(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct baskets per product from a bounded-memory sketch, exact for light products."""
     return M.approx_basket_reach(StoreTables(spark, root).basket_lines)
 
 
@@ -217,26 +248,32 @@ def stored_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def insights_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Counts of all, high-risk and opportunity products with the first ten names of each class."""
     return RP.insights_summary(stored_summary(spark, root))
 
 
 def store_health(spark: SparkSession, root: str) -> DataFrame:
+    """Store-wide counts of risk classes, price moves and weekend-peak products, with a headline."""
     return RP.store_health(summary_full(spark, root))
 
 
 def products_by_risk(spark: SparkSession, root: str, level: str = "HIGH_RISK") -> DataFrame:
+    """Every product of one risk class with its stock cover and trend."""
     return RP.products_by_risk(summary_full(spark, root), level)
 
 
 def dashboard_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Dashboard tiles: class counts, stock value, mean cover, expiring count, top movers."""
     return RP.dashboard_metrics(stored_summary(spark, root))
 
 
 def category_risk_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Products and stock value per category and risk level."""
     return RP.category_risk_rollup(summary_full(spark, root))
 
 
 def expiry_clearance_list(spark: SparkSession, root: str) -> DataFrame:
+    """Products whose stock expires within three days, with the stock at risk and its value."""
     return RP.expiry_clearance_list(summary_full(spark, root))
 
 

@@ -16,18 +16,22 @@ def _catalog(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _stage(df: DataFrame) -> DataFrame:
+    """Store the term index once in the work folder."""
     return written(df, "term_index")
 
 
 def tag_questions(spark: SparkSession, root: str) -> DataFrame:
+    """Intent and mentioned price change of every logged question."""
     return QS.tag_questions(StoreTables(spark, root).shopper_questions)
 
 
 def link_products(spark: SparkSession, root: str) -> DataFrame:
+    """The catalog product each question mentions, if any (full name before name word)."""
     return QS.link_products(StoreTables(spark, root).shopper_questions, _catalog(spark, root), stage=_stage)
 
 
 def enriched_questions(spark: SparkSession, root: str) -> DataFrame:
+    """Tags, linked product and that product's risk level per question."""
     q = StoreTables(spark, root).shopper_questions
     return QS.question_enrichment(
         QS.tag_questions(q), QS.link_products(q, _catalog(spark, root), stage=_stage), A.summary_full(spark, root)
@@ -46,4 +50,5 @@ def question_enrichment(spark: SparkSession, root: str) -> DataFrame:
 
 
 def question_topics(spark: SparkSession, root: str) -> DataFrame:
+    """Question counts per intent and linked product, with the product's risk level."""
     return QS.question_topics(enriched_questions(spark, root))

@@ -13,6 +13,7 @@ SQL_DIR = Path(__file__).with_name("sql")
 
 
 def load_reference_sql() -> dict[str, str]:
+    """Map each query name to the text of its SQL file."""
     return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
 
 

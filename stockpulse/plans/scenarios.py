@@ -12,6 +12,7 @@ from stockpulse.sources.tables import StoreTables
 
 
 def _baseline(spark: SparkSession, root: str) -> DataFrame:
+    """Per-product baseline figures the scenarios start from."""
     return SC.scenario_baseline(A.features(spark, root))
 
 
@@ -22,14 +23,17 @@ def _risk(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _grid(spark: SparkSession, root: str, kinds: list[str]) -> DataFrame:
+    """Valid product scenarios of the given kinds with the products they name."""
     return SC.product_grid(_baseline(spark, root), StoreTables(spark, root).what_if_scenarios, kinds)
 
 
 def scenario_baseline(spark: SparkSession, root: str) -> DataFrame:
+    """Latest price, stock, seven-row mean demand and mean forecast per product."""
     return _baseline(spark, root)
 
 
 def scenario_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Scenario rows whose parameters break their kind's bounds, with the first failing one."""
     return SC.scenario_rejects(StoreTables(spark, root).what_if_scenarios)
 
 
@@ -46,34 +50,42 @@ def scenario_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 
 def price_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Demand, forecast and revenue effect of each price scenario on its products."""
     return SC.price_impact(_grid(spark, root, ["price"]))
 
 
 def promotion_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Sales lift and revenue effect of each promotion scenario on its products."""
     return SC.promotion_impact(_grid(spark, root, ["promotion"]))
 
 
 def stock_target_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Stock-out, holding-cost and lost-sales effect of each stock target."""
     return SC.stock_target_impact(_grid(spark, root, ["stock_days", "stock_units"]))
 
 
 def competitor_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Demand lost to each competitor price-cut scenario."""
     return SC.competitor_impact(_grid(spark, root, ["competitor"]))
 
 
 def campaign_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Daily revenue gain and break-even days of each advertising scenario."""
     return SC.campaign_impact(_grid(spark, root, ["campaign"]))
 
 
 def portfolio_price_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Thirty-day revenue and demand change of store-wide price changes per segment."""
     return SC.portfolio_price_impact(_risk(spark, root), StoreTables(spark, root).what_if_scenarios)
 
 
 def portfolio_promotion_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Segment totals of revenue and demand change for store-wide promotions."""
     return SC.portfolio_promotion_impact(_risk(spark, root), StoreTables(spark, root).what_if_scenarios)
 
 
 def portfolio_campaign_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Thirty-day revenue lift of store-wide campaigns per segment, less the spend."""
     return SC.portfolio_campaign_impact(_risk(spark, root), StoreTables(spark, root).what_if_scenarios)
 
 

@@ -17,46 +17,56 @@ from stockpulse.sources.tables import StoreTables
 
 
 def _ledger(t: StoreTables) -> DataFrame:
+    """Accepted point-of-sale events as signed movements."""
     return LG.ledger_entries(t.pos_transactions, t.product_master)
 
 
 def _balances(t: StoreTables) -> DataFrame:
+    """Floored stock balance before and after every accepted event."""
     return LG.floored_balances(_ledger(t), t.product_master)
 
 
 def ledger_entries(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted point-of-sale events (each txn_id once) as signed ledger movements."""
     return _ledger(StoreTables(spark, root))
 
 
 def rejected_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Point-of-sale events that fail validation, with the first failing check."""
     t = StoreTables(spark, root)
     return LG.rejected_transactions(t.pos_transactions, t.product_master)
 
 
 def running_stock(spark: SparkSession, root: str) -> DataFrame:
+    """Stock balance after every accepted event, floored at zero at each step."""
     return LG.running_stock(_balances(StoreTables(spark, root)))
 
 
 def daily_stock_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """Opening and closing stock, units sold and restocked per product and day."""
     return LG.daily_stock_ledger(_balances(StoreTables(spark, root)))
 
 
 def roll_daily(spark: SparkSession, root: str) -> DataFrame:
+    """The daily history with each day's sales and closing stock folded in."""
     t = StoreTables(spark, root)
     return LG.roll_daily(HI.build_daily(t.store_history), _balances(t), t.product_master)
 
 
 def deplete_batches(spark: SparkSession, root: str) -> DataFrame:
+    """Batch quantities after sales consume non-empty batches, first-expiring first."""
     t = StoreTables(spark, root)
     return LG.deplete_batches(t.stock_batches, _ledger(t)).select("batch_id", "product_name", "quantity")
 
 
 def apply_sales_to_latest(spark: SparkSession, root: str) -> DataFrame:
+    """Each product's latest history row with all accepted sales folded in."""
     t = StoreTables(spark, root)
     return LG.apply_sales_to_latest(A.features(spark, root), _ledger(t))
 
 
 def stock_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Ledger stock after the feed against stock left in batches, with the drift."""
     t = StoreTables(spark, root)
     closing = LG.apply_transactions(_balances(t), t.product_master)
     depleted = LG.deplete_batches(t.stock_batches, _ledger(t))
@@ -64,10 +74,12 @@ def stock_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stockout_alerts_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Events that take a positive balance to zero, computed in batch."""
     return LG.stockout_alerts(_balances(StoreTables(spark, root)))
 
 
 def heavy_hitter_products(spark: SparkSession, root: str) -> DataFrame:
+    """Products whose accepted sales reach 1% of all units."""
     t = StoreTables(spark, root)
     return LG.heavy_hitters(t.pos_transactions, t.product_master, share=0.01)
 

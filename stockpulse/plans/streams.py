@@ -29,6 +29,7 @@ def stream_path(root: str, name: str) -> str:
 
 
 def _run(query) -> None:
+    """Wait for a stream that reads its available input, and raise its error if it failed."""
     query.awaitTermination()
     err = query.exception()
     if err is not None:
@@ -45,6 +46,7 @@ def stream_ledger_entries(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_daily_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Running units sold per product and UTC day, kept by a stream."""
     t = StoreTables(spark, root)
     out = new_work_dir(spark, "stream_daily_sales")
     _run(SP.start_daily_sales(SP.read_events(spark, stream_path(root, "pos_transactions")), t.product_master,
@@ -53,6 +55,7 @@ def stream_daily_sales(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _stock_stream(spark: SparkSession, root: str, name: str) -> str:
+    """Run the chunked stock-balance stream into a fresh work folder."""
     t = StoreTables(spark, root)
     out = new_work_dir(spark, name)
     _run(SP.start_stock_balance(SP.read_events(spark, stream_path(root, "pos_transactions")), t.product_master,
@@ -98,6 +101,7 @@ def stream_rescore(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_question_tags(spark: SparkSession, root: str) -> DataFrame:
+    """Question tags appended as questions are logged, each id once."""
     out = new_work_dir(spark, "stream_question_tags")
     _run(SQ.start_question_tags(SQ.read_questions(spark, stream_path(root, "shopper_questions")),
                                 f"{out}/tags", f"{out}/_checkpoint"))

@@ -11,43 +11,52 @@ from stockpulse.sources.tables import StoreTables
 
 
 def _clean(t: StoreTables) -> DataFrame:
+    """Typed, deduplicated lines of the uploaded files."""
     return UP.clean_upload_lines(UP.normalize_upload_columns(t.upload_files, t.upload_lines))
 
 
 def _accepted(t: StoreTables) -> DataFrame:
+    """Uploaded lines that can be applied, with their order key."""
     return UP.accepted_lines(_clean(t))
 
 
 def normalize_upload_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Raw cells of every uploaded line under canonical column names."""
     t = StoreTables(spark, root)
     return UP.normalize_upload_columns(t.upload_files, t.upload_lines).select(*UP.NORMALIZED_COLUMNS)
 
 
 def clean_upload_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Typed and coerced upload lines with a rejection reason where a product is missing."""
     return _clean(StoreTables(spark, root)).select(*UP.CLEAN_COLUMNS)
 
 
 def upload_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Files missing a required column and lines without a product."""
     t = StoreTables(spark, root)
     return UP.upload_rejects(t.upload_files, _clean(t))
 
 
 def upsert_products(spark: SparkSession, root: str) -> DataFrame:
+    """The product table after all uploads."""
     t = StoreTables(spark, root)
     return UP.upsert_products(t.product_master, _accepted(t))
 
 
 def stock_adjustments(spark: SparkSession, root: str) -> DataFrame:
+    """Ledger rows for uploaded stock that differs from the stock before that upload."""
     t = StoreTables(spark, root)
     return UP.stock_adjustments(t.product_master, _accepted(t))
 
 
 def replace_batches(spark: SparkSession, root: str) -> DataFrame:
+    """The batch table after all uploads."""
     t = StoreTables(spark, root)
     return UP.replace_batches(t.stock_batches, _accepted(t))
 
 
 def upsert_daily(spark: SparkSession, root: str) -> DataFrame:
+    """The daily history after uploads that carry dates and sales."""
     t = StoreTables(spark, root)
     return UP.upsert_daily(HI.build_daily(t.store_history), _accepted(t))
 
