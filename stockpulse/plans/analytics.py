@@ -291,3 +291,19 @@ def analyze_products_scored(spark: SparkSession, root: str) -> DataFrame:
 def stockout_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Days until forecast demand runs through current stock, over a 30-day horizon."""
     return FT.stockout_forecast(features(spark, root), 30)
+
+
+def export_analysis(spark: SparkSession, root: str, out: str, model: str = "rules", fmt: str = "json") -> str:
+    """Write the nested analysis record to ``out`` as JSON lines (or Parquet), one object per product.
+
+    JSON keeps the nested structs and arrays as objects and lists, the shape
+    a web client or another service reads directly.
+    """
+    writer = analyze_products(spark, root, model=model).write.mode("overwrite")
+    if fmt == "json":
+        writer.json(out)
+    elif fmt == "parquet":
+        writer.parquet(out)
+    else:
+        raise ValueError("fmt must be 'json' or 'parquet'")
+    return out

@@ -138,3 +138,18 @@ def test_stockout_forecast(decided):
     assert (flat["forecast_units"], flat["days_until_stockout"], flat["shortfall_units"]) == (300, 11, 200)
     zero = rows["zero"]  # never sells: forecast 1 a day, 50 in stock
     assert (zero["forecast_units"], zero["days_until_stockout"], zero["shortfall_units"]) == (30, None, 0)
+
+
+def test_analysis_export_round_trip(spark, data_dir, scratch):
+    from stockpulse.plans import analytics as A
+
+    root = f"{data_dir}/odd"
+    path = A.export_analysis(spark, root, f"{scratch}/analysis")
+    back = spark.read.json(path)
+    record = A.analyze_products(spark, root)
+    assert back.count() == record.count()
+    got = {r["product"]: (r["risk"]["risk_level"], r["pricing"]["suggested_price"], list(r["forecast"]["daily_units"]))
+           for r in back.collect()}
+    want = {r["product"]: (r["risk"]["risk_level"], r["pricing"]["suggested_price"], list(r["forecast"]["daily_units"]))
+            for r in record.collect()}
+    assert got == want
