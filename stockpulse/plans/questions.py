@@ -31,11 +31,15 @@ def link_products(spark: SparkSession, root: str) -> DataFrame:
 
 
 def enriched_questions(spark: SparkSession, root: str) -> DataFrame:
-    """Tags, linked product and that product's risk level per question."""
+    """Tags, linked product and that product's risk level per question.
+
+    The decision listing is stored once; its products are the catalog the
+    questions link to, so the history pipeline runs a single time.
+    """
     q = StoreTables(spark, root).shopper_questions
-    return QS.question_enrichment(
-        QS.tag_questions(q), QS.link_products(q, _catalog(spark, root), stage=_stage), A.summary_full(spark, root)
-    )
+    summary = written(A.summary_full(spark, root), "product_summary")
+    catalog = summary.select("product")
+    return QS.question_enrichment(QS.tag_questions(q), QS.link_products(q, catalog, stage=_stage), summary)
 
 
 def run_question_enrichment(spark: SparkSession, root: str, out: str) -> str:
