@@ -36,17 +36,16 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
     Taken from ``spark.checkpoint.dir`` (the folder a cluster shares between
-    executors).  When the session names none, a folder under the session's
-    warehouse directory is registered as the checkpoint folder.
+    executors) or from the checkpoint folder that the application has set.
+    When there is neither, a folder under the session's warehouse directory
+    becomes the checkpoint folder; on a cluster the warehouse is shared storage.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        root = jdir.get() if jdir.isDefined() else None
+        chosen = spark.sparkContext._jsc.sc().getCheckpointDir()
+        root = chosen.get() if chosen.isDefined() else None
     if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        root = warehouse.rstrip("/") + "/_stockpulse_checkpoints"
-        spark.conf.set("spark.checkpoint.dir", root)
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_stockpulse_checkpoints"
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
