@@ -71,7 +71,7 @@ def known_spans(documents: DataFrame) -> DataFrame:
 def labelled_values(documents: DataFrame) -> DataFrame:
     """``doc_id``, ``label`` in lower case, ``value``, ``start`` and ``end`` of every value behind a label."""
     texts = documents.filter("text is not null").select("doc_id", "text", F.expr(
-        f"regexp_extract_all(text, '{LABELLED}', 0)").alias("_m")).filter("size(_m) > 0")
+        f"regexp_extract_all(text, '{LABELLED}', 0)").alias("_m"))
     placed = texts.select("doc_id", F.explode(F.expr(f"""
         aggregate(zip_with(_m, split(text, '{LABELLED}', -1), (m, gap) -> named_struct('m', m, 'gap', char_length(gap))),
             named_struct('at', 0, 'out', cast(array() as array<struct<m:string,at:int>>)),

@@ -204,10 +204,9 @@ def encode_documents(documents: DataFrame, model_file: str, check: bool = True)
     ``check``.  A null or empty text has no pieces.  The trie goes to the executors once;
     its size is that of the vocabulary.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(load_vocabulary(model_file))
+    v = load_vocabulary(model_file)
 
     def of_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        v = shared.value
         for whole in batches:
             for batch in _slices(whole, whole["text"]):
                 texts = batch["text"].to_pylist()

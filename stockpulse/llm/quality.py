@@ -126,4 +126,6 @@ def keep_good(documents: DataFrame) -> DataFrame:
     """The documents that every rule lets pass, with their own columns and texts."""
     names = [f"`{c}`" for c in documents.columns]
     original = documents.withColumn("_row", F.struct(*names))
-    return judge(original).filter("kept").select("_row.*")
+    # A plain filter would make Spark copy the expressions of all counts into its condition, many times over.
+    kept = judge(original).select(F.explode_outer(F.expr("if(kept, array(_row), null)")).alias("_row"))
+    return kept.filter("_row is not null").select("_row.*")

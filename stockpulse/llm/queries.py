@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockpulse.llm import mixing, personal_data, pieces, quality, simhash
+from stockpulse.llm import html_text, mixing, neighbours, personal_data, pieces, quality, simhash, toxicity, warc
+from stockpulse.session import new_work_dir
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,3 +49,32 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Every document as subword pieces, with a check that decoding restores its text."""
     return pieces.encode_documents(documents(spark, folder), piece_model())
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page written to web archives and read back: its payload, and the capture that stores it."""
+    path = new_work_dir(spark, "archives")
+    warc.write_archives(spark.read.parquet(f"{folder}/pages.parquet"), path)
+    page = "cast(regexp_extract({}, '^urn:page:(-?[0-9]+):', 1) as bigint)"
+    return warc.transactions(warc.read_archives(spark, path)).select(
+        F.expr(page.format("record_id")).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.expr(f"if(refers_to is null, null, {page.format('refers_to')})").alias("refers_to"),
+        F.size("requests").alias("n_requests"), F.size("metadata").alias("n_metadata"))
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic. A third of the documents, by a checksum of their number, is held out of training."""
+    texts, held = documents(spark, folder), F.expr("crc32(cast(cast(doc_id as string) as binary)) % 3 = 1")
+    labelled = texts.join(spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic"), "doc_id").filter(~held)
+    return toxicity.score_documents(texts, toxicity.train(labelled)).select("doc_id", held.alias("held_out"), "score", "predicted")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors found for every hundredth vector."""
+    vectors = neighbours.usable(spark.read.parquet(f"{folder}/embeddings.parquet"))
+    return neighbours.nearest(vectors, vectors.filter("id % 100 = 0"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    return html_text.extract(spark.read.parquet(f"{folder}/pages.parquet"))
