@@ -12,9 +12,14 @@ NUMBER_BODY = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
 PLAIN_NUMBER = r"^" + NUMBER_BODY + r"\z"
 
 
+def strip(cell: Column) -> Column:
+    """The cell without white space at its ends: spaces, tabs, line breaks and form feeds."""
+    return F.btrim(cell, F.lit(" \t\n\x0b\f\r"))
+
+
 def parse_number(cell: Column) -> Column:
     """Trimmed cell as double when it is a plain decimal, else 0.0."""
-    t = F.trim(cell)
+    t = strip(cell)
     return F.coalesce(F.when(t.rlike(PLAIN_NUMBER), t.try_cast("double")), F.lit(0.0))
 
 

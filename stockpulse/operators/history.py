@@ -156,7 +156,7 @@ def product_catalog(history: DataFrame) -> DataFrame:
     upper-case letters come first.  The numbering is range-partitioned.
     """
     names = history.select("product").distinct()
-    return global_positions(names, "product", "position")
+    return global_positions(names, "product", "position").withColumn("position", F.col("position").cast("int"))
 
 
 def stock_ratios(history: DataFrame) -> DataFrame:

@@ -92,21 +92,14 @@ def related_products(basket_lines: DataFrame, k: int = 2, min_count: int = 2) ->
     )
 
 
-def approx_basket_reach(basket_lines: DataFrame, exact_below: int = 150, rsd: float = 0.01) -> DataFrame:
-    """Distinct baskets per product, from a bounded-memory sketch.
+def approx_basket_reach(basket_lines: DataFrame) -> DataFrame:
+    """Distinct baskets per product, counted exactly in two steps.
 
-    A HyperLogLog++ sketch (1% relative error) is merged map-side per product.
-    Products whose estimate is small are recounted exactly, over their own
-    rows only, so light products are never misreported.
+    Repeated lines of a product in a basket are dropped within each task and then by
+    (product, basket), which spreads a popular product over all tasks; the counts that
+    remain are summed per product.
     """
-    lines = basket_lines.select("product_name", "basket_id")
-    est = lines.groupBy("product_name").agg(F.approx_count_distinct("basket_id", rsd).alias("approx"))
-    light = est.where(F.col("approx") < exact_below).select("product_name")
-    exact = (
-        lines.join(light, "product_name", "left_semi")
-        .groupBy("product_name")
-        .agg(F.count_distinct("basket_id").alias("exact"))
-    )
-    return est.join(exact, "product_name", "left").select(
-        "product_name", F.coalesce(F.col("exact"), F.col("approx")).cast("long").alias("est_baskets")
-    )
+    once = basket_lines.select("product_name", "basket_id").filter("basket_id is not null").distinct()
+    return basket_lines.select("product_name").distinct().join(
+        once.groupBy(F.col("product_name").alias("_name")).agg(F.count("*").alias("n")), F.col("product_name").eqNullSafe(F.col("_name")), "left"
+    ).select("product_name", F.coalesce("n", F.lit(0)).cast("long").alias("est_baskets"))

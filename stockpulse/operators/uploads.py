@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockpulse.functions.numeric import utc_date
-from stockpulse.functions.text import parse_day, parse_number, truncate_to_long
+from stockpulse.functions.text import parse_day, parse_number, strip, truncate_to_long
 
 # Header aliases, lower-cased and trimmed, by canonical column.
 HEADER_ALIASES = {
@@ -41,7 +41,7 @@ def _alias_map() -> Column:
 def header_positions(files: DataFrame) -> DataFrame:
     """Per file: the 0-based position of each canonical column (leftmost alias wins)."""
     cells = files.select("upload_id", F.posexplode("headers").alias("pos", "header"))
-    mapped = cells.select("upload_id", "pos", _alias_map()[F.lower(F.trim(F.col("header")))].alias("canon"))
+    mapped = cells.select("upload_id", "pos", _alias_map()[F.lower(strip(F.col("header")))].alias("canon"))
     aggs = [F.min(F.when(F.col("canon") == c, F.col("pos"))).alias(f"pos_{c}") for c in CANONICAL]
     positions = mapped.groupBy("upload_id").agg(*aggs)
     return files.select("upload_id", "uploaded_at").join(positions, "upload_id", "left")
@@ -84,10 +84,10 @@ def clean_upload_lines(normalized: DataFrame) -> DataFrame:
     c = F.col
     category = (
         F.when(~c("has_category"), F.lit("General"))
-        .when(c("category").isNull() | (F.trim(c("category")) == ""), F.lit(None).cast("string"))
+        .when(c("category").isNull() | (strip(c("category")) == ""), F.lit(None).cast("string"))
         .otherwise(c("category"))
     )
-    reject = F.when(c("product").isNull() | (F.trim(c("product")) == ""), F.lit("missing_product"))
+    reject = F.when(c("product").isNull() | (strip(c("product")) == ""), F.lit("missing_product"))
     return ok.select(
         "upload_id",
         "line_no",

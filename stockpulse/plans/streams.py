@@ -113,7 +113,7 @@ def stream_upload_merge(spark: SparkSession, root: str) -> DataFrame:
     t = StoreTables(spark, root)
     out = new_work_dir(spark, "stream_upload_merge")
     files = SU.read_upload_files(spark, stream_path(root, "upload_files"))
-    _run(SU.start_upload_merge(files, t.upload_lines, t.product_master, out, f"{out}/_checkpoint"))
+    _run(SU.start_upload_merge(files, lambda: StoreTables(spark, root).upload_lines, t.product_master, out, f"{out}/_checkpoint"))
     committed = SP.committed_batch(spark, f"{out}/_checkpoint")
     return SU.current_products(spark, out, t.product_master, before=committed + 1)
 

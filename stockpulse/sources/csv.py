@@ -4,17 +4,16 @@ Uploaded sheets arrive as headered UTF-8 CSV files whose headers vary from
 file to file.  Reading them as text keeps each file's own header: the first
 line of a file becomes its ``upload_files`` row (raw header cells), the other
 lines its ``upload_lines`` rows (raw cells, aligned by position).  Line order
-within a file comes from the file's block offset and the order rows are read
-within a block; the numbering is range-partitioned, so no file or table is
-funnelled through one task.
+within a file comes from the order rows are read within a block, after the
+lines of the blocks before; a block is what one task reads at most, so no file
+or table is funnelled through one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stockpulse.functions.ranking import global_positions
 from stockpulse.functions.text import parse_day, parse_number
 from stockpulse.operators.uploads import header_positions, normalize_upload_columns
 
@@ -38,17 +37,17 @@ def numbered_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
         "value",
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_modification_time").alias("file_time"),
-        F.struct(
-            F.col("_metadata.file_path").alias("f"),
-            F.col("_metadata.file_block_start").alias("b"),
-            F.monotonically_increasing_id().alias("i"),
-        ).alias("ord"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("read"),
     )
-    pos = global_positions(raw, "ord", "gpos")
-    first = pos.groupBy("file_path").agg(F.min("gpos").alias("first_pos"))
+    block = ["file_path", "block"]
+    before = Window.partitionBy("file_path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = raw.groupBy(*block).agg(F.count("*").alias("n")).select(
+        *block, F.coalesce(F.sum("n").over(before), F.lit(0)).alias("earlier"))
+    within = F.row_number().over(Window.partitionBy(*block).orderBy("read"))
     return (
-        pos.join(first, "file_path")
-        .select("file_path", "file_time", "value", (F.col("gpos") - F.col("first_pos") + 1).cast("long").alias("line_no"))
+        raw.withColumn("within", within).join(earlier, block)
+        .select("file_path", "file_time", "value", (F.col("earlier") + F.col("within")).cast("long").alias("line_no"))
         .where(F.length(F.trim(F.col("value"))) > 0)
     )
 
@@ -84,9 +83,11 @@ def read_seed_csv(spark: SparkSession, paths: list[str]) -> DataFrame:
     """
     files, body = read_upload_csv(spark, paths)
     norm = normalize_upload_columns(files, body)
-    paths_df = files.select("upload_id", "file_name")
-    ordered = norm.join(paths_df, "upload_id").withColumn("ord", F.struct("file_name", "upload_id", "line_no"))
-    seq = global_positions(ordered, "ord", "row_seq")
+    # One row per file: where its lines begin in the order of all files.
+    before = Window.orderBy("file_name", "upload_id").rowsBetween(Window.unboundedPreceding, -1)
+    starts = files.join(body.groupBy("upload_id").agg(F.max("line_no").alias("n")), "upload_id").select(
+        "upload_id", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
+    seq = norm.join(starts, "upload_id").withColumn("row_seq", F.col("start") + F.col("line_no"))
 
     def number(c: str) -> Column:
         return F.when(F.col(c).isNotNull() & (F.trim(F.col(c)) != ""), parse_number(F.col(c)))

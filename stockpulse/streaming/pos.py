@@ -45,6 +45,10 @@ def read_events(spark: SparkSession, path: str, max_files: int | None = None) ->
     return reader.parquet(path).select("txn_id", "ts", "product_name", "quantity", "transaction_type")
 
 
+#: What is kept of an event that fails a check.
+REJECTED = ("txn_id", "product_name", "quantity", "transaction_type", "reason")
+
+
 def classified(events: DataFrame, products: DataFrame) -> DataFrame:
     """Each event once, with the first failing check (NULL when accepted)."""
     unique = events.withWatermark("ts", LATENESS).dropDuplicatesWithinWatermark(["txn_id"])
@@ -89,9 +93,7 @@ def start_ledger(events: DataFrame, products: DataFrame, out: str, checkpoint: s
             LG.signed(F.col("quantity"), F.col("transaction_type")).alias("signed_quantity"),
         )
         ok.write.mode("overwrite").parquet(f"{out}/ledger/batch_id={batch_id}")
-        df.where(F.col("reason").isNotNull()).select(
-            "txn_id", "product_name", "quantity", "transaction_type", "reason"
-        ).write.mode("overwrite").parquet(f"{out}/rejected/batch_id={batch_id}")
+        df.where(F.col("reason").isNotNull()).select(*REJECTED).write.mode("overwrite").parquet(f"{out}/rejected/batch_id={batch_id}")
         df.unpersist()
 
     return _start(c, write, checkpoint, available_now)
@@ -118,6 +120,11 @@ def latest_daily_sales(spark: SparkSession, out: str, checkpoint: str | None = N
 
 # ------------------------------------------------------------ stock state
 
+def exists(spark: SparkSession, folder: str) -> bool:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
+
 def committed_batch(spark: SparkSession, checkpoint: str) -> int:
     """The last micro-batch the checkpoint records as committed (-1 when none)."""
     jvm = spark.sparkContext._jvm
@@ -167,6 +174,8 @@ def update_chunks(batch: DataFrame, batch_id: int, out: str) -> DataFrame | None
 
 def latest_chunks(spark: SparkSession, out: str, upto: int) -> DataFrame:
     """The latest summary of every chunk written by batches up to ``upto``."""
+    if not exists(spark, f"{out}/chunks"):  # no event has been accepted yet
+        return spark.createDataFrame([], "product_name string, chunk long, D long, m long, sold long")
     rows = spark.read.parquet(f"{out}/chunks").where(F.col("batch_id") <= upto)
     latest = rows.groupBy("product_name", "chunk").agg(F.max_by(F.struct("D", "m", "sold"), "batch_id").alias("s"))
     return latest.select("product_name", "chunk", "s.D", "s.m", "s.sold")
@@ -180,14 +189,19 @@ def start_stock_balance(events: DataFrame, products: DataFrame, out: str, checkp
     recomputes the first level of the scan only for the (product, hour)
     chunks it touched, reading just their days (``update_chunks``).  A late
     event re-sorts only its own hour, a hot product is spread over one chunk
-    per hour, and no state grows with a product's share of the feed.
+    per hour, and no state grows with a product's share of the feed.  Rejected
+    events go to ``out/rejected`` with the first check they fail.
     """
-    c = classified(events, products).where(F.col("reason").isNull())
+    spark = events.sparkSession
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        update_chunks(batch, batch_id, out)
+        path = f"{out}/classified/batch_id={batch_id}"
+        batch.write.mode("overwrite").parquet(path)
+        stored = spark.read.schema(batch.schema).parquet(path)
+        stored.where(F.col("reason").isNotNull()).select(*REJECTED).write.mode("overwrite").parquet(f"{out}/rejected/batch_id={batch_id}")
+        update_chunks(stored.where(F.col("reason").isNull()), batch_id, out)
 
-    return _start(c, apply, checkpoint, available_now)
+    return _start(classified(events, products), apply, checkpoint, available_now)
 
 
 def committed_rows(spark: SparkSession, path: str, checkpoint: str) -> DataFrame:

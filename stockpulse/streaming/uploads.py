@@ -9,6 +9,8 @@ predecessor, so no file is applied twice and none is skipped.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -46,13 +48,14 @@ def current_products(spark: SparkSession, out: str, initial: DataFrame, before:
     return spark.read.parquet(f"{out}/products/batch_id={versions[-1]}")
 
 
-def start_upload_merge(files: DataFrame, lines: DataFrame, products: DataFrame, out: str, checkpoint: str,
+def start_upload_merge(files: DataFrame, lines: Callable[[], DataFrame], products: DataFrame, out: str, checkpoint: str,
                        available_now: bool = True) -> StreamingQuery:
+    """Apply upload files as they land; ``lines`` opens the line table anew for each batch, with what has landed since."""
     spark = files.sparkSession
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch_files = batch.select("upload_id", "uploaded_at", "file_name", "headers")
-        batch_lines = lines.join(batch_files.select("upload_id"), "upload_id", "left_semi")
+        batch_lines = lines().join(batch_files.select("upload_id"), "upload_id", "left_semi")
         clean = UP.clean_upload_lines(UP.normalize_upload_columns(batch_files, batch_lines))
         clean.write.mode("overwrite").parquet(f"{out}/clean/batch_id={batch_id}")
         clean = spark.read.parquet(f"{out}/clean/batch_id={batch_id}")

@@ -47,3 +47,29 @@ def test_seed_csv_to_daily(spark, scratch):
     assert [r["units_sold"] for r in rows] == [3, 8, None]
     daily = {r["sale_date"]: (r["sales"], r["inventory"], r["price"]) for r in HI.build_daily(seed).collect()}
     assert daily == {dt.date(2025, 1, 1): (3, 10, 50.5), dt.date(2025, 1, 2): (0, 7, 51.0)}
+
+
+def test_long_seed_files_keep_every_line_in_order(spark, scratch):
+    # two long seed files made up for the test
+    paths = [os.path.join(scratch, f"{name}.csv") for name in "ab"]
+    for k, path in enumerate(paths):
+        _write(path, "Date,Product_Name,Category,Units_Sold,Inventory_Level,Price\n" + "".join(
+            f"2025-01-01,P{k},Groceries,{i},10,5\n" for i in range(30_000)))
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200000")  # so that each file is read in several blocks
+    try:
+        rows = read_seed_csv(spark, paths).orderBy("row_seq").select("row_seq", "product_name", "units_sold").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert [(r[1], r[2]) for r in rows] == [(f"P{k}", i) for k in (0, 1) for i in range(30_000)]
+    assert len({r[0] for r in rows}) == 60_000
+
+
+def test_white_space_of_every_kind_is_trimmed(spark):
+    files = spark.createDataFrame([(1, dt.datetime(2025, 7, 1), "a.csv", ["Item\t", "\tQTY", "Cost\n"])],
+                                  "upload_id long, uploaded_at timestamp, file_name string, headers array<string>")
+    lines = spark.createDataFrame([(1, 2, ["Rice", "\t5", "7\r\n"]), (1, 3, ["\t", "5", "7"])], "upload_id long, line_no long, cells array<string>")
+    clean = UP.clean_upload_lines(UP.normalize_upload_columns(files, lines))
+    rows = {r["line_no"]: r for r in clean.collect()}
+    assert (rows[2]["inventory"], rows[2]["price"]) == (5, 7.0)
+    assert [r["reason"] for r in UP.upload_rejects(files, clean).collect()] == ["missing_product"]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pyarrow.parquet as pq
@@ -12,6 +13,7 @@ from stockpulse.operators import ledger as LG
 from stockpulse.operators import questions as QS
 from stockpulse.streaming import pos as SP
 from stockpulse.streaming import questions as SQ
+from stockpulse.streaming import uploads as SU
 
 
 def _land(src: str, dest: str, parts: int, order: str, only: range | None = None) -> None:
@@ -95,7 +97,6 @@ def test_question_tags_stream_equals_batch(spark, scratch, feed):
 
 def test_upload_merge_stream_equals_batch_after_restart(spark, scratch, feed):
     from stockpulse.operators import uploads as UP
-    from stockpulse.streaming import uploads as SU
 
     land, out, ck = f"{scratch}/files", f"{scratch}/out", f"{scratch}/ck"
     files_src = f"{feed}/upload_files.parquet"
@@ -104,9 +105,9 @@ def test_upload_merge_stream_equals_batch_after_restart(spark, scratch, feed):
         "product_name", "category", "price", "current_inventory")
     n = pq.read_table(files_src).num_rows
     _land(files_src, land, n, "uploaded_at", range(0, 1))
-    _run(SU.start_upload_merge(SU.read_upload_files(spark, land, max_files=1), lines, pm, out, ck))
+    _run(SU.start_upload_merge(SU.read_upload_files(spark, land, max_files=1), lambda: lines, pm, out, ck))
     _land(files_src, land, n, "uploaded_at", range(1, n))
-    _run(SU.start_upload_merge(SU.read_upload_files(spark, land, max_files=1), lines, pm, out, ck))
+    _run(SU.start_upload_merge(SU.read_upload_files(spark, land, max_files=1), lambda: lines, pm, out, ck))
     streamed = SU.current_products(spark, out, pm)
     files = spark.read.parquet(files_src)
     acc = UP.accepted_lines(UP.clean_upload_lines(UP.normalize_upload_columns(files, lines)))
@@ -137,3 +138,33 @@ def test_rescore_stream_equals_batch_after_restart(spark, scratch, feed):
     batch = A.summary(decided, t.competitor_quotes).join(
         ledger.select(F.col("product_name").alias("product")).distinct(), "product", "left_semi").select(*cols)
     assert _rows(streamed.select(*cols)) == _rows(batch)
+
+
+def test_stock_stream_keeps_rejected_events_and_opening_stock(spark, scratch):
+    # a feed made up for the test, in which every event fails a check
+    products = spark.createDataFrame([("Rice", "Grain", 5.0, 8)], "product_name string, category string, price double, current_inventory long")
+    spark.sql("""select 1L txn_id, timestamp'2025-07-01 10:00:00' ts, 'Rice' product_name, 0L quantity, 'SALE' transaction_type
+                 union all select 2L, timestamp'2025-07-01 11:00:00', 'Salt', 1L, 'SALE'""").write.parquet(f"{scratch}/land")
+    _run(SP.start_stock_balance(SP.read_events(spark, f"{scratch}/land"), products, f"{scratch}/out", f"{scratch}/ck"))
+    rejected = SP.committed_rows(spark, f"{scratch}/out/rejected", f"{scratch}/ck")
+    assert sorted((r["txn_id"], r["reason"]) for r in rejected.collect()) == [(1, "bad_quantity"), (2, "unknown_product")]
+    closing = SP.closing_balances(spark, f"{scratch}/out", f"{scratch}/ck", products).collect()
+    assert [(r["product_name"], r["closing_inventory"]) for r in closing] == [("Rice", 8)]
+
+
+def test_upload_stream_reads_lines_that_land_later(spark, scratch):
+    # two stock sheets made up for the test; the second one lands after the stream has started
+    products = spark.createDataFrame([("Rice", "Grain", 5.0, 8)], "product_name string, category string, price double, current_inventory long")
+    files = "upload_id long, uploaded_at timestamp, file_name string, headers array<string>"
+
+    def land(i, cells):
+        spark.createDataFrame([(i, dt.datetime(2025, 7, i), f"{i}.csv", ["item", "qty", "price"])], files).write.mode("append").parquet(f"{scratch}/files")
+        spark.createDataFrame([(i, 2, cells)], "upload_id long, line_no long, cells array<string>").write.mode("append").parquet(f"{scratch}/lines")
+
+    for i, cells in ((1, ["Rice", "3", "4"]), (2, ["Salt", "7", "2"])):
+        land(i, cells)
+        if i == 1:
+            source = SU.read_upload_files(spark, f"{scratch}/files")
+        _run(SU.start_upload_merge(source, lambda: spark.read.parquet(f"{scratch}/lines"), products, f"{scratch}/out", f"{scratch}/ck"))
+    now = {r["product_name"]: r["current_inventory"] for r in SU.current_products(spark, f"{scratch}/out", products).collect()}
+    assert now == {"Rice": 3, "Salt": 7}
