@@ -127,14 +127,25 @@ def fit(texts: list[str], toxic: np.ndarray, landmarks: int = 320, rounds: int =
     chosen = np.argsort(-odds)[:2 * landmarks // 3]
     others = np.setdiff1d(np.flatnonzero(count[0]), chosen)
     chosen = np.concatenate([chosen, rng.choice(others, min(len(others), landmarks - len(chosen)), replace=False)])
-    table = np.zeros((LETTERS ** 3, len(chosen)), np.float32)
-    for rows, found, weight in _subsequences([words[i] for i in chosen]):
-        np.add.at(table, (found, rows), weight)
+    spelled = list(_subsequences([words[i] for i in chosen]))
+    # The table has a row for each subsequence of a landmark; row 0 stands for all others.
+    shared = np.unique(np.concatenate([found for _, found, _ in spelled] or [np.zeros(1, int)]))
+    line = np.zeros(LETTERS ** 3, np.int32)
+    line[shared] = np.arange(1, len(shared) + 1)
+    table = np.zeros((len(shared) + 1, len(chosen)), np.float32)
+    for rows, found, weight in spelled:
+        np.add.at(table, (line[found], rows), weight)
 
     def kernel(some: np.ndarray) -> np.ndarray:
         out = np.zeros((len(some), len(chosen)), np.float32)
         for rows, found, weight in _subsequences([words[i] for i in some]):
-            out[rows] += table[found] * weight[:, None].astype(np.float32)
+            out[rows] += table[line[found]] * weight[:, None].astype(np.float32)
+        return out
+
+    def spread(w: np.ndarray) -> np.ndarray:
+        """The machine's weights on landmarks as weights on subsequences."""
+        out = np.zeros(LETTERS ** 3)
+        out[shared] = table[1:] @ (root @ w[:-1])
         return out
 
     value, vector = np.linalg.eigh(kernel(chosen).astype(float))
@@ -149,10 +160,10 @@ def fit(texts: list[str], toxic: np.ndarray, landmarks: int = 320, rounds: int =
         y = np.repeat([1.0, -1.0], [len(found), len(against)])
         cost = np.concatenate([2000 * (count[1][found] + 1) / (count[1][found] + 1).sum(), np.full(len(against), 1000 / max(1, len(against)))])
         w = _support_vectors(x, y, cost)
-        worth = margins(words, table @ (root @ w[:-1])) + w[-1]
+        worth = margins(words, spread(w)) + w[-1]
         # The clean words nearest to the toxic side join the next round.
         against = np.union1d(against, clean[np.argsort(-worth[clean])[:5_000]])
-    weights = table @ (root @ w[:-1])
+    weights = spread(w)
 
     held = [i for i in np.flatnonzero(kept)] or list(range(len(bags)))
     scored = margins(words, weights) + w[-1]
