@@ -46,7 +46,7 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, total
     return table.withColumn("target", F.least(most, level * F.col("weight"))).drop("weight")
 
 
-def positions(documents: DataFrame, rows_per_bucket: int = 50_000) -> DataFrame:
+def positions(documents: DataFrame, rows_per_bucket: int = 2_000) -> DataFrame:
     """``doc_id``, ``source``, ``size`` in words, and ``start``, the words of its source before the document.
 
     The running sum is taken in two steps, within buckets and over the sums of buckets, so
@@ -103,7 +103,8 @@ def mix(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, shards: int
     placed = placed.join(known, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
     parts = placed.filter("size > 0").select("doc_id", "source_id", "start", "size", F.explode(F.expr(
         f"sequence(start div {block_words}, (start + size - 1) div {block_words})")).alias("block"))
-    drawn = parts.join(draw_slots(targets, shards, seed, block_words), ["source_id", "block"])
+    # Spark takes the slots for as small as the table of sources and would broadcast them.
+    drawn = parts.join(draw_slots(targets, shards, seed, block_words).hint("merge"), ["source_id", "block"])
     taken = drawn.withColumn("first_word", F.expr(f"greatest(0, block * {block_words} - start)")).withColumn(
         "n_words", F.expr(f"least(size, block * {block_words} + words - start) - first_word")).filter("n_words > 0")
     return placed, taken.select("doc_id", "source_id", "start", "shard", "slot", "pass", "first_word", "n_words")
