@@ -42,8 +42,11 @@ def expiry_tier(days_to_expiry: Column) -> Column:
     )
 
 
-def with_decisions(features: DataFrame, as_of: dt.date = AS_OF, rules: RiskThresholds = RiskThresholds()) -> DataFrame:
-    """Add expiry tier, inventory risk, pricing and action columns to the features."""
+def with_decisions(features: DataFrame, as_of: dt.date | Column = AS_OF, rules: RiskThresholds = RiskThresholds()) -> DataFrame:
+    """Add expiry tier, inventory risk, pricing and action columns to the features.
+
+    ``as_of`` is the date from which days to expiry count; it may be a column.
+    """
     c = F.col
     days_to_expiry = F.datediff(c("expiry_date"), F.lit(as_of))
     a = round_even(c("avg7"), 1)
@@ -133,22 +136,25 @@ def recommend_pricing(decided: DataFrame) -> DataFrame:
     )
 
 
-def recommend_action(decided: DataFrame) -> DataFrame:
+def action_columns(level: Column, pricing_action: Column, suggested: Column) -> tuple[Column, Column, Column]:
+    """``stock_action``, ``guidance_price`` and ``trend_word`` for a risk level and a price advice."""
     c = F.col
     stock_action = (
         F.when(c("expiry_risk") == "CRITICAL", F.lit("Emergency Sale Required"))
         .when(c("expiry_risk") == "HIGH", F.lit("Clearance Sale"))
-        .when(c("risk_level") == "HIGH_RISK", F.lit("Reduce Stock"))
-        .when(c("risk_level") == "OPPORTUNITY", F.lit("Buy More Stock"))
+        .when(level == "HIGH_RISK", F.lit("Reduce Stock"))
+        .when(level == "OPPORTUNITY", F.lit("Buy More Stock"))
         .otherwise(F.lit("Keep as is"))
     )
-    guidance = F.when(c("pricing_action").isin("INCREASE", "DECREASE"), c("suggested_price")).otherwise(c("current_price"))
+    guidance = F.when(pricing_action.isin("INCREASE", "DECREASE"), suggested).otherwise(c("current_price"))
     trend_word = F.when(c("demand_trend_pct") > 0, F.lit("rising")).otherwise(F.lit("falling"))
+    return stock_action.alias("stock_action"), guidance.cast("long").alias("guidance_price"), trend_word.alias("trend_word")
+
+
+def recommend_action(decided: DataFrame) -> DataFrame:
     return decided.select(
         "product",
-        stock_action.alias("stock_action"),
-        guidance.cast("long").alias("guidance_price"),
-        trend_word.alias("trend_word"),
+        *action_columns(F.col("risk_level"), F.col("pricing_action"), F.col("suggested_price")),
         confidence_tier(confidence(decided)).alias("confidence_tier"),
     )
 

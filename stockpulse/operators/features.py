@@ -97,11 +97,17 @@ def _period(k: int) -> str:
     return f"CASE WHEN n_rows < {k} OR {old} = 0 THEN 0.0 ELSE ({new} - {old}) / {old} * 100 END"
 
 
+_MEAN14 = "(CAST(s14 AS DOUBLE) / n14)"
+_SLOPE14 = "(CAST(6 * ((n14 + 1) * s14 - 2 * w14) AS DOUBLE) / CAST(n14 * (n14 * n14 - 1) AS DOUBLE))"
+_SD_ALL = _sample_sd("n_rows", "s_all", "ss_all")
+_MEAN_ALL = "(CAST(s_all AS DOUBLE) / n_rows)"
+#: Sales trend in percent per row, coefficient of variation of sales, and spread of prices.
+TREND = f"CASE WHEN n14 < 7 OR {_MEAN14} <= 0 THEN 0.0 ELSE {_SLOPE14} / greatest({_MEAN14}, 1.0) * 100 END"
+CV = f"CASE WHEN ({_SD_ALL}) > 0 AND {_MEAN_ALL} > 0 THEN ({_SD_ALL}) / {_MEAN_ALL} ELSE 0.0 END"
+PRICE_VOLATILITY = "CASE WHEN price_mean7 != 0 THEN price_sd7 / price_mean7 END"
+
+
 def _derived() -> list[str]:
-    m14 = "(CAST(s14 AS DOUBLE) / n14)"
-    slope = "(CAST(6 * ((n14 + 1) * s14 - 2 * w14) AS DOUBLE) / CAST(n14 * (n14 * n14 - 1) AS DOUBLE))"
-    sd_all = _sample_sd("n_rows", "s_all", "ss_all")
-    mean_all = "(CAST(s_all AS DOUBLE) / n_rows)"
     mu30 = "(CAST(s30 AS DOUBLE) / n30)"
     sd30 = _sample_sd("n30", "s30", "ss30")
     inv30 = "(CAST(inv30 AS DOUBLE) / n30)"
@@ -114,10 +120,10 @@ def _derived() -> list[str]:
         "product", "category", "last_date", "current_price", "current_inventory", "last_day_sales", "expiry_date",
         "n_rows",
         "CAST(s7 AS DOUBLE) / n7 AS avg7",
-        f"CASE WHEN n14 < 7 OR {m14} <= 0 THEN 0.0 ELSE {slope} / greatest({m14}, 1.0) * 100 END AS trend",
+        f"{TREND} AS trend",
         "n14 AS rows_used",
-        f"CASE WHEN ({sd_all}) > 0 AND {mean_all} > 0 THEN ({sd_all}) / {mean_all} ELSE 0.0 END AS cv",
-        "CASE WHEN price_mean7 != 0 THEN price_sd7 / price_mean7 END AS price_volatility",
+        f"{CV} AS cv",
+        f"{PRICE_VOLATILITY} AS price_volatility",
         f"{mu30} AS mu30",
         f"{sd30} AS sd30",
         "n30",

@@ -208,7 +208,7 @@ def roll_daily(daily: DataFrame, balances: DataFrame, products: DataFrame) -> Da
 
 
 def chunk_positions(summaries: DataFrame, products: DataFrame) -> DataFrame:
-    """Per (product, day): SALE units and the closing stock, from chunk summaries alone.
+    """Per (product, day): units sold and restocked and the closing stock, from chunk summaries alone.
 
     ``summaries`` has product_name, chunk, D (net movement), m (lowest
     running sum within the chunk) and sold (SALE units).  Hour chunks lie
@@ -226,10 +226,29 @@ def chunk_positions(summaries: DataFrame, products: DataFrame) -> DataFrame:
         .withColumn("day", F.date_from_unix_date(F.floor(F.col("chunk") * F.lit(float(DEFAULT_CHUNK_SECONDS)) / 86400.0).cast("int")))
     )
     return c.groupBy("product_name", "day").agg(
-        F.sum("sold").alias("sold"), F.max_by("end", "chunk").alias("closing")
+        F.sum("sold").alias("sold"), F.sum(F.col("D") + F.col("sold")).alias("restocked"), F.max_by("end", "chunk").alias("closing")
     )
 
 
+def stock_days(ledger: DataFrame, products: DataFrame) -> DataFrame:
+    """The same rows as ``daily_stock_ledger``, without a balance for every event.
+
+    Events are reduced to one summary per (product, hour) before stock is carried forward.
+    """
+    summaries = chunk_scan(ledger).groupBy("product_name", "chunk").agg(
+        F.sum("signed_quantity").alias("D"), F.min("L").alias("m"), F.sum(F.greatest(-F.col("signed_quantity"), F.lit(0))).alias("sold"))
+    days = chunk_positions(summaries, products).join(opening_stock(products), "product_name")
+    before = F.lag("closing").over(Window.partitionBy("product_name").orderBy("day"))
+    return days.select("product_name", "day", F.coalesce(before, F.col("opening")).alias("opening"), "closing", "sold", "restocked")
+
+
+def closing_stock(days: DataFrame, products: DataFrame) -> DataFrame:
+    """``closing_inventory`` of every product: that of its last day with events, else its opening stock."""
+    last = days.groupBy("product_name").agg(F.max_by("closing", "day").alias("closing"))
+    return opening_stock(products).join(last, "product_name", "left").select(
+        "product_name", F.coalesce("closing", "opening").alias("closing_inventory"))
+
+
 def roll_days(daily: DataFrame, days: DataFrame, products: DataFrame) -> DataFrame:
     """Fold per-day sales and closing stock (product_name, day, sold, closing) into the daily history."""
     days = days.select("product_name", F.col("day").alias("sale_date"), "sold", "closing")
@@ -289,6 +308,27 @@ def stock_reconciliation(closing: DataFrame, depleted: DataFrame) -> DataFrame:
     )
 
 
+def stock_reconciliation_by_day(days: DataFrame, products: DataFrame, batches: DataFrame) -> DataFrame:
+    """Ledger stock against batch stock at the end of each day with events, and the day on which they first part.
+
+    Sales empty batches one after the other, so a product's batches together hold what its
+    sales so far have left of their total.
+    """
+    held = batches.groupBy("product_name").agg(
+        F.sum(F.greatest("quantity", F.lit(0))).alias("full"), F.sum(F.least("quantity", F.lit(0))).alias("below"))
+    order = Window.partitionBy("product_name").orderBy("day")
+    sold = F.sum("sold").over(order.rowsBetween(Window.unboundedPreceding, 0))
+    start = opening_stock(products).join(held, "product_name", "left").na.fill(0, ["full", "below"]).withColumnRenamed("opening", "stock")
+    rows = days.drop("opening").join(start, "product_name").withColumn(
+        "batch_quantity", F.col("below") + F.greatest(F.lit(0), F.col("full") - sold)).withColumn(
+        "drift", F.col("closing") - F.col("batch_quantity"))
+    untouched = F.col("stock") - F.col("full") - F.col("below")
+    changed = rows.withColumn("drift_change", F.col("drift") - F.coalesce(F.lag("drift").over(order), untouched))
+    first = F.min(F.when(F.col("drift_change") != 0, F.col("day"))).over(Window.partitionBy("product_name"))
+    return changed.select("product_name", "day", F.col("closing").alias("closing_inventory"), "batch_quantity", "drift",
+                          "drift_change", first.alias("drift_start"))
+
+
 def stockout_alerts(balances: DataFrame) -> DataFrame:
     """Events that take a positive balance to zero."""
     return balances.where((F.col("balance_before") > 0) & (F.col("balance_after") == 0)).select(

@@ -20,7 +20,12 @@ def competitor_market(quotes: DataFrame) -> DataFrame:
         .groupBy("product_name", "competitor")
         .agg(F.max_by("price", "quote_date").alias("price"))
     )
-    return latest.groupBy("product_name").agg(
+    return market_mean(latest, "product_name")
+
+
+def market_mean(latest: DataFrame, *keys: str) -> DataFrame:
+    """Number and mean of the competitors' prices in ``latest`` for each value of ``keys``."""
+    return latest.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("competitor_count"),
         (F.sum(F.col("price").cast("decimal(38,10)")).cast("double") / F.count(F.lit(1))).alias("market"),
     )
@@ -32,8 +37,12 @@ def with_market(features: DataFrame, quotes: DataFrame) -> DataFrame:
     The competitor table has one row per product, so this join adds one
     small, product-partitioned side to the feature pipeline.
     """
-    m = competitor_market(quotes).withColumnRenamed("product_name", "product")
-    return features.join(m, "product", "left").withColumn(
+    return join_market(features, competitor_market(quotes).withColumnRenamed("product_name", "product"), "product")
+
+
+def join_market(features: DataFrame, market: DataFrame, *keys: str) -> DataFrame:
+    """Add the columns of ``market`` and the price gap to it, in percent."""
+    return features.join(market, list(keys), "left").withColumn(
         "price_gap", (F.col("current_price") - F.col("market")) / F.col("market") * 100
     )
 

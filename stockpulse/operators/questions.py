@@ -142,8 +142,8 @@ def link_products(questions: DataFrame, catalog: DataFrame,
         index = stage(index)
     long_terms = index.where(~F.col("short")).withColumnRenamed("key", "gram")
     short = index.where(F.col("short")).withColumnRenamed("key", "first")
-    text_pos = qs.select("question_id", "t", F.explode(_positions(F.col("t"))).alias("g")).select(
-        "question_id", "t", F.col("g.pos").alias("pos"), F.col("g.gram").alias("gram")
+    text_pos = qs.select("question_id", F.explode(_positions(F.col("t"))).alias("g")).select(
+        "question_id", F.col("g.pos").alias("pos"), F.col("g.gram").alias("gram")
     )
     long_hits = text_pos.join(long_terms, "gram")
     # Positions are narrowed to the first characters of short names (a set no
@@ -152,8 +152,9 @@ def link_products(questions: DataFrame, catalog: DataFrame,
     first_chars = F.broadcast(short.select("first").distinct())
     short_pos = text_pos.withColumn("first", F.substring("gram", 1, 1)).join(first_chars, "first", "left_semi")
     short_hits = short_pos.join(short, "first")
-    cols = ["question_id", "t", "pos", "off", "term", "tier", "product"]
-    cand = long_hits.select(*cols).unionByName(short_hits.select(*cols))
+    cols = ["question_id", "pos", "off", "term", "tier", "product"]
+    # The text comes back only for candidates, not for every position.
+    cand = long_hits.select(*cols).unionByName(short_hits.select(*cols)).join(qs, "question_id")
     start = F.col("pos") - F.col("off") + 1
     hits = cand.where((start >= 1) & (F.substring(F.col("t"), start, F.length(F.col("term"))) == F.col("term")))
 

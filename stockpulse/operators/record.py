@@ -48,14 +48,6 @@ def analyze_products(decided: DataFrame, quotes: DataFrame | None, baskets: Data
         rule, level, risk_days = c("pricing_rule"), c("risk_level"), c("days_of_stock")
         risk_rule = c("risk_rule").cast("int")
     action, change, suggested = D.pricing_columns(rule, c("current_price"))
-    stock_action = (
-        F.when(c("expiry_risk") == "CRITICAL", F.lit("Emergency Sale Required"))
-        .when(c("expiry_risk") == "HIGH", F.lit("Clearance Sale"))
-        .when(level == "HIGH_RISK", F.lit("Reduce Stock"))
-        .when(level == "OPPORTUNITY", F.lit("Buy More Stock"))
-        .otherwise(F.lit("Keep as is"))
-    )
-    guidance = F.when(action.isin("INCREASE", "DECREASE"), suggested).otherwise(c("current_price")).cast("long")
     return df.select(
         "product",
         "category",
@@ -91,8 +83,6 @@ def analyze_products(decided: DataFrame, quotes: DataFrame | None, baskets: Data
         F.coalesce(c("related"), F.array().cast("array<struct<rank:int,related_product:string,shared_baskets:bigint>>")).alias("related_products"),
         F.when(F.size(F.coalesce(c("related"), F.array())) > 0, F.lit("HIGH")).otherwise(F.lit("LOW")).alias("cross_sell"),
         F.struct(
-            stock_action.alias("stock_action"), guidance.alias("guidance_price"),
-            F.when(c("demand_trend_pct") > 0, F.lit("rising")).otherwise(F.lit("falling")).alias("trend_word"),
-            FT.confidence_tier(conf).alias("confidence_tier"),
+            *D.action_columns(level, action, suggested), FT.confidence_tier(conf).alias("confidence_tier"),
         ).alias("action"),
     )

@@ -10,15 +10,18 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockpulse.operators import decisions as D
 from stockpulse.operators import features as FT
 from stockpulse.operators import history as HI
 from stockpulse.operators import market as M
+from stockpulse.operators import outlook as O
+from stockpulse.operators import reasons as RS
 from stockpulse.operators import record as REC
 from stockpulse.operators import reports as RP
+from stockpulse.operators import scenarios as SC
 from stockpulse.session import written
 from stockpulse.sources.tables import StoreTables
 
@@ -41,6 +44,17 @@ def decided(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame
     return D.with_decisions(features(spark, root), as_of)
 
 
+def listing(df: DataFrame) -> list[Column]:
+    """The columns of the decision listing, from decided features with their market position."""
+    c = F.col
+    trend_band = F.when(c("demand_trend_pct") > 5, F.lit("rising")).when(c("demand_trend_pct") < -5, F.lit("falling")).otherwise(F.lit("stable"))
+    made = {
+        "confidence_tier": FT.confidence_tier(FT.confidence(df)), "risk_rule": c("risk_rule").cast("int"),
+        "pricing_rule": c("pricing_rule").cast("int"), "trend_band": trend_band, "alert": c("expiry_risk") != "NONE",
+    }
+    return [made.get(name, c(name)).alias(name) for name in SUMMARY_COLUMNS]
+
+
 def summary(decided_df: DataFrame, quotes: DataFrame | None) -> DataFrame:
     """The decision listing, one row per product, from decided features."""
     c = F.col
@@ -49,23 +63,8 @@ def summary(decided_df: DataFrame, quotes: DataFrame | None) -> DataFrame:
         df = M.with_market(df, quotes).withColumn("market_position", M.position_label(c("market"), c("price_gap")))
     else:
         df = df.withColumn("market_position", F.lit(None).cast("string"))
-    trend_band = F.when(c("demand_trend_pct") > 5, F.lit("rising")).when(c("demand_trend_pct") < -5, F.lit("falling")).otherwise(F.lit("stable"))
     return df.select(
-        "product",
-        "current_price",
-        "current_inventory",
-        "days_of_stock",
-        "demand_trend_pct",
-        FT.confidence_tier(FT.confidence(df)).alias("confidence_tier"),
-        "expiry_risk",
-        "risk_level",
-        c("risk_rule").cast("int"),
-        "pricing_action",
-        c("pricing_rule").cast("int"),
-        "suggested_price",
-        "market_position",
-        trend_band.alias("trend_band"),
-        (c("expiry_risk") != "NONE").alias("alert"),
+        *listing(df),
         # extra columns used by roll-ups; dropped by the public projection
         "avg_daily_sales",
         "days_to_expiry",
@@ -307,3 +306,32 @@ def export_analysis(spark: SparkSession, root: str, out: str, model: str = "rule
     else:
         raise ValueError("fmt must be 'json' or 'parquet'")
     return out
+
+
+def decision_reasons(spark: SparkSession, root: str) -> DataFrame:
+    """Why each product has its risk level, price advice and recommended action, in sentences."""
+    return RS.decision_reasons(decided(spark, root))
+
+
+def product_summary_history(spark: SparkSession, root: str, first: dt.date = dt.date(2025, 1, 7), last: dt.date = AS_OF) -> DataFrame:
+    """The decision listing as of every seventh day from ``first`` to ``last``, with the risk level of the week before.
+
+    Each listing reads only what is dated before it; the product table counts as it stands.
+    """
+    t, dates = StoreTables(spark, root), O.weeks(first, last)
+    latest = O.as_of_weeks(O.features_by_row(history(spark, root)), "date", "next_date", dates)
+    known = D.with_decisions(latest.join(O.expiry_by_week(t.stock_batches, dates), ["product", "as_of"], "left"), F.col("as_of"))
+    market = M.market_mean(O.quotes_by_week(t.competitor_quotes, dates), "product_name", "as_of").withColumnRenamed("product_name", "product")
+    listed = M.join_market(known, market, "product", "as_of").withColumn("market_position", M.position_label(F.col("market"), F.col("price_gap")))
+    before = F.lag("risk_level").over(Window.partitionBy("product").orderBy("as_of"))
+    return listed.select("as_of", *listing(listed), before.alias("previous_risk_level"))
+
+
+def forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """How well the seven-day forecast would have predicted sales throughout each product's history."""
+    return O.forecast_backtest(history(spark, root))
+
+
+def expiry_waste_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Units of each stock batch that will expire unsold at the present rate of sale, and their value."""
+    return O.expiry_waste(StoreTables(spark, root).stock_batches, SC.scenario_baseline(features(spark, root)), AS_OF)

@@ -21,6 +21,11 @@ def _ledger(t: StoreTables) -> DataFrame:
     return LG.ledger_entries(t.pos_transactions, t.product_master)
 
 
+def _days(t: StoreTables) -> DataFrame:
+    """Opening and closing stock and units moved per product and day with accepted events."""
+    return LG.stock_days(_ledger(t), t.product_master)
+
+
 def _balances(t: StoreTables) -> DataFrame:
     """Floored stock balance before and after every accepted event."""
     return LG.floored_balances(_ledger(t), t.product_master)
@@ -44,13 +49,13 @@ def running_stock(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_stock_ledger(spark: SparkSession, root: str) -> DataFrame:
     """Opening and closing stock, units sold and restocked per product and day."""
-    return LG.daily_stock_ledger(_balances(StoreTables(spark, root)))
+    return _days(StoreTables(spark, root))
 
 
 def roll_daily(spark: SparkSession, root: str) -> DataFrame:
     """The daily history with each day's sales and closing stock folded in."""
     t = StoreTables(spark, root)
-    return LG.roll_daily(HI.build_daily(t.store_history), _balances(t), t.product_master)
+    return LG.roll_days(HI.build_daily(t.store_history), _days(t), t.product_master)
 
 
 def deplete_batches(spark: SparkSession, root: str) -> DataFrame:
@@ -68,11 +73,17 @@ def apply_sales_to_latest(spark: SparkSession, root: str) -> DataFrame:
 def stock_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Ledger stock after the feed against stock left in batches, with the drift."""
     t = StoreTables(spark, root)
-    closing = LG.apply_transactions(_balances(t), t.product_master)
+    closing = LG.closing_stock(_days(t), t.product_master)
     depleted = LG.deplete_batches(t.stock_batches, _ledger(t))
     return LG.stock_reconciliation(closing, depleted)
 
 
+def stock_reconciliation_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Ledger stock against batch stock at the end of each day, and the day on which drift starts."""
+    t = StoreTables(spark, root)
+    return LG.stock_reconciliation_by_day(_days(t), t.product_master, t.stock_batches)
+
+
 def stockout_alerts_batch(spark: SparkSession, root: str) -> DataFrame:
     """Events that take a positive balance to zero, computed in batch."""
     return LG.stockout_alerts(_balances(StoreTables(spark, root)))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stockpulse.operators import history as HI
+from stockpulse.operators import ledger as LG
+from stockpulse.operators import names as NM
 from stockpulse.operators import uploads as UP
 from stockpulse.session import new_work_dir, written
 from stockpulse.sources.tables import StoreTables
@@ -130,3 +132,9 @@ def next_batch_table(spark: SparkSession, root: str) -> DataFrame:
 def next_daily_table(spark: SparkSession, root: str) -> DataFrame:
     """Write the daily history after uploads, and return it."""
     return written(upsert_daily(spark, root), "daily")
+
+
+def unknown_product_matches(spark: SparkSession, root: str) -> DataFrame:
+    """Product names that sales or uploads got wrong, with the product meant and what they cost."""
+    t = StoreTables(spark, root)
+    return NM.unknown_product_matches(LG.rejected_transactions(t.pos_transactions, t.product_master), _accepted(t), t.product_master)
