@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stockpulse.operators.questions import intent, price_change
+from stockpulse.operators.questions import tag_questions
+from stockpulse.streaming.pos import exists
 
 
 def read_questions(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
@@ -18,15 +19,20 @@ def read_questions(spark: SparkSession, path: str, max_files: int | None = None)
 
 
 def start_question_tags(questions: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Tags appended to a Parquet table; the file sink's log makes each row land once.
+    """Tags appended to a Parquet table, each question once, however late it or its copies arrive.
 
-    A question logged twice carries the same id and time, so copies are
-    dropped within the watermark; a copy arriving later than that is behind
-    the watermark and dropped as late data.
+    Each micro-batch adds the questions whose ids the table does not hold yet.  A batch
+    that runs again after a restart therefore adds only what its first run did not store.
     """
-    unique = questions.withWatermark("asked_at", "1 day").dropDuplicatesWithinWatermark(["question_id"])
-    t = F.lower(F.col("text"))
-    tags = unique.select("question_id", intent(t).alias("intent"), price_change(t).alias("price_change_pct"))
-    w = tags.writeStream.format("parquet").option("checkpointLocation", checkpoint)
+    spark = questions.sparkSession
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        tags = tag_questions(batch)
+        if exists(spark, out):
+            stored = spark.read.schema(tags.schema).parquet(out).select(F.col("question_id").alias("known"))
+            tags = tags.join(stored, tags["question_id"].eqNullSafe(stored["known"]), "left_anti")
+        tags.write.mode("append").parquet(out)
+
+    w = questions.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
-    return w.start(out)
+    return w.start()

@@ -95,6 +95,18 @@ def test_question_tags_stream_equals_batch(spark, scratch, feed):
     assert _rows(streamed.select("question_id", "intent", "price_change_pct")) == _rows(batch)
 
 
+def test_late_questions_are_tagged_once(spark, scratch):
+    # questions made up for the test; the newest come first, and each file repeats one of the file before
+    asked = [(i, dt.datetime(2024, 3, 30) - dt.timedelta(days=3 * i), f"reduce price by {i}") for i in range(8)]
+    land, tags = f"{scratch}/q", f"{scratch}/tags"
+    for run, checkpoint in enumerate(["ck", "ck", "other"]):
+        for i in range(4 * run, min(4 * run + 4, 8)):
+            part = spark.createDataFrame(asked[max(0, i - 1):i + 1], "question_id long, asked_at timestamp, text string")
+            part.coalesce(1).write.mode("append").parquet(land)
+        _run(SQ.start_question_tags(SQ.read_questions(spark, land, max_files=1), tags, f"{scratch}/{checkpoint}"))
+        assert _rows(spark.read.parquet(tags)) == _rows(QS.tag_questions(spark.read.parquet(land)))
+
+
 def test_upload_merge_stream_equals_batch_after_restart(spark, scratch, feed):
     from stockpulse.operators import uploads as UP
 
