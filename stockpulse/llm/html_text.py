@@ -11,13 +11,15 @@ from __future__ import annotations
 
 import html
 import re
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(script|style|template|noscript|svg|iframe|select|textarea|button|title)\b[^>]*+>.*?(?:</\1\s*>|\Z)
+TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<svg(?![\w-])(?:[^>"']++|"[^"]*+"|'[^']*+')*+(?<=/)>
+    |<(script|style|template|noscript|svg|iframe|select|textarea|button|title)(?![\w-])[^>]*+>.*?(?:</\1\s*>|\Z)
     |<(/?)([a-z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<[!?/][^>]*+>""", re.I | re.S | re.X)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.I)
 HIDDEN = re.compile(r"""(?<![\w-])hidden(?![\w-])|display\s*:\s*none""", re.I)
@@ -35,13 +37,38 @@ WORDS = dict.fromkeys("article content main post entry story text body".split(),
     breadcrumbs footer header masthead notice notices alert cookie cookies consent gdpr popup modal overlay comment comments respond disqus replies
     reply share sharing social related recommended newsletter subscribe subscription signup login search pagination pager widget toolbar
     contentinfo complementary dialog form copyright disclaimer""".split(), -9.0)
+#: Last parts of a name that say where or how an element stands, not what it is.
+PLACES = frozenset("""area areas bar block blocks bottom box center column container grid group holder inner item items left link links list outer panel
+    posts articles stories primary right row secondary section slot title top unit wrap wrapper""".split())
+#: Parts that make a name say what an element goes with: ``has-sidebar`` is no sidebar.
+STATES = frozenset("has with without no not is hide show".split())
 SMOOTHNESS = 1.5
 
 
+@lru_cache(maxsize=10_000)
+def name_weight(name: str) -> float:
+    """How much one class name, identifier or role speaks for content, or against it.
+
+    The last part that names a thing decides whether the name counts: ``site-footer`` and
+    ``comments-area`` do, ``comments-open`` does not.
+    """
+    parts = [p for p in re.split(r"[^a-z]+", name) if p]
+    while len(parts) > 1 and parts[-1] in PLACES:
+        parts.pop()
+    if not parts or parts[-1] not in WORDS or not STATES.isdisjoint(parts):
+        return 0.0
+    return min(WORDS[p] for p in parts if p in WORDS)
+
+
 def blocks(page: str) -> list[tuple[str, float, tuple[int, ...], int]]:
-    """Text, evidence of the elements around, place in the document, and characters within links, of each block in page order."""
+    """Text, evidence of the elements around, place in the document, and characters within links, of each block in page order.
+
+    Names on an element that holds most of the page's text say nothing against an ``article`` or ``main`` inside it.
+    """
     found: list[tuple[str, float, tuple[int, ...], int]] = []
     stack: list[tuple[str, float, int]] = []
+    against: dict[int, float] = {}
+    bodies: set[int] = set()
     parts: list[str] = []
     linked = end = number = 0
     in_link = False
@@ -85,14 +112,30 @@ def blocks(page: str) -> list[tuple[str, float, tuple[int, ...], int]]:
                 inside = any(s[0] in ("article", "main") for s in stack)
                 weight = 0.0 if name == "header" and inside else ELEMENTS.get(name, 0.0)
                 if tag[4]:
-                    words = {w for m in NAMES.finditer(tag[4]) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())}
-                    hints = [WORDS[w] for w in words if w in WORDS] if name not in ("html", "body") else []
-                    weight += min(hints) if hints and min(hints) < 0 else max(hints, default=0.0)
+                    names = {n for m in NAMES.finditer(tag[4]) for n in (m[1] or m[2] or m[3] or "").lower().split()}
+                    hints = [name_weight(n) for n in names] if name not in ("html", "body") else []
+                    if hints and min(hints) < 0:
+                        against[number] = min(hints)
+                    weight += against.get(number, max(hints, default=0.0))
                     weight -= 9.0 if HIDDEN.search(NAMES.sub("", tag[4])) else 0.0
+                if name in ("article", "main"):
+                    bodies.add(number)
                 stack.append((name, weight, number))
     add(page[end:])
     finish()
-    return found
+    if not against or not bodies:
+        return found
+    held = Counter[int]()
+    for text, _, place, _ in found:
+        held.update({n: len(text) for n in place if n in against})
+    half = sum(len(b[0]) for b in found) / 2
+    most = {n for n, size in held.items() if size > half}
+
+    def outweighed(place: tuple[int, ...]) -> float:
+        body = max((n for n in place if n in bodies), default=0)
+        return sum(against[n] for n in place if n in most and n < body)
+
+    return [(text, evidence - outweighed(place), place, linked) for text, evidence, place, linked in found]
 
 
 def minimum_cut(preference: list[float], ties: list[tuple[int, int, float]]) -> list[bool]:

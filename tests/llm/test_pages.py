@@ -33,6 +33,14 @@ def test_main_text():
     assert html_text.main_text("plain text without any markup") == "plain text without any markup"
 
 
+def test_layout_names_and_empty_drawings_keep_the_article():
+    article = "<article><h1>Title</h1><p>One two three four five six seven.</p></article>"
+    rest = '<div class="sidebar-left"><article>Read this too</article></div><div class="site-footer">Imprint</div><div id="comments-area">Nice</div>'
+    for name in ("content has-sidebar", "comments-open", "content-sidebar-wrap", "page--with-sidebar"):
+        assert html_text.main_text(f'<div class="{name}">{article}</div>{rest}') == "Title\nOne two three four five six seven."
+    assert html_text.main_text('<p>One <svg class="a > b"/>two</p><svg><text>no</text></svg><p>three</p>') == "One two\nthree"
+
+
 def test_minimum_cut_equals_all_labellings():
     rng = np.random.default_rng(1)
     for _ in range(30):
