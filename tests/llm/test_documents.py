@@ -86,6 +86,17 @@ def test_trusted_labels_find_other_identifiers(spark):
         ["contact: <EMAIL>"] * 4 + ["contact: <LABELLED> now", "room: 12", "contact: <LABELLED>"]))
 
 
+def test_words_around_known_data_find_other_identifiers(spark):
+    # names and numbers made up for the test
+    known = [f"my email is {n}@b.example" for n in "abcd"] + [f"phone: +1 (017) 555-771{i}" for i in range(4)] + [
+        f"call me at +1 (988) 555-248{i}" for i in range(4)]
+    other = ["my email is joe99 at home", "call me at 555-1234", "phone: 555 123 4567, thanks", "we sold 1200 apples", "it is 1999 now", "in 2001 it is 1998"]
+    redacted = personal_data.redact(spark.createDataFrame(list(enumerate(known + other)), "doc_id long, text string"))
+    texts = [r["text"] for r in sorted(redacted.collect(), key=lambda r: r["doc_id"])]
+    assert texts[:12] == ["my email is <EMAIL>"] * 4 + ["phone: <PHONE>"] * 4 + ["call me at <PHONE>"] * 4
+    assert texts[12:] == ["my email is <LABELLED> at home", "call me at <LABELLED>", "phone: <LABELLED>, thanks", *other[3:]]
+
+
 def test_mixture_meets_targets(documents, empty):
     rows = mixing.words_taken(documents).collect()
     assert len(rows) == len(TEXTS) and all(r["taken"] <= 2 * r["size"] for r in rows)
