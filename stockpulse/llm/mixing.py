@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockpulse.session import written
+from stockpulse.session import ROW, numbered, written
 
 SPACE = r"\\x20\\x09-\\x0D"
 WEIGHTS = (5.0, 2.0, 1.0)
@@ -47,22 +47,25 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, total
 
 
 def positions(documents: DataFrame, rows_per_bucket: int = 2_000) -> DataFrame:
-    """``doc_id``, ``source``, ``size`` in words, and ``start``, the words of its source before the document.
+    """``doc_id``, ``_row``, ``source``, ``size`` in words, and ``start``, the words of its source before the document.
+
+    ``_row`` is taken from ``documents``, or else numbers the rows anew.
 
     The running sum is taken in two steps, within buckets and over the sums of buckets, so
     that a source with most of the documents is spread over many tasks.
     """
-    sized = written(documents.select("doc_id", "source", F.expr(
+    row = F.col(ROW) if ROW in documents.columns else F.monotonically_increasing_id()
+    sized = written(documents.select("doc_id", row.alias(ROW), "source", F.expr(
         f"cast(coalesce(regexp_count(text, '[^{SPACE}]+'), 0) as bigint)").alias("size")), "sizes")
     buckets = 1 + sized.count() // rows_per_bucket
-    sized = sized.withColumn("bucket", F.expr(f"pmod(xxhash64(doc_id), {buckets})"))
+    sized = sized.withColumn("bucket", F.expr(f"pmod(xxhash64(coalesce(doc_id, {ROW})), {buckets})"))
     before = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sized.groupBy("source", "bucket").agg(F.sum("size").alias("words")).select(
         F.col("source").alias("_source"), F.col("bucket").alias("_bucket"), F.coalesce(F.sum("words").over(before), F.lit(0)).alias("offset"))
-    within = Window.partitionBy("source", "bucket").orderBy("doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy("source", "bucket").orderBy("doc_id", "size", ROW).rowsBetween(Window.unboundedPreceding, -1)
     inside = sized.withColumn("inside", F.coalesce(F.sum("size").over(within), F.lit(0)))
     return inside.join(offsets, F.col("source").eqNullSafe(F.col("_source")) & (F.col("bucket") == F.col("_bucket"))).select(
-        "doc_id", "source", "size", (F.col("offset") + F.col("inside")).alias("start"))
+        "doc_id", ROW, "source", "size", (F.col("offset") + F.col("inside")).alias("start"))
 
 
 def draw_slots(targets: DataFrame, shards: int = 64, seed: int = 11, block_words: int = BLOCK_WORDS) -> DataFrame:
@@ -92,32 +95,31 @@ def mix(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, shards: int
         block_words: int = BLOCK_WORDS) -> tuple[DataFrame, DataFrame]:
     """The documents with their targets, and the pieces of them that the mixture takes.
 
-    The first table has ``doc_id``, ``source``, ``size``, ``start``, ``source_id``,
+    The first table has ``doc_id``, ``_row``, ``source``, ``size``, ``start``, ``source_id``,
     ``source_size`` and ``target``.  The second has a row for each run of words taken:
-    ``doc_id``, ``source_id``, ``start``, ``shard``, ``slot``, ``pass``, ``first_word`` (from 0) and
+    ``_row``, ``source_id``, ``start``, ``shard``, ``slot``, ``pass``, ``first_word`` (from 0) and
     ``n_words``.  Null texts have no words; a null source is a source of its own.
     """
     placed = written(positions(documents), "positions")
     targets = written(source_targets(placed.groupBy("source").agg(F.sum("size").alias("source_size")), weights), "sources")
     known = targets.withColumnRenamed("source", "_source")
     placed = placed.join(known, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
-    parts = placed.filter("size > 0").select("doc_id", "source_id", "start", "size", F.explode(F.expr(
+    parts = placed.filter("size > 0").select(ROW, "source_id", "start", "size", F.explode(F.expr(
         f"sequence(start div {block_words}, (start + size - 1) div {block_words})")).alias("block"))
     # Spark takes the slots for as small as the table of sources and would broadcast them.
     drawn = parts.join(draw_slots(targets, shards, seed, block_words).hint("merge"), ["source_id", "block"])
     taken = drawn.withColumn("first_word", F.expr(f"greatest(0, block * {block_words} - start)")).withColumn(
         "n_words", F.expr(f"least(size, block * {block_words} + words - start) - first_word")).filter("n_words > 0")
-    return placed, taken.select("doc_id", "source_id", "start", "shard", "slot", "pass", "first_word", "n_words")
+    return placed, taken.select(ROW, "source_id", "start", "shard", "slot", "pass", "first_word", "n_words")
 
 
 def words_taken(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS) -> DataFrame:
     """Per document ``doc_id``, ``size``, ``source_size``, ``target`` of its source, and ``taken`` words, repeats counted."""
     placed, pieces = mix(documents, weights)
-    counted = placed.select("doc_id", "source_id", "start", "size", "source_size", "target", F.lit(0).cast("long").alias("n")).unionByName(
-        pieces.select("doc_id", "source_id", "start", F.col("n_words").alias("n")), allowMissingColumns=True)
-    # Empty documents share the start of the next one; the identifier tells them apart.
-    return counted.groupBy("doc_id", "source_id", "start").agg(
-        F.max("size").alias("size"), F.max("source_size").alias("source_size"), F.max("target").alias("target"),
+    counted = placed.select("doc_id", ROW, "size", "source_size", "target", F.lit(0).cast("long").alias("n")).unionByName(
+        pieces.select(ROW, F.col("n_words").alias("n")), allowMissingColumns=True)
+    return counted.groupBy(ROW).agg(
+        F.max("doc_id").alias("doc_id"), F.max("size").alias("size"), F.max("source_size").alias("source_size"), F.max("target").alias("target"),
         F.sum("n").alias("taken")).select("doc_id", "size", "source_size", "target", "taken")
 
 
@@ -126,12 +128,13 @@ def mixed_documents(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS)
 
     ``text`` holds the words taken, in their order and with the white space after each, and
     ``n_chars``, if there is one, is counted anew.  Documents of which nothing is taken go.
-    ``doc_id`` has to be unique.
+    Rows count one by one, also if their ``doc_id`` is null or repeated.
     """
-    _, pieces = mix(documents, weights)
-    runs = pieces.groupBy("doc_id", "pass").agg(
+    rows = numbered(documents)
+    _, pieces = mix(rows, weights)
+    runs = pieces.groupBy(ROW, "pass").agg(
         F.sort_array(F.collect_list(F.struct("first_word", "n_words"))).alias("_runs"), F.sum("n_words").alias("_taken"))
-    joined = documents.join(runs, "doc_id").withColumn("text", F.expr(rf"""
+    joined = rows.join(runs, ROW).withColumn("text", F.expr(rf"""
         if(_taken = regexp_count(text, '[^{SPACE}]+'), text,
            array_join(flatten(transform(_runs, r ->
                slice(regexp_extract_all(text, '[^{SPACE}]+[{SPACE}]*', 0), cast(r.first_word + 1 as int), cast(r.n_words as int)))), ''))"""))

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockpulse.llm.components import connected_components
-from stockpulse.session import written
+from stockpulse.session import ROW, numbered, written
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
@@ -50,14 +50,19 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` (the 64 bits as a signed long) of every document."""
+    """``doc_id``, ``row`` and ``fingerprint`` (the 64 bits as a signed long) of every document.
+
+    ``row`` is taken from ``documents``, or else numbers the rows anew.
+    """
 
     def of_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = np.array([fingerprint(t.as_py(), shingle_words) for t in batch["text"]], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(found.view(np.int64))], ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["row"], pa.array(found.view(np.int64))], ["doc_id", "row", "fingerprint"])
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(of_batch, "doc_id long, fingerprint long")
+    row = F.col(ROW) if ROW in documents.columns else F.monotonically_increasing_id()
+    return documents.select(F.col("doc_id").cast("long"), row.alias("row"), "text").mapInArrow(
+        of_batch, "doc_id long, row long, fingerprint long")
 
 
 def correlated_parts(bits: np.ndarray, parts: int) -> list[list[int]]:
@@ -142,21 +147,33 @@ def near_pairs(distinct: DataFrame, max_distance: int = MAX_DISTANCE, sample_row
     return probes.join(owners, (probes["key"] == owners["key"]) & (F.col("a") < F.col("b")) & close).select("a", "b").distinct()
 
 
+def _linked(marked: DataFrame, max_distance: int) -> tuple[DataFrame, DataFrame]:
+    """The ``component`` of each ``fingerprint``, and the ``first`` row of each ``component``: that with the smallest ``doc_id``."""
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("first")
+    distinct = written(marked.groupBy("fingerprint").agg(first).withColumn("node", F.col("fingerprint")), "fingerprints")
+    found = connected_components(near_pairs(distinct, max_distance))
+    classes = distinct.join(found, "node", "left").select("fingerprint", "first", F.coalesce("component", "node").alias("component"))
+    return classes.drop("first"), classes.groupBy("component").agg(F.min("first").alias("first"))
+
+
 def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """``doc_id``, ``fingerprint`` (signed long) and ``component_id`` of every document.
 
     Documents are linked if their fingerprints differ in at most ``max_distance`` bits;
-    ``component_id`` is the smallest ``doc_id`` that links reach.  Copies share one
-    fingerprint, which is searched once.  All texts without words are linked.
+    ``component_id`` is the smallest ``doc_id`` that links reach, null if they reach none.
+    Copies share one fingerprint, which is searched once.  All texts without words are linked.
     """
     marked = written(fingerprints(documents, shingle_words), "fingerprints")
-    distinct = written(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("node")).filter("node is not null"), "fingerprints")
-    found = connected_components(near_pairs(distinct, max_distance))
-    classes = distinct.join(found, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component_id"))
-    return marked.join(classes, "fingerprint", "left").select("doc_id", "fingerprint", "component_id")
+    classes, firsts = _linked(marked, max_distance)
+    named = classes.join(firsts, "component").select("fingerprint", F.col("first.doc_id").alias("component_id"))
+    return marked.join(named, "fingerprint", "left").select("doc_id", "fingerprint", "component_id")
 
 
 def keep_one_of_each(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """``documents`` less near-duplicates: of each linked group, the one with the smallest ``doc_id`` stays."""
-    first = near_duplicates(documents, shingle_words, max_distance).filter("doc_id = component_id").select("doc_id").distinct()
-    return documents.join(first, "doc_id", "left_semi").select(documents.columns)
+    """``documents`` less near-duplicates: of each linked group, one row with the smallest ``doc_id`` stays.
+
+    Null identifiers come last, and rows that share an identifier are told apart.
+    """
+    rows = numbered(documents)
+    _, firsts = _linked(written(fingerprints(rows, shingle_words), "fingerprints"), max_distance)
+    return rows.join(firsts.select(F.col("first.row").alias(ROW)), ROW, "left_semi").select(documents.columns)

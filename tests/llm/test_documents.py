@@ -97,6 +97,20 @@ def test_words_around_known_data_find_other_identifiers(spark):
     assert texts[12:] == ["my email is <LABELLED> at home", "call me at <LABELLED>", "phone: <LABELLED>, thanks", *other[3:]]
 
 
+def test_null_and_repeated_identifiers_keep_their_rows(spark):
+    # texts and addresses made up for the test
+    texts = [" ".join(f"{w}{chr(97 + i)}{chr(97 + j)}" for j in range(20)) + f" {w}@b.example" for i, w in enumerate(["red", "green", "blue", "grey"])]
+    rows = [(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[2]), (7, texts[3]), (None, texts[3])]
+    frame = spark.createDataFrame([(i, t, None, "s", None, None) for i, t in rows], SCHEMA)
+    kept = simhash.keep_one_of_each(frame)
+    assert sorted((str(r["doc_id"]), r["text"]) for r in kept.collect()) == sorted(zip(["None", "None", "7", "7"], texts))
+    assert [r["component_id"] for r in simhash.near_duplicates(frame).collect()].count(7) == 4
+    redacted = sorted(r["text"] for r in personal_data.redact(frame).collect())
+    assert redacted == sorted(t.rsplit(" ", 1)[0] + " <EMAIL>" for _, t in rows)
+    assert {r["text"] for r in mixing.mixed_documents(frame).collect()} == set(texts)
+    assert mixing.words_taken(frame).count() == len(rows)
+
+
 def test_mixture_meets_targets(documents, empty):
     rows = mixing.words_taken(documents).collect()
     assert len(rows) == len(TEXTS) and all(r["taken"] <= 2 * r["size"] for r in rows)
