@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockpulse.llm import html_text, mixing, neighbours, personal_data, pieces, quality, simhash, toxicity, warc
+from stockpulse.llm import (exact_search, filter_audit, html_text, mixing, neighbours, personal_data, pieces, quality, resampling, simhash,
+                            toxicity, warc)
 from stockpulse.session import new_work_dir
 
 
@@ -78,3 +79,19 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page."""
     return html_text.extract(spark.read.parquet(f"{folder}/pages.parquet"))
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Weight and score of every document for likeness to the benchmark texts, and the rank of the tenth that is drawn."""
+    return resampling.resample(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def top_inner_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The five vectors with the largest inner product for every fiftieth vector."""
+    vectors = exact_search.quantised(spark.read.parquet(f"{folder}/embeddings.parquet"), "vec_id", "embedding")
+    return exact_search.top_products(vectors, vectors.filter("id % 50 = 0"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five document filters remove at each step of every order, per language."""
+    return filter_audit.interactions(filter_audit.checked_documents(documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet")))
