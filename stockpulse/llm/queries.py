@@ -66,8 +66,8 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is toxic. A third of the documents, by a checksum of their number, is held out of training."""
     texts, held = documents(spark, folder), F.expr("crc32(cast(cast(doc_id as string) as binary)) % 3 = 1")
-    labelled = texts.join(spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic"), "doc_id").filter(~held)
-    return toxicity.score_documents(texts, toxicity.train(labelled)).select("doc_id", held.alias("held_out"), "score", "predicted")
+    model = toxicity.train(texts, spark.read.parquet(f"{folder}/labels.parquet").filter(~held))
+    return toxicity.score_documents(texts, model).select("doc_id", held.alias("held_out"), "score", "predicted")
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:

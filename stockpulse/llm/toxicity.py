@@ -1,15 +1,15 @@
 """Toxic texts by a subsequence string kernel, Nyström landmarks and a support vector machine.
 
-The kernel compares two words by the three-letter subsequences that they share.  The
-letters need not be neighbours: each step away costs a factor ``DECAY``, and a
-subsequence may spread over ``SPREAD`` letters.  So an insult is still near to itself with
-letters put in or left out, and near to its inflections.  Words are compared after spaced
-letters (``i d i o t``), signs inside a word and digits that stand for letters are undone.
-
-A sentence is as toxic as its worst word, and a document as its worst sentence.  Labels
-are known for documents only; training therefore alternates between choosing the word
-that speaks most for each toxic document and fitting the machine to these words against
-all words of the clean documents.
+The kernel compares two words by the three-letter subsequences that they share, the ends of
+a word counting as letters.  The letters need not be neighbours: each step away costs a factor
+``DECAY``, and a subsequence may spread over ``SPREAD`` letters.  So an insult is still near to
+itself with letters left out or put in, which the machine also sees in training, and near to its
+inflections.  Words are compared after spaced letters (``i d i o t``), signs inside a word and
+digits that stand for letters are undone.
+
+Labels are known for documents only.  The machine learns the words that only toxic texts have, too
+often for chance, against all words of the clean texts.  A document's score comes from its most toxic
+word and from how many of its words are clearly toxic.
 """
 
 from __future__ import annotations
@@ -25,10 +25,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 LETTERS = 64
-DECAY = 0.6
+DECAY = 0.8
 SPREAD = 6
 PIECE = 24
+#: Marks for the ends of a word, so that ``closer`` differs from ``loser`` by more than a letter put in.
+FIRST, LAST = "\x01", "\x02"
 RIDGE = 0.1
+#: Variants of each insult that training makes, and what it costs to miss all with a letter inside; all insults as written cost 2000.
+VARIANTS = 10
+INSIDE = 3000
+#: The margin from which a word counts as clearly toxic; the machine puts insults at 1.
+CLEAR = 0.4
 SPACED = re.compile(r"(?<!\w)(?:[^\W_][\W_]{1,2}){3,}[^\W_](?!\w)")
 SIGNS = re.compile(r"[\W\d_]+")
 #: Signs and digits that stand for letters.
@@ -39,11 +46,16 @@ SHAPES = [(i, j, DECAY ** (j + 1)) for i in range(1, SPREAD - 1) for j in range(
 
 @dataclass(frozen=True)
 class Model:
-    """The weight of each three-letter subsequence, and the logistic curve from a margin to a score."""
+    """The weight of each three-letter subsequence, what a margin adds to, and the logistic curve from a text's ``evidence`` to its score."""
 
     weights: np.ndarray
     offset: float
-    slope: float
+    curve: np.ndarray
+
+
+def evidence(margins: np.ndarray) -> tuple[float, float, float]:
+    """Of the margins of a text's different words: the largest, within -1 and 1, how many are clearly toxic, as a logarithm, and 1."""
+    return min(1.0, float(margins.max(initial=-1))), float(np.log1p((margins > CLEAR).sum())), 1.0
 
 
 def units(text: str | None) -> list[str]:
@@ -52,7 +64,8 @@ def units(text: str | None) -> list[str]:
 
 
 def _pieces(word: str) -> list[str]:
-    bare = SIGNS.sub("", word.strip("!\"#$%&'()*+,-./:;<=>?@[]^_`{|}~").translate(STAND_INS))
+    """The word's letters between marks for its ends, in overlapping pieces if it is long."""
+    bare = FIRST + SIGNS.sub("", word.strip("!\"#$%&'()*+,-./:;<=>?@[]^_`{|}~").translate(STAND_INS)) + LAST
     return [bare] if len(bare) <= PIECE else [bare[i:i + PIECE] for i in range(0, len(bare) - PIECE // 2, PIECE // 2)]
 
 
@@ -83,6 +96,18 @@ def margins(words: list[str], weights: np.ndarray) -> np.ndarray:
     return np.maximum.reduceat(total, np.cumsum([0] + [len(p) for p in cut[:-1]])) if words else total
 
 
+def _disguised(words: list[str], rng: np.random.Generator) -> tuple[list[str], list[str]]:
+    """``VARIANTS`` of each word with a letter put inside, which hides it, and as many with one put before, which makes another word."""
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    inside, before = [], []
+    for word in words:
+        for letter, place in zip(rng.integers(0, 26, 2 * VARIANTS).reshape(-1, 2), rng.random(VARIANTS)):
+            at = 2 + int(place * max(1, len(word) - 3))
+            inside.append(word[:at] + letters[letter[0]] + word[at:])
+            before.append(word[:1] + letters[letter[1]] + word[1:])
+    return inside, before
+
+
 def _support_vectors(x: np.ndarray, y: np.ndarray, cost: np.ndarray, steps: int = 30) -> np.ndarray:
     """Weights of a linear machine with squared hinge loss, by Newton's method; the last column of ``x`` is 1."""
     def loss(w: np.ndarray) -> float:
@@ -110,9 +135,9 @@ def fit(texts: list[str], toxic: np.ndarray, landmarks: int = 320, rounds: int =
     rng = np.random.default_rng(seed)
     toxic = np.asarray(toxic, bool)
     if toxic.all() or not toxic.any():
-        return Model(np.zeros(LETTERS ** 3), 4.0 if len(toxic) and toxic.all() else -4.0, 1.0)
+        return Model(np.zeros(LETTERS ** 3), 0.0, np.array([0.0, 0.0, 4.0 if len(toxic) and toxic.all() else -4.0]))
     numbers: dict[str, int] = {}
-    bags = [np.unique([numbers.setdefault(p, len(numbers)) for u in set(units(t)) for p in _pieces(u)] or [numbers.setdefault("", len(numbers))]) for t in texts]
+    bags = [np.unique([numbers.setdefault(p, len(numbers)) for u in units(t) or [""] for p in _pieces(u)]) for t in texts]
     words = list(numbers)
     kept = np.arange(len(bags)) % 3 == 2
     learn = [b for b, k in zip(bags, kept) if not k]
@@ -121,7 +146,7 @@ def fit(texts: list[str], toxic: np.ndarray, landmarks: int = 320, rounds: int =
     share = max(1, label.sum()) / len(label)
     odds = np.log((count[1] + 0.1) / share / ((count[0] + 0.1) / (1 - share + 1e-9))) * np.sqrt(count[1])
     # Words that only toxic texts have, too often for chance.
-    telling = np.flatnonzero((count[0] == 0) & (count[1] * -np.log(share) > 9))
+    telling = np.flatnonzero((count[0] == 0) & (count[1] * -np.log(share) > 6.5))
 
     # Landmarks: the words that speak most for toxic texts, and half as many of the others.
     chosen = np.argsort(-odds)[:2 * landmarks // 3]
@@ -136,9 +161,9 @@ def fit(texts: list[str], toxic: np.ndarray, landmarks: int = 320, rounds: int =
     for rows, found, weight in spelled:
         np.add.at(table, (line[found], rows), weight)
 
-    def kernel(some: np.ndarray) -> np.ndarray:
+    def kernel(some: list[str]) -> np.ndarray:
         out = np.zeros((len(some), len(chosen)), np.float32)
-        for rows, found, weight in _subsequences([words[i] for i in some]):
+        for rows, found, weight in _subsequences(some):
             out[rows] += table[line[found]] * weight[:, None].astype(np.float32)
         return out
 
@@ -148,17 +173,23 @@ def fit(texts: list[str], toxic: np.ndarray, landmarks: int = 320, rounds: int =
         out[shared] = table[1:] @ (root @ w[:-1])
         return out
 
-    value, vector = np.linalg.eigh(kernel(chosen).astype(float))
+    def named(some: np.ndarray) -> list[str]:
+        return [words[i] for i in some]
+
+    value, vector = np.linalg.eigh(kernel(named(chosen)).astype(float))
     root = vector / np.sqrt(np.maximum(value, 1e-3))
     clean, worth = np.flatnonzero(count[0]), odds
     against = rng.choice(clean, min(len(clean), 15_000), replace=False)
     for _ in range(rounds):
-        speak = np.array([b[np.argmax(worth[b])] for b, t in zip(learn, label) if t])
-        found = np.unique(np.concatenate([speak, telling]))
+        found = telling if len(telling) else np.unique([b[np.argmax(worth[b])] for b, t in zip(learn, label) if t])
         against = np.setdiff1d(against, found)
-        x = np.column_stack([kernel(np.concatenate([found, against])) @ root, np.ones(len(found) + len(against))])
-        y = np.repeat([1.0, -1.0], [len(found), len(against)])
-        cost = np.concatenate([2000 * (count[1][found] + 1) / (count[1][found] + 1).sum(), np.full(len(against), 1000 / max(1, len(against)))])
+        inside, before = _disguised(named(found), rng)
+        x = kernel(named(found) + inside + named(against) + before) @ root
+        x = np.column_stack([x, np.ones(len(x))])
+        y = np.repeat([1.0, -1.0], [len(found) + len(inside), len(against) + len(before)])
+        heard = (count[1][found] + 1) / (count[1][found] + 1).sum()
+        cost = np.concatenate([2000 * heard, np.repeat(INSIDE * heard / VARIANTS, VARIANTS), 4000 * (calm := 1.0 + count[0][against]) / max(1.0, calm.sum()),
+                               np.repeat(300 * heard / VARIANTS, VARIANTS)])
         w = _support_vectors(x, y, cost)
         worth = margins(words, spread(w)) + w[-1]
         # The clean words nearest to the toxic side join the next round.
@@ -167,43 +198,39 @@ def fit(texts: list[str], toxic: np.ndarray, landmarks: int = 320, rounds: int =
 
     held = [i for i in np.flatnonzero(kept)] or list(range(len(bags)))
     scored = margins(words, weights) + w[-1]
-    best, truth = np.array([scored[bags[i]].max() for i in held]), toxic[held].astype(float)
+    x, truth = np.array([evidence(scored[bags[i]]) for i in held]), toxic[held].astype(float)
     even = np.where(truth == 1, np.sqrt(max(1, (truth == 0).sum()) / max(1, truth.sum())), 1.0)  # toxic texts are few
-    curve = np.array([4.0, 0.0])
-    for _ in range(50):  # logistic regression with a weak pull to the first slope
-        x = np.column_stack([best, np.ones(len(best))])
+    start = np.array([3.0, 1.0, -1.0])
+    curve = start
+    for _ in range(50):  # logistic regression with a weak pull to the first curve
         p = 1 / (1 + np.exp(-np.clip(x @ curve, -30, 30)))
-        pull = np.array([0.02, 0.02])
-        step = np.linalg.solve((x * (even * p * (1 - p))[:, None]).T @ x + np.diag(pull), x.T @ (even * (truth - p)) - pull * (curve - [4.0, 0.0]))
+        step = np.linalg.solve((x * (even * p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(3), x.T @ (even * (truth - p)) - 0.1 * (curve - start))
         curve = curve + np.clip(step, -2, 2)
-    return Model(weights, float(w[-1] * curve[0] + curve[1]), float(max(curve[0], 0.1)))
+    return Model(weights, float(w[-1]), curve)
 
 
 def score(texts: list[str | None], model: Model) -> np.ndarray:
     """From 0 to 1, how likely each text is toxic; a text without words scores as its lack of margins says."""
     known: dict[str, int] = {}
-    bags = [[known.setdefault(u, len(known)) for u in units(t)] for t in texts]
-    worst = margins(list(known), model.weights).tolist()
-    best = np.array([max(map(worst.__getitem__, b), default=-1.0) for b in bags])
-    return 1 / (1 + np.exp(-np.clip(model.slope * best + model.offset, -30, 30)))
+    bags = [[known.setdefault(u, len(known)) for u in dict.fromkeys(units(t))] for t in texts]
+    found = margins(list(known), model.weights) + model.offset
+    return 1 / (1 + np.exp(-np.clip(np.array([evidence(found[b]) for b in bags]).reshape(-1, 3) @ model.curve, -30, 30)))
 
 
-def train(labelled: DataFrame, sample_rows: int = 4000, longest: int = 50_000) -> Model:
-    """``fit`` on up to ``sample_rows`` toxic and as many clean rows of ``labelled`` (``text``, ``toxic``).
+def train(documents: DataFrame, labels: DataFrame, sample_rows: int = 4000, longest: int = 50_000) -> Model:
+    """``fit`` on about ``sample_rows`` toxic and as many clean documents; with fewer, on all.
 
-    The rows are drawn by a hash of the text; texts over ``longest`` characters take no part in training.
+    ``documents`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and ``toxic``; other labels than 0 and 1 are left out.
+    A hash of ``doc_id`` draws the documents from the labels alone, so only texts that are drawn leave their task.  Texts over
+    ``longest`` characters take no part in training.
     """
-    rows = []
-    for side in (1, 0):
-        one = labelled.filter((F.col("toxic") == side) & (F.char_length("text") <= longest))
-        rows += one.select("text", "toxic").orderBy(F.xxhash64("text"), "text").limit(sample_rows).collect()
-    rows.sort(key=lambda r: hash_of(r[0]))
-    return fit([r[0] for r in rows], np.array([r[1] == 1 for r in rows]))
-
-
-def hash_of(text: str) -> int:
-    """A number that depends on the text alone, to put rows in a fixed random order."""
-    return int.from_bytes(blake2b(text.encode("utf-8", "surrogatepass"), digest_size=8).digest(), "big")
+    marks = labels.filter("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic_label"))
+    rows = dict(marks.groupBy("toxic_label").count().collect())
+    wanted = " or ".join(f"toxic_label = {side} and pmod(xxhash64(doc_id), 1000000) < {1_000_000 * sample_rows / n}" for side, n in rows.items())
+    drawn = documents.select("doc_id", "text").join(F.broadcast(marks.filter(wanted or "false")), "doc_id")
+    found = drawn.filter(F.char_length("text") <= longest).select("text", "toxic_label").collect()
+    found.sort(key=lambda r: (blake2b(r[0].encode("utf-8", "surrogatepass")).digest(), r[1]))
+    return fit([r[0] for r in found], np.array([r[1] == 1 for r in found]))
 
 
 def score_documents(documents: DataFrame, model: Model, threshold: float = 0.7) -> DataFrame:

@@ -6,7 +6,9 @@ import os
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from stockpulse.llm import mixing, personal_data, pieces, quality, simhash, toxicity
 
@@ -150,3 +152,19 @@ def test_toxic_words_are_found_in_texts_not_seen():
     model = toxicity.fit([x for pair in zip(clean, toxic) for x in pair], [0, 1] * len(clean))
     scores = toxicity.score(["a zorkwip here", "a z o r k w i p", "zork-wip", "banos anum", "", None], model)
     assert (scores[:3] > 0.7).all() and (scores[3:] < 0.5).all()
+
+
+def test_held_out_toxic_texts_are_found_also_with_letters_put_in(spark, data_dir):
+    folder = f"{data_dir}/sf0.1"
+    documents, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
+    held = F.expr("crc32(cast(cast(doc_id as string) as binary)) % 3 = 1")
+    model = toxicity.train(documents, labels.filter(~held))
+    again = toxicity.train(documents.withColumn("toxic", F.lit("own")).repartition(7), labels.filter(~held))
+    assert np.array_equal(model.weights, again.weights) and np.array_equal(model.curve, again.curve)
+    rows = documents.join(labels.filter(held), "doc_id").select("text", "toxic").collect()
+    toxic = np.array([r["toxic"] == 1 for r in rows])
+    found = toxicity.score([r["text"] for r in rows], model) >= 0.7
+    assert found[toxic].mean() > 0.8 and found[~toxic].mean() < 0.04
+    insult = re.compile("trash|pathetic|idiot|disgusting|worthless|stupid|clown|loser|scum|moron")
+    hidden = [insult.sub(lambda m: m[0][:2] + "x" + m[0][2:], r["text"].lower()) for r in rows if r["toxic"] == 1 and insult.search(r["text"].lower())]
+    assert (toxicity.score(hidden, model) >= 0.7).mean() > 0.6
