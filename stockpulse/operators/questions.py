@@ -22,7 +22,7 @@ GRAM = 4
 # expressions; '.*' stays within one line).
 INTENTS = [
     ("forecast", ["forecast", "predict", "demand", "how many", "sales next", "will.*sell", "expected sales"]),
-    ("pricing", ["price", "cost", "how much should"]),
+    ("pricing", ["price", "pricing", "cost", "how much should"]),
     ("inventory", ["stock", "inventory", "running out"]),
     ("simulation", ["what if", "simulate", "scenario", "if i", "happens if", "reduce.*by", "increase.*by"]),
     ("comparison", ["compare", "vs", "versus", "better", "worse", "which product", "best", "worst"]),

@@ -22,8 +22,8 @@ cells = st.one_of(
 
 
 def _expected_number(cell):
-    # cells are trimmed of spaces only, then must be a plain decimal as a whole
-    t = cell.strip(" ") if cell is not None else None
+    # cells lose the white space at their ends, then must be a plain decimal as a whole
+    t = cell.strip(" \t\n\x0b\f\r") if cell is not None else None
     if t is None or not re.fullmatch(NUMBER_BODY, t):
         return 0.0
     return float(t)

@@ -12,6 +12,16 @@ from stockpulse.plans import analytics as A
 
 Q_SCHEMA = "question_id long, asked_at timestamp, text string"
 
+# What shoppers say for each intent, in the order in which intents are tried.
+PHRASES = {
+    "forecast": r"forecast|predict|demand|how many|sales next|will.*sell|expected sales",
+    "pricing": r"price|pricing|cost|how much should",
+    "inventory": r"stock|inventory|running out",
+    "simulation": r"what if|simulate|scenario|if i|happens if|reduce.*by|increase.*by",
+    "comparison": r"compare|vs|versus|better|worse|which product|best|worst",
+    "risk": r"risk|opportunity|danger|problem|expiring|expire|clearance",
+}
+
 
 def _brute_link(text, catalog):
     t = text.lower()
@@ -27,8 +37,8 @@ def _brute_link(text, catalog):
 def _brute_tag(text):
     t = text.lower()
     intent = "general"
-    for name, phrases in QS.INTENTS:
-        if any(re.search(x, t) for x in phrases):
+    for name, phrases in PHRASES.items():
+        if re.search(phrases, t):
             intent = name
             break
     pct = None
@@ -46,15 +56,15 @@ def test_worked_examples(spark):
     # made-up shopper questions for the test
     qs = spark.createDataFrame(
         [(1, None, "What if I reduce oats price by 10%?"), (2, None, "Is rice running out?"), (3, None, "Best price?"),
-         (4, None, "hello"), (4, None, "hello"), (5, None, "Will we\nSELL more? obvs")],
+         (4, None, "hello"), (4, None, "hello"), (5, None, "Will we\nSELL more? obvs"), (6, None, "your pricing?")],
         Q_SCHEMA,
     )
     tags = {r["question_id"]: (r["intent"], r["price_change_pct"]) for r in QS.tag_questions(qs).collect()}
     links = {r["question_id"]: (r["product_name"], r["match_tier"]) for r in QS.link_products(qs, catalog).collect()}
     assert tags == {1: ("pricing", -10.0), 2: ("inventory", None), 3: ("pricing", None), 4: ("general", None),
-                    5: ("comparison", None)}
+                    5: ("comparison", None), 6: ("pricing", None)}
     assert links == {1: ("Oats", 1), 2: ("Brown Rice (1kg)", 2), 3: ("Brown Rice (1kg)", 2), 4: (None, None),
-                     5: (None, None)}
+                     5: (None, None), 6: (None, None)}
 
 
 def test_short_names_and_case_twins(spark):
