@@ -74,13 +74,17 @@ NORMALIZED_COLUMNS = ["upload_id", "line_no", "product", "price", "inventory", "
 
 
 def clean_upload_lines(normalized: DataFrame) -> DataFrame:
-    """Typed lines of files that have the required columns, one per (upload, line).
+    """Typed lines of files that have the required columns, one per (upload, line)."""
+    return typed_lines(normalized.where(F.col("file_ok")).dropDuplicates(["upload_id", "line_no"]))
+
+
+def typed_lines(ok: DataFrame) -> DataFrame:
+    """Lines under canonical column names with their cells typed.
 
     Bad numbers read 0, stock and sales are truncated, dates parse from the
     text before the first space, a file without a category column defaults
     to 'General' and a blank category cell is NULL.
     """
-    ok = normalized.where(F.col("file_ok")).dropDuplicates(["upload_id", "line_no"])
     c = F.col
     category = (
         F.when(~c("has_category"), F.lit("General"))
@@ -108,16 +112,18 @@ CLEAN_COLUMNS = ["upload_id", "line_no", "product", "price", "inventory", "categ
                  "sale_date", "sales", "reject_reason"]
 
 
-def upload_rejects(files: DataFrame, clean: DataFrame) -> DataFrame:
-    """Files missing a required column, and lines without a product."""
-    pos = header_positions(files)
+def files_lacking_columns(files: DataFrame) -> DataFrame:
+    """``upload_id`` of each file that lacks a required column, and the names of those ``missing``."""
     missing = F.filter(
         F.array(*[F.when(F.col(f"pos_{r}").isNull(), F.lit(r)) for r in REQUIRED]), lambda x: x.isNotNull()
     )
-    bad_files = pos.select(
-        "upload_id", F.lit(None).cast("long").alias("line_no"), F.lit("missing_column").alias("reason"),
-        missing.alias("missing"),
-    ).where(F.size("missing") > 0)
+    return header_positions(files).select("upload_id", missing.alias("missing")).where(F.size("missing") > 0)
+
+
+def upload_rejects(files: DataFrame, clean: DataFrame) -> DataFrame:
+    """Files missing a required column, and lines without a product."""
+    bad_files = files_lacking_columns(files).select(
+        "upload_id", F.lit(None).cast("long").alias("line_no"), F.lit("missing_column").alias("reason"), "missing")
     bad_lines = clean.where(F.col("reject_reason") == "missing_product").select(
         "upload_id", "line_no", F.lit("missing_product").alias("reason"),
         F.array().cast("array<string>").alias("missing"),

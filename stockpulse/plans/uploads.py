@@ -9,6 +9,7 @@ from stockpulse.operators import ledger as LG
 from stockpulse.operators import names as NM
 from stockpulse.operators import uploads as UP
 from stockpulse.session import new_work_dir, written
+from stockpulse.sources.csv import import_csv_folder
 from stockpulse.sources.tables import StoreTables
 
 
@@ -138,3 +139,13 @@ def unknown_product_matches(spark: SparkSession, root: str) -> DataFrame:
     """Product names that sales or uploads got wrong, with the product meant and what they cost."""
     t = StoreTables(spark, root)
     return NM.unknown_product_matches(LG.rejected_transactions(t.pos_transactions, t.product_master), _accepted(t), t.product_master)
+
+
+def import_csv_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Load every CSV file in ``folder`` as typed rows that keep their file and position.
+
+    Files that lack a required column are written to a table of their own, with the names of the missing columns.
+    """
+    rows, rejected = import_csv_folder(spark, folder)
+    rejected.write.parquet(new_work_dir(spark, "rejected_csv_files"))
+    return rows

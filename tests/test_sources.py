@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
 import os
+import random
+
+from pyspark.sql import functions as F
 
 from stockpulse.operators import history as HI
 from stockpulse.operators import uploads as UP
-from stockpulse.sources.csv import read_seed_csv, read_upload_csv
+from stockpulse.sources.csv import csv_cells, csv_records, import_csv_folder, read_seed_csv, read_upload_csv
 
 
 def _write(path, text):
@@ -73,3 +77,41 @@ def test_white_space_of_every_kind_is_trimmed(spark):
     rows = {r["line_no"]: r for r in clean.collect()}
     assert (rows[2]["inventory"], rows[2]["price"]) == (5, 7.0)
     assert [r["reason"] for r in UP.upload_rejects(files, clean).collect()] == ["missing_product"]
+
+
+def test_records_survive_any_split(spark, scratch):
+    # cells made up for the test: line breaks, quotes, commas, backslashes and white space of every kind
+    rng = random.Random(7)
+    parts = ["a", "é日", " ", ",", '"', '""', "\n", "\r\n", "\r", "\\", '\\"', "x,y", "5", "\t", "1" * 90]
+    want = {}
+    for name in "pqr":
+        rows = [["".join(rng.choices(parts, k=rng.randint(0, 5))) for _ in range(rng.randint(1, 4))] for _ in range(150)]
+        want[name] = [["Item", "Qty", "Price", "Cat"]] + [r for r in rows if r != [""]]
+        with open(os.path.join(scratch, f"{name}.csv"), "w", encoding="utf-8", newline="") as file:
+            csv.writer(file, lineterminator="\r\n" if name == "q" else "\n").writerows([want[name][0], []] + rows)
+    # quotes inside cells that do not begin with one are plain text
+    want["s"] = [["Item", "Qty"], ['5" pipe', '3"'], ["a\nb", ' "c"'], ["d", ""]]
+    _write(os.path.join(scratch, "s.csv"), '\ufeffItem,Qty\n5" pipe,3"\n\n"a\nb", "c"\nd,\n')
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    for split in ("97", "1000", size):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+        try:
+            rows = csv_records(spark, [scratch]).select("file_path", "record_no", csv_cells(F.col("record"), 4).alias("cells")).collect()
+        finally:
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        for name, records in want.items():
+            mine = sorted((r["record_no"], r["cells"]) for r in rows if r["file_path"].endswith(f"{name}.csv"))
+            assert [n for n, _ in mine] == list(range(1, len(records) + 1))
+            assert [[(c or "").lstrip("\ufeff") for c in cells] + [""] * (4 - len(cells)) for _, cells in mine] == [r + [""] * (4 - len(r)) for r in records]
+
+
+def test_folder_import_names_files_and_missing_columns(spark, scratch):
+    # stock sheets made up for the test
+    for path, text in {"file=seed/part-0.csv": "Item,Qty,Price\nRice,1,2\n\n,3,4\n", "file=seed/part-1.csv": "Item,Qty,Price\nDal,5,x\n", "file=a b/0.txt": "Item,Cat\nOil,z\n",
+                       "file=none/0.csv": ""}.items():
+        os.makedirs(os.path.dirname(os.path.join(scratch, path)), exist_ok=True)
+        _write(os.path.join(scratch, path), text)
+    rows, lacking = import_csv_folder(spark, scratch)
+    found = sorted((r["file"], r["row_no"], r["product"], r["price"], r["inventory"], r["category"], r["reject_reason"]) for r in rows.fillna("", "product").collect())
+    assert found == [("seed", 1, "Rice", 2.0, 1, "General", None), ("seed", 2, "", 4.0, 3, "General", "missing_product"), ("seed", 3, "Dal", 0.0, 5, "General", None)]
+    assert [tuple(r) for r in lacking.collect()] == [("a b", ["price", "inventory"])]
