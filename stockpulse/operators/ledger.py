@@ -32,16 +32,18 @@ def unique_events(pos: DataFrame) -> DataFrame:
 def classify_events(pos: DataFrame, products: DataFrame) -> DataFrame:
     """Each event once, with ``reason`` NULL when accepted.
 
-    The first failing check is reported: quantity, then type, then product.
+    The first failing check is reported: quantity, then type, then product.  Where ``products`` has
+    a ``known_from``, a product is unknown to events before that time.
     """
     events = unique_events(pos)
-    known = products.select(F.col("product_name").alias("_known_name"))
+    since = F.col("known_from") if "known_from" in products.columns else F.lit(None).cast("timestamp")
+    known = products.select(F.col("product_name").alias("_known_name"), since.alias("_since"))
     j = events.join(known, events["product_name"] == known["_known_name"], "left")
     t = F.col("transaction_type")
     reason = (
         F.when(F.col("quantity") <= 0, F.lit("bad_quantity"))
         .when(t.isNull() | ~t.isin(*VALID_TYPES), F.lit("bad_type"))
-        .when(F.col("_known_name").isNull(), F.lit("unknown_product"))
+        .when(F.col("_known_name").isNull() | (F.col("ts") < F.col("_since")), F.lit("unknown_product"))
     )
     return j.select("txn_id", "ts", "product_name", "quantity", "transaction_type", reason.alias("reason"))
 
@@ -251,17 +253,21 @@ def closing_stock(days: DataFrame, products: DataFrame) -> DataFrame:
 
 def roll_days(daily: DataFrame, days: DataFrame, products: DataFrame) -> DataFrame:
     """Fold per-day sales and closing stock (product_name, day, sold, closing) into the daily history."""
-    days = days.select("product_name", F.col("day").alias("sale_date"), "sold", "closing")
-    prices = products.select("product_name", F.col("price").alias("master_price"))
-    new_days = days.join(prices, "product_name", "left")
-    j = daily.withColumn("_exists", F.lit(True)).join(new_days, ["product_name", "sale_date"], "full_outer")
+    prices = products.select("product_name", F.col("price").alias("new_price"))
+    return fold_days(daily, days.select("product_name", "day", "sold", "closing").join(prices, "product_name", "left"))
+
+
+def fold_days(daily: DataFrame, days: DataFrame) -> DataFrame:
+    """``roll_days`` where ``days`` brings the price that a new row takes, ``new_price``."""
+    days = days.select("product_name", F.col("day").alias("sale_date"), "sold", "closing", "new_price")
+    j = daily.withColumn("_exists", F.lit(True)).join(days, ["product_name", "sale_date"], "full_outer")
     exists = F.col("_exists").isNotNull()
     return j.select(
         "product_name",
         "sale_date",
         (F.coalesce(F.col("sales"), F.lit(0).cast("long")) + F.coalesce(F.col("sold"), F.lit(0).cast("long"))).alias("sales"),
         F.coalesce(F.col("closing"), F.col("inventory")).alias("inventory"),
-        F.when(exists, F.col("price")).otherwise(F.col("master_price")).alias("price"),
+        F.when(exists, F.col("price")).otherwise(F.col("new_price")).alias("price"),
     )
 
 
@@ -272,7 +278,11 @@ def deplete_batches(batches: DataFrame, ledger: DataFrame) -> DataFrame:
     (unknown expiry first, ties by batch id) and ``sold`` the product's total,
     a batch keeps ``least(quantity, greatest(0, C - sold))``.
     """
-    sold = units_sold(ledger)
+    return deplete(batches, units_sold(ledger))
+
+
+def deplete(batches: DataFrame, sold: DataFrame) -> DataFrame:
+    """``deplete_batches`` by units ``sold`` per product."""
     order = Window.partitionBy("product_name").orderBy(F.col("expiry_date").asc_nulls_first(), "batch_id")
     running = F.sum(F.when(F.col("quantity") > 0, F.col("quantity")).otherwise(F.lit(0).cast("long"))).over(
         order.rowsBetween(Window.unboundedPreceding, Window.currentRow)

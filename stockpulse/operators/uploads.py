@@ -179,13 +179,19 @@ def stock_adjustments(products: DataFrame, accepted: DataFrame) -> DataFrame:
 
 def replace_batches(batches: DataFrame, accepted: DataFrame) -> DataFrame:
     """Batches of uploaded products become one batch from their last accepted line."""
+    return replaced_batches(batches, accepted).drop("batch_id")
+
+
+def replaced_batches(batches: DataFrame, accepted: DataFrame) -> DataFrame:
+    """``replace_batches`` with the ``batch_id`` of each batch that stays; new ones have none yet."""
     last = accepted.groupBy(F.col("product").alias("product_name")).agg(
         F.max_by(F.struct("inventory", "expiry_date", "uploaded_at"), F.col("order_key")).alias("u")
     )
     kept = batches.join(last.select("product_name"), "product_name", "left_anti").select(
-        "product_name", "quantity", "expiry_date", "entry_date"
+        "batch_id", "product_name", "quantity", "expiry_date", "entry_date"
     )
     new = last.select(
+        F.lit(None).cast("long").alias("batch_id"),
         "product_name",
         F.col("u.inventory").alias("quantity"),
         F.col("u.expiry_date").alias("expiry_date"),

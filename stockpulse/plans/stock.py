@@ -6,11 +6,17 @@ writes the next version of every table the feed changes.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockpulse.operators import decisions as D
+from stockpulse.operators import features as FT
 from stockpulse.operators import history as HI
 from stockpulse.operators import ledger as LG
+from stockpulse.operators import refresh as RF
+from stockpulse.operators import uploads as UP
 from stockpulse.plans import analytics as A
 from stockpulse.session import new_work_dir, written
 from stockpulse.sources.tables import StoreTables
@@ -152,3 +158,45 @@ def rolled_daily_table(spark: SparkSession, root: str) -> DataFrame:
 def depleted_batch_table(spark: SparkSession, root: str) -> DataFrame:
     """Write the batch table after sales deplete it, and return it."""
     return written(deplete_batches(spark, root), "batches")
+
+
+def run_store_refresh(spark: SparkSession, root: str, out: str, as_of: dt.date = dt.date(2025, 8, 1)) -> dict[str, str]:
+    """Apply uploads and the point-of-sale feed in one order of time, and write the next table versions under ``out``.
+
+    Writes the ledger (sales, restocks and upload adjustments), the quarantines of events and of uploaded files and
+    lines, the product, batch and daily tables, and ``summary``, which reassesses every product as of ``as_of``.
+    """
+    t = StoreTables(spark, root)
+    names = ("lines", "events", "ledger", "rejected_events", "rejected_uploads", "pieces", "products", "batches", "daily", "summary")
+    paths = {n: f"{out}/{n}" for n in names}
+
+    def store(name: str, df: DataFrame) -> DataFrame:
+        df.write.mode("overwrite").parquet(paths[name])
+        return spark.read.parquet(paths[name])
+
+    lines = store("lines", UP.clean_upload_lines(UP.normalize_upload_columns(t.upload_files, t.upload_lines)))
+    accepted = UP.accepted_lines(lines)
+    store("rejected_uploads", UP.upload_rejects(t.upload_files, lines))
+    events = store("events", LG.classify_events(t.pos_transactions, RF.known_products(t.product_master, accepted)))
+    store("rejected_events", events.filter("reason is not null").drop("ts"))
+    ledger = events.filter("reason is null").withColumn("signed_quantity", LG.signed(F.col("quantity"), F.col("transaction_type")))
+    pieces = store("pieces", RF.stock_pieces(RF.steps(ledger, accepted), t.product_master))
+    entry = ["source_id", "product_name", "transaction_type", "quantity"]
+    store("ledger", ledger.select(F.col("txn_id").alias("source_id"), "product_name", "transaction_type", F.col("signed_quantity").alias("quantity")).unionByName(
+        RF.adjustments(pieces).withColumnRenamed("upload_id", "source_id")).select(*entry))
+    products = store("products", RF.next_products(t.product_master, accepted, pieces))
+    batches = store("batches", RF.next_batches(t.stock_batches, accepted, pieces))
+    daily = store("daily", RF.next_daily(HI.build_daily(t.store_history), accepted, pieces))
+    history = HI.analysis_view(daily, products, batches)
+    risk = D.inventory_risk(D.with_decisions(FT.product_features(history), as_of)).select(
+        F.col("product").alias("product_name"), "days_of_stock", "expiry_risk", "risk_level")
+    held = batches.groupBy("product_name").agg(F.sum("quantity").alias("batch_quantity"))
+    store("summary", products.join(held, "product_name", "left").join(risk, "product_name", "left").select(
+        "product_name", "category", "price", "current_inventory", F.coalesce("batch_quantity", F.lit(0)).alias("batch_quantity"), "units_sold",
+        "days_of_stock", "expiry_risk", "risk_level"))
+    return paths
+
+
+def store_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Bring the store up to date with uploads and sales together, and return every product with its new risk."""
+    return spark.read.parquet(run_store_refresh(spark, root, new_work_dir(spark, "store_refresh"))["summary"])
