@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockpulse.functions.numeric import round_even
+from stockpulse.session import written
 
 
 def competitor_market(quotes: DataFrame) -> DataFrame:
@@ -73,26 +74,31 @@ def basket_items(basket_lines: DataFrame) -> DataFrame:
     return basket_lines.select("basket_id", "product_name").distinct()
 
 
-def related_products(basket_lines: DataFrame, k: int = 2, min_count: int = 2) -> DataFrame:
+def related_products(basket_lines: DataFrame, k: int = 2, min_count: int = 2, large: int = 1000) -> DataFrame:
     """For each product, its top ``k`` partners by shared baskets (at least ``min_count``).
 
     Pairs are formed once per basket in canonical order (a < b), counted with
     map-side partial aggregation, then mirrored so each product sees its
     partners.  Ranking keeps the top ``k`` per product with a window limit.
+
+    A basket with more than ``large`` products forms no pairs, whose number would grow with the square of its
+    size.  What two products share of such baskets is added to the pairs that other baskets form, and
+    ``partners_by_signature`` finds the products that meet in large baskets only.
     """
-    items = basket_items(basket_lines)
-    a = items.select("basket_id", F.col("product_name").alias("a"))
-    b = items.select("basket_id", F.col("product_name").alias("b"))
-    pairs = (
-        a.join(b, "basket_id")
-        .where(F.col("a") < F.col("b"))
-        .groupBy("a", "b")
-        .agg(F.count(F.lit(1)).alias("shared_baskets"))
-        .where(F.col("shared_baskets") >= min_count)
-    )
+    items = written(basket_items(basket_lines), "basket_items")
+    big = items.groupBy("basket_id").count().filter(f"count > {large}").select("basket_id")
+    small = items.join(big, "basket_id", "left_anti")
+    signatures = written(items.join(big, "basket_id").groupBy("product_name").agg(F.array_sort(F.collect_list("basket_id")).alias("signature")), "large_baskets")
+    a = small.select("basket_id", F.col("product_name").alias("a"))
+    b = small.select("basket_id", F.col("product_name").alias("b"))
+    shared = a.join(b, "basket_id").where(F.col("a") < F.col("b")).groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"))
+    for side in "ab":
+        shared = shared.join(signatures.select(F.col("product_name").alias(side), F.col("signature").alias(f"large_{side}")), side, "left")
+    pairs = shared.select("a", "b", F.expr("n + coalesce(size(array_intersect(large_a, large_b)), 0)").alias("shared_baskets")).where(
+        F.col("shared_baskets") >= min_count)
     both = pairs.select(F.col("a").alias("product"), F.col("b").alias("related_product"), "shared_baskets").unionByName(
         pairs.select(F.col("b").alias("product"), F.col("a").alias("related_product"), "shared_baskets")
-    )
+    ).unionByName(partners_by_signature(signatures, k, min_count)).groupBy("product", "related_product").agg(F.max("shared_baskets").alias("shared_baskets"))
     w = Window.partitionBy("product").orderBy(F.col("shared_baskets").desc(), F.col("related_product"))
     return (
         both.withColumn("rank", F.row_number().over(w))
@@ -101,6 +107,25 @@ def related_products(basket_lines: DataFrame, k: int = 2, min_count: int = 2) ->
     )
 
 
+def partners_by_signature(signatures: DataFrame, k: int, min_count: int) -> DataFrame:
+    """For each product, the ``k`` partners with which it shares most large baskets, at least ``min_count`` of them.
+
+    ``signature`` lists the large baskets that hold a product.  Products with one signature have the same partners but
+    for themselves, so only signatures are compared, and ``k + 1`` names of each are enough.
+    """
+    def first(rows: DataFrame, group: str, *order: Column) -> DataFrame:
+        return rows.withColumn("place", F.row_number().over(Window.partitionBy(group).orderBy(*order))).filter(f"place <= {k + 1}").drop("place")
+
+    names = first(signatures.filter(F.size("signature") >= min_count), "signature", F.col("product_name"))
+    baskets = names.select("signature").distinct().withColumn("basket", F.explode("signature"))
+    alike = baskets.join(baskets.withColumnRenamed("signature", "other"), "basket").groupBy("signature", "other").agg(
+        F.count(F.lit(1)).alias("shared_baskets")).filter(f"shared_baskets >= {min_count}")
+    partners = first(alike.join(names.select(F.col("signature").alias("other"), F.col("product_name").alias("related_product")), "other"),
+                     "signature", F.desc("shared_baskets"), F.col("related_product"))
+    return signatures.join(partners, "signature").filter("product_name <> related_product").select(
+        F.col("product_name").alias("product"), "related_product", "shared_baskets")
+
+
 def approx_basket_reach(basket_lines: DataFrame) -> DataFrame:
     """Distinct baskets per product, counted exactly in two steps.
 

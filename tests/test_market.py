@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 from collections import Counter, defaultdict
 from itertools import combinations
 
@@ -10,23 +11,32 @@ from stockpulse.operators import ledger as LG
 from stockpulse.operators import market as M
 
 
-def test_related_products_brute_force(spark, data_dir):
-    lines = spark.read.parquet(f"{data_dir}/odd/basket_lines.parquet")
-    baskets = defaultdict(set)
-    for r in lines.select("basket_id", "product_name").collect():
-        baskets[r[0]].add(r[1])
-    pairs = Counter()
-    for items in baskets.values():
-        for a, b in combinations(sorted(items), 2):
-            pairs[(a, b)] += 1
+def _top_partners(baskets):
+    pairs = Counter(pair for items in baskets.values() for pair in combinations(sorted(items), 2))
     partners = defaultdict(list)
     for (a, b), n in pairs.items():
         if n >= 2:
             partners[a].append((-n, b))
             partners[b].append((-n, a))
-    expected = {(p, i + 1, b, -n) for p, lst in partners.items() for i, (n, b) in enumerate(sorted(lst)[:2])}
-    got = {tuple(r) for r in M.related_products(lines).collect()}
-    assert got == expected
+    return {(p, i + 1, b, -n) for p, lst in partners.items() for i, (n, b) in enumerate(sorted(lst)[:2])}
+
+
+def test_related_products_brute_force(spark, data_dir):
+    lines = spark.read.parquet(f"{data_dir}/odd/basket_lines.parquet")
+    baskets = defaultdict(set)
+    for r in lines.select("basket_id", "product_name").collect():
+        baskets[r[0]].add(r[1])
+    expected = _top_partners(baskets)
+    for large in (1000, 6, 2, 0):
+        assert {tuple(r) for r in M.related_products(lines, large=large).collect()} == expected
+
+
+def test_a_basket_with_a_third_of_all_rows_forms_no_pairs(spark):
+    rng = random.Random(8)
+    baskets = {1: {f"P{i}" for i in range(900)}, 2: {f"P{i}" for i in range(0, 900, 7)}, 3: {f"P{i}" for i in range(300)}}
+    baskets |= {i: {f"P{rng.randint(0, 999)}" for _ in range(3)} | {"P5"} for i in range(4, 500)}
+    lines = spark.createDataFrame([(b, p) for b, items in baskets.items() for p in items], "basket_id long, product_name string")
+    assert {tuple(r) for r in M.related_products(lines, large=100).collect()} == _top_partners(baskets)
 
 
 def test_basket_reach_bounds(spark, data_dir):
