@@ -1,10 +1,10 @@
 """What-if scenarios scored against every product they apply to.
 
 A scenario table holds one parameter row per scenario.  Product scenarios name
-one product, or every product when the name is NULL; store scenarios name a
-risk segment or ``ALL``.  Both are equi-joins: each product carries the keys
-it answers to (its own name and the "all products" key, or its risk level and
-``ALL``), so the scenario side is matched by hash, never paired blindly.
+one product, or every product when the name is NULL.  That is an equi-join: each
+product carries the keys it answers to (its own name and the "all products"
+key), so the scenario side is matched by hash, never paired blindly.  Store
+scenarios name a risk segment or ``ALL`` and meet sums per risk level only.
 Roll-ups sum exactly (decimal) so totals do not depend on row order.
 """
 
@@ -84,13 +84,6 @@ def product_grid(baseline: DataFrame, scenarios: DataFrame, kinds: list[str]) ->
     return b.join(s, "_key").drop("_key")
 
 
-def segment_grid(risk: DataFrame, scenarios: DataFrame, kind: str) -> DataFrame:
-    """Valid store scenarios of ``kind`` with the products of their segment."""
-    s = valid_scenarios(scenarios, [kind])
-    b = risk.select("*", F.explode(F.array(F.col("risk_level"), F.lit("ALL"))).alias("segment"))
-    return b.join(s, "segment")
-
-
 def _r(col: Column, d: int) -> Column:
     return round_even(col, d)
 
@@ -201,41 +194,50 @@ def _pct(change: Column, base: Column) -> Column:
     return F.when(base > 0, change / base * 100).otherwise(F.lit(0.0))
 
 
-def _rollup(grid: DataFrame, scenarios: DataFrame, kind: str, aggs: list[Column]) -> DataFrame:
-    """Aggregate per scenario and keep scenarios whose segment is empty."""
-    per = grid.groupBy("scenario_id").agg(F.count(F.lit(1)).alias("products_impacted"), *aggs)
-    s = valid_scenarios(scenarios, [kind])
-    return s.join(per, "scenario_id", "left")
+def _segment_totals(risk: DataFrame, scenarios: DataFrame, kind: str, parameters: list[str], aggs: list[Column]) -> DataFrame:
+    """Valid scenarios of ``kind`` with the sums ``aggs`` over the products of their segment; an empty segment has none.
+
+    ``aggs`` may use the named ``parameters``.  Products are summed once for each risk level and different set of
+    parameters, however many scenarios share it, and scenarios meet these sums only.
+    """
+    chosen = valid_scenarios(scenarios, [kind])
+    levels = F.when(F.col("segment") == "ALL", F.array(*[F.lit(x) for x in SEGMENTS if x != "ALL"])).otherwise(F.array("segment"))
+    by_level = chosen.select("scenario_id", F.explode(levels).alias("risk_level"), *parameters)
+    key = ["risk_level", *parameters]
+    sums = risk.join(by_level.select(*key).distinct(), "risk_level").groupBy(*key).agg(F.count(F.lit(1)).alias("products_impacted"), *aggs)
+    names = [c for c in sums.columns if c not in key]
+    per = by_level.join(sums, key, "left").groupBy("scenario_id").agg(*[F.sum(n).alias(n) for n in names])
+    return chosen.join(per, "scenario_id", "left")
 
 
 def portfolio_price_impact(risk: DataFrame, scenarios: DataFrame) -> DataFrame:
+    """Store-wide price changes.  The new demand, ``q`` times a factor but at least 0, needs only four sums per risk level."""
     c = F.col
-    g = segment_grid(risk, scenarios, "store_price")
-    x, p, q = c("price_change_pct"), c("p"), c("q")
-    p2 = p * (F.lit(1.0) + x / 100)
-    q2 = F.greatest(F.lit(0.0), q * (F.lit(1.0) - F.lit(PRICE_ELASTICITY) * x / 100))
-    n = F.lit(float(PORTFOLIO_DAYS))
-    r = _rollup(g, scenarios, "store_price", [
-        _exact_sum(n * q * p).alias("base_revenue"),
-        _exact_sum(n * (q2 * p2 - q * p)).alias("revenue_change"),
-        _exact_sum(n * q).alias("base_demand"),
-        _exact_sum(n * (q2 - q)).alias("demand_change"),
+    up, down = F.greatest(c("q"), F.lit(0.0)), F.greatest(-c("q"), F.lit(0.0))
+    r = _segment_totals(risk, scenarios, "store_price", [], [
+        _exact_sum(c("q")).alias("demand"), _exact_sum(c("q") * c("p")).alias("revenue"),
+        _exact_sum(up).alias("up"), _exact_sum(up * c("p")).alias("up_revenue"),
+        _exact_sum(down).alias("down"), _exact_sum(down * c("p")).alias("down_revenue"),
     ])
-    return _portfolio_out(r)
+    x, n = c("price_change_pct"), F.lit(float(PORTFOLIO_DAYS))
+    factor = F.lit(1.0) - F.lit(PRICE_ELASTICITY) * x / 100
+    new_demand = F.when(factor >= 0, factor * _zero_double("up")).otherwise(-factor * _zero_double("down"))
+    new_revenue = F.when(factor >= 0, factor * _zero_double("up_revenue")).otherwise(-factor * _zero_double("down_revenue")) * (F.lit(1.0) + x / 100)
+    return _portfolio_out(r.withColumns({
+        "base_revenue": n * _zero_double("revenue"), "revenue_change": n * (new_revenue - _zero_double("revenue")),
+        "base_demand": n * _zero_double("demand"), "demand_change": n * (new_demand - _zero_double("demand"))}))
 
 
 def portfolio_promotion_impact(risk: DataFrame, scenarios: DataFrame) -> DataFrame:
     c = F.col
-    g = segment_grid(risk, scenarios, "store_promotion")
     d = c("duration_days").cast("double")
     lift, _, impact = promotion_terms(c("q"), c("p"), c("discount_pct"), d)
-    r = _rollup(g, scenarios, "store_promotion", [
+    return _portfolio_out(_segment_totals(risk, scenarios, "store_promotion", ["discount_pct", "duration_days"], [
         _exact_sum(c("q") * c("p") * d).alias("base_revenue"),
         F.sum(_r(impact, 2).cast("decimal(38,2)")).alias("revenue_change"),
         _exact_sum(c("q") * d).alias("base_demand"),
         _exact_sum(lift / 100 * c("q") * d).alias("demand_change"),
-    ])
-    return _portfolio_out(r)
+    ]))
 
 
 def _zero_double(col: str) -> Column:
@@ -258,9 +260,8 @@ def _portfolio_out(r: DataFrame) -> DataFrame:
 
 def portfolio_campaign_impact(risk: DataFrame, scenarios: DataFrame) -> DataFrame:
     c = F.col
-    g = segment_grid(risk, scenarios, "store_campaign")
     gain = campaign_gain(c("q"), c("p"), c("lift_pct"))
-    r = _rollup(g, scenarios, "store_campaign", [
+    r = _segment_totals(risk, scenarios, "store_campaign", ["lift_pct"], [
         _exact_sum(F.lit(float(PORTFOLIO_DAYS)) * c("q") * c("p")).alias("base_revenue"),
         F.sum(_r(gain, 2).cast("decimal(38,2)")).alias("gain_sum"),
     ])

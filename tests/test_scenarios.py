@@ -90,3 +90,38 @@ def test_portfolio_segments_and_empty_segment(spark):
     camp = spark.createDataFrame([_s("m", "store_campaign", None, "STABLE", ad_spend=100.0, lift_pct=10.0)], SCEN)
     r = SC.portfolio_campaign_impact(risk, camp).first()
     assert r["revenue_change"] == 30 * 100.0 and r["net_gain"] == 2900.0 and r["return_on_spend_pct"] == 3000.0
+
+
+def test_portfolio_equals_a_sum_over_products(spark):
+    products = [(f"P{i}", ["HIGH_RISK", "STABLE", "OPPORTUNITY"][i % 3], 10.0 + i * 1.37, (i % 7) * 0.9 - (i == 4)) for i in range(40)]
+    risk = spark.createDataFrame(products, "product string, risk_level string, p double, q double")
+    rows = [_s(f"{seg}{x}", "store_price", None, seg, price_change_pct=x) for seg in ("ALL", "STABLE", "MEDIUM_RISK") for x in (-20.0, 10.0, 90.0)]
+    rows += [_s(f"{seg}{x}{copy}", "store_promotion", None, seg, discount_pct=x, duration_days=7) for seg in ("ALL", "HIGH_RISK") for x in (10.0, 45.0) for copy in "ab"]
+    rows += [_s(f"{seg}c{copy}", "store_campaign", None, seg, ad_spend=50.0 * copy, lift_pct=7.0) for seg in ("ALL", "STABLE") for copy in (1, 2)]
+    found = {r["scenario_id"]: r for r in SC.store_scenario_report(risk, spark.createDataFrame(rows, SCEN)).collect()}
+    assert len(found) == len(rows)
+    for row in rows:
+        name, kind, segment = row[0], row[1], row[3]
+        some = [(p, q) for _, level, p, q in products if segment in ("ALL", level)]
+        if kind == "store_price":
+            x = row[5]
+            change = sum(30 * (max(0, q * (1 - 1.2 * x / 100)) * p * (1 + x / 100) - q * p) for p, q in some)
+            base = sum(30 * q * p for p, q in some)
+        elif kind == "store_promotion":
+            x, d = row[6], row[7]
+            change = sum(round(q * (1 + 2 * x / 100) * d * p * (1 - x / 100) - q * d * p, 2) for p, q in some)
+            base = sum(q * p * d for p, q in some)
+        else:
+            change = 30 * sum(round(q * 0.07 * p, 2) for p, q in some)
+            base = sum(30 * q * p for p, q in some)
+        assert found[name]["products_impacted"] == len(some)
+        assert (found[name]["base_revenue"], found[name]["revenue_change"]) == (pytest.approx(base, abs=0.02), pytest.approx(change, abs=0.35))
+
+
+def test_scenarios_meet_sums_by_hash(spark):
+    risk = spark.createDataFrame([(str(i), "STABLE", 2.0, float(i)) for i in range(50)], "product string, risk_level string, p double, q double")
+    rows = [_s(str(i), "store_promotion", None, "ALL", discount_pct=10.0, duration_days=7) for i in range(50)]
+    report = SC.portfolio_promotion_impact(risk, spark.createDataFrame(rows, SCEN))
+    assert len({r["revenue_change"] for r in report.collect()}) == 1
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
