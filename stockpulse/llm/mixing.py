@@ -2,8 +2,8 @@
 
 The words of each source, document after document, are packed into blocks of
 ``BLOCK_WORDS``.  A source fills as many slots of the mixture as its target needs.  A
-pseudorandom permutation of its block numbers says which block a slot takes, so no block
-comes twice before all came once.  Every slot draws its output shard; the number of
+pseudorandom permutation of its block numbers, another for each seed, source and pass, says
+which block a slot takes, so no block comes twice before all came once.  Every slot draws its output shard; the number of
 slots that a shard gets from each source is therefore a multinomial draw, while the
 totals of the sources stay on target.
 """
@@ -13,13 +13,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockpulse.session import ROW, numbered, written
+from stockpulse.llm.rows import ROW, carried, restored
+from stockpulse.session import written
 
 SPACE = r"\\x20\\x09-\\x0D"
 WEIGHTS = (5.0, 2.0, 1.0)
 BLOCK_WORDS = 256
-#: A prime above any number of blocks; multiplying by it permutes the numbers below a smaller count.
-STRIDE = 1_000_000_000_039
+#: Rounds of the permutation of block numbers.
+ROUNDS = 24
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, total_share: float = 1.5,
@@ -84,8 +85,11 @@ def draw_slots(targets: DataFrame, shards: int = 64, seed: int = 11, block_words
     slots = runs.withColumn("slot", F.explode(F.expr(
         f"sequence(run * {per_row}, least(slots, (run + 1) * {per_row}) - 1)"))).selectExpr(
         "*", "slot div blocks as pass", "slot % blocks as step")
+    # Each round pairs the numbers below the last block's by a key, and a hash of each pair says whether its two numbers swap.
     return slots.withColumn("block", F.expr(f"""
-        cast(blocks - 1 - (cast(blocks - 1 - step as decimal(18, 0)) * {STRIDE}) % blocks as bigint)""")).selectExpr(
+        if(step = blocks - 1, step, aggregate(
+            transform(sequence(1, {ROUNDS}), i -> named_struct('i', i, 'key', pmod(xxhash64({seed}, source_id, pass, i), blocks - 1))), step,
+            (x, r) -> if(xxhash64({seed}, source_id, pass, r.i, greatest(x, pmod(r.key - x, blocks - 1))) % 2 = 0, x, pmod(r.key - x, blocks - 1))))""")).selectExpr(
         "source_id", "slot", f"pmod(xxhash64({seed}, source_id, slot), {shards}) as shard", "pass", "block",
         f"""least({block_words}, source_size - block * {block_words},
                   target - pass * source_size - step * {block_words}) as words""")
@@ -115,7 +119,7 @@ def mix(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, shards: int
 
 def words_taken(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS) -> DataFrame:
     """Per document ``doc_id``, ``size``, ``source_size``, ``target`` of its source, and ``taken`` words, repeats counted."""
-    placed, pieces = mix(documents, weights)
+    placed, pieces = mix(documents.select("doc_id", "source", "text"), weights)
     counted = placed.select("doc_id", ROW, "size", "source_size", "target", F.lit(0).cast("long").alias("n")).unionByName(
         pieces.select(ROW, F.col("n_words").alias("n")), allowMissingColumns=True)
     return counted.groupBy(ROW).agg(
@@ -130,7 +134,7 @@ def mixed_documents(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS)
     ``n_chars``, if there is one, is counted anew.  Documents of which nothing is taken go.
     Rows count one by one, also if their ``doc_id`` is null or repeated.
     """
-    rows = numbered(documents)
+    rows = carried(documents, "doc_id", "source")
     _, pieces = mix(rows, weights)
     runs = pieces.groupBy(ROW, "pass").agg(
         F.sort_array(F.collect_list(F.struct("first_word", "n_words"))).alias("_runs"), F.sum("n_words").alias("_taken"))
@@ -138,6 +142,4 @@ def mixed_documents(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS)
         if(_taken = regexp_count(text, '[^{SPACE}]+'), text,
            array_join(flatten(transform(_runs, r ->
                slice(regexp_extract_all(text, '[^{SPACE}]+[{SPACE}]*', 0), cast(r.first_word + 1 as int), cast(r.n_words as int)))), ''))"""))
-    if "n_chars" in documents.columns:
-        joined = joined.withColumn("n_chars", F.char_length("text").cast("long"))
-    return joined.select(documents.columns)
+    return restored(joined, documents.columns, recount=True)

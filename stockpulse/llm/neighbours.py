@@ -2,8 +2,9 @@
 
 Every vector is projected on random lines, and each line keeps its projections sorted.
 A query opens a window around its own projection on every line.  Vectors that lie in
-enough of the windows are compared with the query in full; the windows widen until
-enough close vectors are found.  Widening reads only what the wider windows add.
+enough of the windows are compared with the query in full.  The windows widen until
+they are so wide that a vector nearer than the ones found would lie in enough of them
+almost surely.  Widening reads only what the wider windows add.
 """
 
 from __future__ import annotations
@@ -15,11 +16,13 @@ from pyspark.sql import functions as F
 
 from stockpulse.session import written
 
-#: Random lines, the share of their windows that a close vector lies in, and the share of vectors compared in full at which a search may end.
+#: Random lines, and the share of their windows that a vector has to lie in to be compared.
 LINES = 96
 COLLISIONS = 0.62
-COMPARED = 0.06
-WIDENING = 1.25
+#: A search ends when the windows reach this many times the distance of the k-th vector found.  A vector at distance d lies in a
+#: window of 1.04 d with a chance of 0.70, and so in 62% of 96 windows with a chance of 0.95.
+REACH = 1.04
+WIDENING = 1.12
 SEED = 5
 
 
@@ -38,11 +41,11 @@ def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, qu
     arrays = [np.ascontiguousarray(places[order[:, i], i]) for i in range(LINES)]
     order = np.ascontiguousarray(order.T)
     first_width = max(1e-12, float(np.median(places.std(axis=0)))) / 8
-    enough, found = k + 1 + int(COMPARED * len(ids)), []
+    found = []
     for query, vector, centre in zip(query_ids, queries, windows):
         hits, done = np.zeros(len(ids), np.int64), np.zeros(len(ids), bool)
         left = np.array([np.searchsorted(a, c) for a, c in zip(arrays, centre)])
-        right, width, near, distance = left.copy(), first_width, [], []
+        right, width, near, distance = left.copy(), first_width, np.zeros(0, np.int64), np.zeros(0)
         while True:
             wider_left = [np.searchsorted(a, c - width, "left") for a, c in zip(arrays, centre)]
             wider_right = [np.searchsorted(a, c + width, "right") for a, c in zip(arrays, centre)]
@@ -51,16 +54,13 @@ def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, qu
             left, right = wider_left, wider_right
             fresh = np.flatnonzero((hits >= COLLISIONS * LINES) & ~done)
             done[fresh] = True
-            near.append(fresh)
-            distance.append(np.sqrt(((vectors[fresh] - vector) ** 2).sum(axis=1)))
-            if sum(map(len, near)) >= min(enough, len(ids)):
+            fresh = fresh[ids[fresh] != query]
+            near, distance = np.concatenate([near, fresh]), np.concatenate([distance, np.sqrt(((vectors[fresh] - vector) ** 2).sum(axis=1))])
+            if done.all() or len(near) >= k and width >= REACH * np.partition(distance, k - 1)[k - 1]:
                 break
             width *= WIDENING
-        near, distance = np.concatenate(near), np.concatenate(distance)
-        other = ids[near] != query
-        near, distance = ids[near][other], distance[other]
-        best = np.lexsort((near, distance))[:k]
-        found += [(int(query), int(i), float(d)) for i, d in zip(near[best], distance[best])]
+        best = np.lexsort((ids[near], distance))[:k]
+        found += [(int(query), int(i), float(d)) for i, d in zip(ids[near][best], distance[best])]
     return found
 
 

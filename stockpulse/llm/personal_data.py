@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockpulse.llm.rows import OTHERS, packed, restored
 from stockpulse.session import written
 
 KINDS = ("email", "ip", "card", "phone")
@@ -72,7 +73,7 @@ def known_spans(documents: DataFrame) -> DataFrame:
 def possible_values(documents: DataFrame) -> DataFrame:
     """``documents`` with an array column ``_values``: each ``value`` that may be an identifier, its ``start`` and ``patterns``.
 
-    A pattern is the one, two or three words before the value, or after it, up to the next value.
+    A pattern is the one, two or three words before the value, or after it, up to the next value and within 100 characters.
     """
     def beside(text: str, side: str, part: str) -> str:
         words = f"regexp_extract_all(regexp_replace(lower({text}), '\\x20([:=#])', '$1'), '{WORD}', 0)"
@@ -133,7 +134,7 @@ def personal_data(documents: DataFrame) -> DataFrame:
     Each row of ``documents`` gives one row, also if its ``doc_id`` is null or repeated.
     Labelled values hold a digit or an ``@`` and overlap no known span.  A null text counts as empty.
     """
-    return _all_spans(documents, ["doc_id"])
+    return _all_spans(documents.select("doc_id", "text"), ["doc_id"])
 
 
 def span_list(kinds: tuple[str, ...]) -> Column:
@@ -151,13 +152,10 @@ def redact(documents: DataFrame) -> DataFrame:
     kinds = (*KINDS, "labelled")
     marked = F.expr("array_sort(concat(" + ", ".join(
         f"transform(spans_{k}, s -> named_struct('start', s.start, 'end', s.end, 'mark', '<{k.upper()}>'))" for k in kinds) + "))")
-    found = _all_spans(documents, documents.columns).withColumn("_spans", marked)
+    found = _all_spans(packed(documents), ["text", OTHERS]).withColumn("_spans", marked)
     text = F.expr("""
         if(size(_spans) = 0, text, aggregate(_spans, named_struct('at', 0, 'out', cast(array() as array<string>)),
             (a, s) -> if(s.end <= a.at, a, named_struct('at', s.end, 'out',
                 if(s.start < a.at, a.out, concat(a.out, array(substring(text, a.at + 1, s.start - a.at), s.mark))))),
             a -> concat(array_join(a.out, ''), substring(text, a.at + 1))))""")
-    clean = found.withColumn("text", text)
-    if "n_chars" in documents.columns:
-        clean = clean.withColumn("n_chars", F.char_length("text").cast("long"))
-    return clean.select(documents.columns)
+    return restored(found.withColumn("text", text), documents.columns, recount=True)

@@ -20,7 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockpulse.llm.components import connected_components
-from stockpulse.session import ROW, numbered, written
+from stockpulse.llm.rows import ROW, carried, restored
+from stockpulse.session import written
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
@@ -163,7 +164,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, ma
     ``component_id`` is the smallest ``doc_id`` that links reach, null if they reach none.
     Copies share one fingerprint, which is searched once.  All texts without words are linked.
     """
-    marked = written(fingerprints(documents, shingle_words), "fingerprints")
+    marked = written(fingerprints(documents.select("doc_id", "text"), shingle_words), "fingerprints")
     classes, firsts = _linked(marked, max_distance)
     named = classes.join(firsts, "component").select("fingerprint", F.col("first.doc_id").alias("component_id"))
     return marked.join(named, "fingerprint", "left").select("doc_id", "fingerprint", "component_id")
@@ -174,6 +175,6 @@ def keep_one_of_each(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, m
 
     Null identifiers come last, and rows that share an identifier are told apart.
     """
-    rows = numbered(documents)
+    rows = carried(documents, "doc_id")
     _, firsts = _linked(written(fingerprints(rows, shingle_words), "fingerprints"), max_distance)
-    return rows.join(firsts.select(F.col("first.row").alias(ROW)), ROW, "left_semi").select(documents.columns)
+    return restored(rows.join(firsts.select(F.col("first.row").alias(ROW)), ROW, "left_semi"), documents.columns)

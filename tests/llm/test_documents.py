@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from stockpulse.llm import mixing, personal_data, pieces, quality, simhash, toxicity
+from stockpulse.llm import filter_audit, mixing, personal_data, pieces, quality, resampling, simhash, toxicity
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, n_words string"
 GOOD = " ".join(f"word{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(60))
@@ -113,6 +113,40 @@ def test_null_and_repeated_identifiers_keep_their_rows(spark):
     assert mixing.words_taken(frame).count() == len(rows)
 
 
+def test_columns_of_any_name_stay_as_they_are(spark, data_dir):
+    # texts and addresses made up for the test
+    texts = [" ".join(f"{w}{chr(97 + i)}{chr(97 + j)}" for j in range(60)) + f" {w}@b.example" for i, w in enumerate(["red", "green", "blue", "grey"])]
+    extra = ["_row", "pass", "toxic", "spans_email", "a.b", "_others", "word", "n_words", "row", "shard", "target", "kept", "fingerprint", "score"]
+    rows = [(i, t, "en", f"s{i}", len(t), *[f"{name} {i}" for name in extra]) for i, t in enumerate(texts)]
+    frame = spark.createDataFrame(rows, ["doc_id", "text", "lang", "source", "n_chars", *extra])
+    for stage in (quality.keep_good, simhash.keep_one_of_each, personal_data.redact, mixing.mixed_documents):
+        found = stage(frame)
+        assert found.columns == frame.columns
+        assert {(r[0], r[2], r[3], *r[5:]) for r in found.collect()} == {(r[0], r[2], r[3], *r[5:]) for r in rows}
+    labels = spark.createDataFrame([(i, i % 2, i % 2, "x") for i in range(4)], "doc_id long, toxic int, quality int, text string")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    for operator in (quality.judge, simhash.near_duplicates, personal_data.personal_data, mixing.words_taken, lambda d: pieces.encode_documents(d, path),
+                     lambda d: toxicity.score_documents(d, toxicity.train(d, labels)), lambda d: resampling.resample(d, d),
+                     lambda d: filter_audit.checked_documents(d, labels)):
+        assert operator(frame).count() == 4
+
+
+def test_another_seed_gives_another_mixture(spark):
+    frame = spark.createDataFrame([(i, " ".join(f"w{i}" for _ in range(700)), f"s{i % 3}") for i in range(90)], "doc_id long, text string, source string")
+
+    def drawn(seed):
+        _, taken = mixing.mix(frame, seed=seed, shards=4)
+        return {(r["source_id"], r["slot"]): (r["shard"], r["pass"], r["start"] + r["first_word"]) for r in taken.orderBy(F.desc("start")).collect()}
+
+    one, two = drawn(1), drawn(2)
+    assert one == drawn(1) and one.keys() == two.keys() and sum(one[k] != two[k] for k in one) > len(one) / 2
+    for source in range(3):
+        places = [one[k][2] // 256 for k in sorted(one) if k[0] == source and one[k][1] == 0]
+        assert len(set(places)) == len(places) and len({b - a for a, b in zip(places, places[1:])}) > 10
+        shards = [one[k][0] for k in one if k[0] == source]
+        assert all(0.5 < 4 * shards.count(s) / len(shards) < 1.6 for s in range(4))
+
+
 def test_mixture_meets_targets(documents, empty):
     rows = mixing.words_taken(documents).collect()
     assert len(rows) == len(TEXTS) and all(r["taken"] <= 2 * r["size"] for r in rows)

@@ -81,3 +81,17 @@ def test_neighbours_recall_and_ties(spark):
         hits += len({r["vec_id"] for r in found if r["query_id"] == q} & set(np.lexsort((np.arange(600), distance))[:10].tolist()))
     assert hits >= 54
     assert [r["vec_id"] for r in sorted(found, key=lambda r: r["rank"]) if r["query_id"] == 0] == list(range(100, 110))
+
+
+def test_neighbours_recall_on_stored_vectors(spark, data_dir):
+    for folder in ("sf0.01", "sf0.1"):
+        table = neighbours.usable(spark.read.parquet(f"{data_dir}/{folder}/embeddings.parquet"))
+        rows = table.collect()
+        ids, vectors = np.array([r["id"] for r in rows]), np.array([r["vector"] for r in rows])
+        found = {(r["query_id"], r["vec_id"]) for r in neighbours.nearest(table, table.filter("id % 100 = 0")).collect()}
+        want = set()
+        for at in np.flatnonzero(ids % 100 == 0):
+            distance = np.sqrt(((vectors - vectors[at]) ** 2).sum(axis=1))
+            distance[at] = np.inf
+            want |= {(int(ids[at]), int(i)) for i in ids[np.lexsort((ids, distance))[:10]]}
+        assert len(found & want) >= 0.95 * len(want) and len(found) == len(want)
