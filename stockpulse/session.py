@@ -6,10 +6,6 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-#: The column that tells rows apart whose own identifiers are null or repeated.
-ROW = "_row"
 
 # Settings every job relies on: UTC wall clock, adaptive execution with skew
 # handling, and a broadcast limit that Catalyst checks before broadcasting.
@@ -69,8 +65,3 @@ def written(df: DataFrame, name: str) -> DataFrame:
     path = new_work_dir(spark, name)
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
-
-
-def numbered(df: DataFrame) -> DataFrame:
-    """``df`` stored with a number of its own for each row, in the column ``ROW``."""
-    return written(df.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
