@@ -3,8 +3,9 @@
 A page is cut into text blocks.  A classifier says what it costs to call each block
 content or boilerplate; these costs are the capacities to the two terminals of a graph.
 Blocks that follow each other are tied by an edge, stronger the more of their place in
-the document they share.  The minimum cut is the labelling with the least total cost, so
-that a doubtful block goes with its neighbours.
+the document they share, and so are the blocks of one element that others stand between.
+The minimum cut is the labelling with the least total cost, so that a doubtful block goes
+with its neighbours: a line of links between paragraphs is text, a list of such lines is a menu.
 """
 
 from __future__ import annotations
@@ -43,6 +44,8 @@ PLACES = frozenset("""area areas bar block blocks bottom box center column conta
 #: Parts that make a name say what an element goes with: ``has-sidebar`` is no sidebar.
 STATES = frozenset("has with without no not is hide show".split())
 SMOOTHNESS = 1.5
+#: What it speaks against a block that most of it is links.
+LINKED = 1.6
 
 
 @lru_cache(maxsize=10_000)
@@ -149,44 +152,56 @@ def minimum_cut(preference: list[float], ties: list[tuple[int, int, float]]) ->
     for a, b, capacity in ties:
         room[a][b] = room[a].get(b, 0.0) + capacity
         room[b][a] = room[b].get(a, 0.0) + capacity
-    while True:
-        came = {i: -1 for i, x in enumerate(left) if x > 1e-9}
-        queue, goal = deque(came), -1
-        while queue and goal < 0:
-            a = queue.popleft()
-            for b, capacity in room[a].items():
-                if capacity > 1e-9 and b not in came:
-                    came[b] = a
-                    if left[b] < -1e-9:
-                        goal = b
-                        break
-                    queue.append(b)
-        if goal < 0:
-            return [i in came for i in range(len(left))]
-        path = [goal]
-        while came[path[-1]] >= 0:
-            path.append(came[path[-1]])
-        flow = min(-left[goal], left[path[-1]], *(room[a][b] for b, a in zip(path, path[1:])))
-        left[goal] += flow
-        left[path[-1]] -= flow
-        for b, a in zip(path, path[1:]):
-            room[a][b] -= flow
-            room[b][a] += flow
+    content = [False] * len(left)
+    for start in range(len(left)):
+        while left[start] > 1e-9 and not content[start]:
+            came, queue, goal = {start: -1}, deque([start]), -1
+            while queue and goal < 0:
+                a = queue.popleft()
+                for b, capacity in room[a].items():
+                    if capacity > 1e-9 and b not in came and not content[b]:
+                        came[b] = a
+                        if left[b] < -1e-9:
+                            goal = b
+                            break
+                        queue.append(b)
+            if goal < 0:  # nothing that was reached can pass on any more, now or later
+                for i in came:
+                    content[i] = True
+                break
+            path = [goal]
+            while came[path[-1]] >= 0:
+                path.append(came[path[-1]])
+            flow = min(-left[goal], left[start], *(room[a][b] for b, a in zip(path, path[1:])))
+            left[goal] += flow
+            left[start] -= flow
+            for b, a in zip(path, path[1:]):
+                room[a][b] -= flow
+                room[b][a] += flow
+    return content
+
+
+def costs(found: list[tuple[str, float, tuple[int, ...], int]]) -> tuple[list[float], list[tuple[int, int, float]]]:
+    """How much each of ``blocks`` speaks for content, and the ties between them."""
+    preference = []
+    for text, evidence, _, linked in found:
+        words = text.count(" ") + 1
+        preference.append(max(-12.0, min(4.0, evidence)) + min(words, 20) / 20 - LINKED * (linked / len(text) > 0.5) + 0.3)
+    ties, latest = [], {}
+    for i, (_, _, place, _) in enumerate(found):
+        before = latest.get(place[:-1], i - 1)
+        latest[place[:-1]] = i
+        for other in {before, i - 1} if i else ():
+            theirs = found[other][2]
+            shared = next((k for k, (x, y) in enumerate(zip(theirs, place)) if x != y), min(len(theirs), len(place)))
+            ties.append((other, i, SMOOTHNESS * (shared + 1) / (max(len(theirs), len(place)) + 1)))
+    return preference, ties
 
 
 def main_text(page: str | None) -> str:
     """The content blocks of a page, one a line; white space within a block is one space. Null and empty pages have none."""
     found = blocks(page or "")
-    preference = []
-    for text, evidence, _, linked in found:
-        words = text.count(" ") + 1
-        preference.append(max(-12.0, min(4.0, evidence)) + min(words, 20) / 20 - 3.0 * (linked / len(text) > 0.5) + 0.3)
-    ties = []
-    for i in range(len(found) - 1):
-        a, b = found[i][2], found[i + 1][2]
-        shared = next((k for k, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
-        ties.append((i, i + 1, SMOOTHNESS * (shared + 1) / (max(len(a), len(b)) + 1)))
-    return "\n".join(b[0] for b, content in zip(found, minimum_cut(preference, ties)) if content)
+    return "\n".join(b[0] for b, content in zip(found, minimum_cut(*costs(found))) if content)
 
 
 def extract(pages: DataFrame) -> DataFrame:

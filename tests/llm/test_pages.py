@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import time
 
 import numpy as np
 
@@ -41,6 +42,24 @@ def test_layout_names_and_empty_drawings_keep_the_article():
     assert html_text.main_text('<p>One <svg class="a > b"/>two</p><svg><text>no</text></svg><p>three</p>') == "One two\nthree"
 
 
+def test_doubtful_blocks_go_with_their_neighbours():
+    page = """<div><a href=a>Home</a></div><div><a href=b>News and more</a></div><div><a href=c>About us</a></div><div><a href=d>Sign in</a></div>
+        <div><h2>A title without any names around it</h2><p>One two three four five six seven eight nine ten eleven twelve.</p>
+        <p><a href=e>See the full report</a></p><p>And then thirteen fourteen fifteen sixteen seventeen eighteen nineteen twenty.</p></div>"""
+    found = html_text.blocks(page)
+    preference, ties = html_text.costs(found)
+    alone = [b[0] for b, x in zip(found, preference) if x > 0]
+    assert "See the full report" not in alone and "See the full report" in html_text.main_text(page).split("\n")
+    assert "Home" not in html_text.main_text(page) and "Sign in" not in html_text.main_text(page)
+
+
+def test_time_grows_with_the_page():
+    page = f"<div><p>{'One two three ' * 9}</p><p><a href=x>four</a></p></div>" * 20_000
+    began = time.perf_counter()
+    assert html_text.main_text(page).count("One two three") == 9 * 20_000
+    assert time.perf_counter() - began < 10
+
+
 def test_minimum_cut_equals_all_labellings():
     rng = np.random.default_rng(1)
     for _ in range(30):
