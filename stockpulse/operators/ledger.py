@@ -7,10 +7,12 @@ Events are validated once (each ``txn_id`` counts once), signed, and applied in
 ``S_t - min(0, min(S_1..S_t))``.
 
 The scan is computed in two levels so that no task holds a whole product's
-events: events are cut into (product, time chunk) groups, each group is
+events: events are cut into (product, chunk) groups, each group is
 scanned on its own, and only one summary row per chunk (its total and lowest
-prefix sum) is scanned per product.  A product that carries a third of all
-events is therefore spread over as many tasks as it has chunks.
+prefix sum) is scanned per product.  Chunks are hours where only their summaries
+are kept, and runs of about equal length in order of time where every event gets
+its balance; a product with a third of all events is then spread over many
+tasks, even if they all fall into one hour.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockpulse.functions.numeric import utc_date
+from stockpulse.session import written
 
 VALID_TYPES = ("SALE", "RESTOCK")
 DEFAULT_CHUNK_SECONDS = 3600
@@ -82,12 +85,13 @@ def chunk_scan(ledger: DataFrame, chunk_seconds: int = DEFAULT_CHUNK_SECONDS) ->
 
     ``L`` is the running sum of movements within the chunk in (ts, txn_id)
     order, ``L_min`` its running minimum and ``L_min_ex`` the minimum before
-    the row (NULL for the chunk's first row).
+    the row (NULL for the chunk's first row).  Rows that have a ``chunk`` keep it.
     """
     c = F.col
+    chunk = c("chunk") if "chunk" in ledger.columns else chunk_of(c("ts"), chunk_seconds)
     # Only the columns both uses of the scan need; an accepted event's type
     # is the sign of its movement and is restored at the end.
-    ev = ledger.select("txn_id", "ts", "product_name", "signed_quantity", chunk_of(c("ts"), chunk_seconds).alias("chunk"))
+    ev = ledger.select("txn_id", "ts", "product_name", "signed_quantity", chunk.alias("chunk"))
     in_chunk = Window.partitionBy("product_name", "chunk").orderBy("ts", "txn_id")
     upto = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = in_chunk.rowsBetween(Window.unboundedPreceding, -1)
@@ -131,16 +135,24 @@ def combine_chunks(scanned: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def floored_balances(ledger: DataFrame, products: DataFrame, chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+def in_runs(ledger: DataFrame, partitions: int | None = None) -> DataFrame:
+    """The ledger stored in order of product and time, with the run of rows, its ``chunk``, that each is in.
+
+    Runs are the ranges of a range partitioning and so of about equal length, however the events lie in time.
+    """
+    n = partitions or int(ledger.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return written(ledger.select("txn_id", "ts", "product_name", "signed_quantity").repartitionByRange(
+        n, "product_name", "ts", "txn_id").withColumn("chunk", F.spark_partition_id()), "ledger_runs")
+
+
+def floored_balances(ledger: DataFrame, products: DataFrame, partitions: int | None = None) -> DataFrame:
     """Balance before and after every ledger row, floored at 0 at each step.
 
     ``ledger`` has txn_id, ts, product_name, transaction_type, signed_quantity.
     The opening balance is the product's current inventory (NULL reads 0).
-    The chunk scan feeds both the chunk summaries and the per-event result;
-    adaptive execution reuses the deduplicating shuffle and the broadcast
-    product table between the two, so the events are deduplicated once.
+    The stored runs feed both the chunk summaries and the per-event result.
     """
-    return combine_chunks(chunk_scan(ledger, chunk_seconds), products)
+    return combine_chunks(chunk_scan(in_runs(ledger, partitions)), products)
 
 
 def running_stock(balances: DataFrame) -> DataFrame:

@@ -63,7 +63,10 @@ def test_floored_balance_equals_loop(spark, seed, chunk):
     products, events = _random_feed(seed)
     pm = spark.createDataFrame(products, PRODUCTS_SCHEMA)
     pos = spark.createDataFrame(events, POS_SCHEMA)
-    bal = LG.floored_balances(LG.ledger_entries(pos, pm), pm, chunk_seconds=chunk)
+    ledger = LG.ledger_entries(pos, pm)
+    hours = LG.combine_chunks(LG.chunk_scan(ledger, chunk), pm)
+    bal = LG.floored_balances(ledger, pm, partitions=seed * 7)
+    assert sorted(map(str, hours.collect())) == sorted(map(str, bal.collect()))
     got = {r["txn_id"]: (r["balance_before"], r["balance_after"]) for r in bal.collect()}
     expected, closing = _loop(products, events)
     assert got == expected

@@ -55,7 +55,7 @@ def test_results_do_not_depend_on_partition_count(spark, data_dir):
 
 
 def test_hot_product_is_spread_over_chunks(spark):
-    """A product with a third of all events: the scan splits it by hour and stays exact."""
+    """A product with a third of all events, all within one hour: the scan spreads it over many tasks and stays exact."""
     rnd = random.Random(5)
     t0 = dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc)
     products = [("HOT", "X", 1.0, 50)] + [(f"P{i}", "X", 1.0, 10) for i in range(20)]
@@ -63,13 +63,14 @@ def test_hot_product_is_spread_over_chunks(spark):
     for txn in range(1, 3001):
         name = "HOT" if txn % 3 == 0 else f"P{rnd.randrange(20)}"
         kind = rnd.choice(["SALE", "SALE", "RESTOCK"])
-        events.append((txn, t0 + dt.timedelta(seconds=rnd.randrange(2 * 86400)), name, rnd.randint(1, 9), kind))
+        events.append((txn, t0 + dt.timedelta(seconds=rnd.randrange(3600)), name, rnd.randint(1, 9), kind))
     pm = spark.createDataFrame(products, "product_name string, category string, price double, current_inventory long")
     pos = spark.createDataFrame(events, "txn_id long, ts timestamp, product_name string, quantity long, transaction_type string")
-    bal = LG.floored_balances(LG.ledger_entries(pos, pm), pm, chunk_seconds=3600)
-    per_chunk = bal.where("product_name = 'HOT'").groupBy(F.floor(F.unix_micros("ts") / 3.6e9)).count().collect()
-    assert len(per_chunk) >= 40
+    ledger = LG.ledger_entries(pos, pm)
+    per_chunk = LG.in_runs(ledger, partitions=60).where("product_name = 'HOT'").groupBy("chunk").count().collect()
+    assert len(per_chunk) >= 15
     assert max(r["count"] for r in per_chunk) <= 1000 / 10
+    bal = LG.floored_balances(ledger, pm, partitions=60)
     # exactness against a step loop for the hot product
     hot = sorted((ts, txn, -q if k == "SALE" else q) for txn, ts, n, q, k in events if n == "HOT")
     b, expected = 50, {}
