@@ -233,7 +233,7 @@ def related_products(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_basket_reach(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct baskets per product from a bounded-memory sketch, exact for light products."""
+    """Distinct baskets per product, counted exactly."""
     return M.approx_basket_reach(StoreTables(spark, root).basket_lines)
 
 

@@ -1,90 +1,4 @@
-WITH daily AS (
-  SELECT product_name, sale_date,
-         CAST(coalesce(units_sold, 0) AS BIGINT) AS sales,
-         CAST(coalesce(inventory_level, 0) AS BIGINT) AS inventory,
-         CAST(coalesce(price, 0.0) AS DOUBLE) AS price
-  FROM (SELECT *, row_number() OVER (PARTITION BY product_name, sale_date ORDER BY row_seq) AS k
-        FROM store_history WHERE product_name IS NOT NULL AND sale_date IS NOT NULL) t
-  WHERE k = 1),
-h AS (
-  SELECT d.product_name AS product, m.category, d.sale_date AS date, d.sales, d.inventory, d.price, e.expiry_date,
-         d.sales / CAST(CASE WHEN d.inventory = 0 THEN 1 ELSE d.inventory END AS DOUBLE) AS sales_velocity
-  FROM daily d JOIN product_master m ON d.product_name = m.product_name
-  LEFT JOIN (SELECT product_name, min(expiry_date) AS expiry_date FROM stock_batches GROUP BY product_name) e
-    ON d.product_name = e.product_name),
-r AS (
-  SELECT *, row_number() OVER (PARTITION BY product ORDER BY date DESC) AS rn,
-         count(*) OVER (PARTITION BY product) AS n
-  FROM h),
-agg AS (
-  SELECT product,
-    max(category) AS category,
-    max(CASE WHEN rn = 1 THEN date END) AS last_date,
-    max(CASE WHEN rn = 1 THEN price END) AS current_price,
-    max(CASE WHEN rn = 1 THEN inventory END) AS current_inventory,
-    max(CASE WHEN rn = 1 THEN sales END) AS last_day_sales,
-    min(expiry_date) AS expiry_date,
-    CAST(max(n) AS BIGINT) AS n,
-    CAST(sum(sales) AS HUGEINT) AS s_all,
-    CAST(sum(sales * sales) AS HUGEINT) AS ss_all,
-    CAST(sum(CASE WHEN rn <= 7 THEN sales END) AS DOUBLE) / count(CASE WHEN rn <= 7 THEN 1 END) AS avg7,
-    CAST(count(CASE WHEN rn <= 14 THEN 1 END) AS BIGINT) AS n14,
-    CAST(sum(CASE WHEN rn <= 14 THEN sales END) AS HUGEINT) AS s14,
-    CAST(sum(CASE WHEN rn <= 14 THEN rn * sales END) AS HUGEINT) AS w14,
-    stddev_pop(CASE WHEN rn <= 7 THEN price END) AS psd7,
-    avg(CASE WHEN rn <= 7 THEN price END) AS pm7,
-    CAST(count(CASE WHEN rn <= 30 THEN 1 END) AS BIGINT) AS n30,
-    CAST(sum(CASE WHEN rn <= 30 THEN sales END) AS HUGEINT) AS s30,
-    CAST(sum(CASE WHEN rn <= 30 THEN sales * sales END) AS HUGEINT) AS ss30,
-    CAST(sum(CASE WHEN rn <= 30 THEN inventory END) AS HUGEINT) AS i30,
-    stddev_samp(CASE WHEN rn <= 30 THEN price END) AS psd30,
-    avg(CASE WHEN rn <= 30 THEN price END) AS pm30,
-    CAST(sum(CASE WHEN rn <= 7 THEN sales END) AS DOUBLE) AS new7,
-    CAST(sum(CASE WHEN rn > 7 AND rn <= 14 THEN sales END) AS DOUBLE) AS blk7,
-    CAST(sum(CASE WHEN rn > n - 7 THEN sales END) AS DOUBLE) AS tail7,
-    CAST(sum(CASE WHEN rn <= 30 THEN sales END) AS DOUBLE) AS new30,
-    CAST(sum(CASE WHEN rn > 30 AND rn <= 60 THEN sales END) AS DOUBLE) AS blk30,
-    CAST(sum(CASE WHEN rn > n - 30 THEN sales END) AS DOUBLE) AS tail30
-  FROM r GROUP BY product),
-f0 AS (
-  SELECT *,
-    CASE WHEN n14 < 7 OR CAST(s14 AS DOUBLE) / n14 <= 0 THEN 0.0
-         ELSE (CAST(6 * ((n14 + 1) * s14 - 2 * w14) AS DOUBLE) / CAST(n14 * (n14 * n14 - 1) AS DOUBLE))
-              / greatest(CAST(s14 AS DOUBLE) / n14, 1.0) * 100 END AS trend,
-    CASE WHEN n > 1 THEN sqrt(CAST(n * ss_all - s_all * s_all AS DOUBLE) / CAST(n * (n - 1) AS DOUBLE)) END AS sd_all,
-    CAST(s_all AS DOUBLE) / n AS mean_all,
-    CAST(s30 AS DOUBLE) / n30 AS mu30,
-    CASE WHEN n30 > 1 THEN sqrt(CAST(n30 * ss30 - s30 * s30 AS DOUBLE) / CAST(n30 * (n30 - 1) AS DOUBLE)) END AS sd30,
-    CAST(i30 AS DOUBLE) / n30 AS inv30
-  FROM agg),
-f AS (
-  SELECT *,
-    CASE WHEN sd_all > 0 AND mean_all > 0 THEN sd_all / mean_all ELSE 0.0 END AS cv,
-    CASE WHEN pm7 <> 0 THEN psd7 / pm7 END AS price_volatility,
-    CASE WHEN mu30 = 0 THEN 0.0 WHEN n30 = 1 AND mu30 > 0 THEN 1.0
-         ELSE least(1.0, greatest(0.0, 0.5 - 0.2 * (inv30 - mu30) / (sd30 + 0.000001))) END AS stockout,
-    CASE WHEN mu30 <= 0 THEN 0.0 ELSE sd30 / mu30 END AS volatility30,
-    CASE WHEN mu30 <= 0 THEN 999.0 ELSE current_inventory / mu30 END AS days30,
-    CASE WHEN pm30 <= 0 THEN 1.0 ELSE 1.0 - psd30 / pm30 END AS price_stability,
-    CASE WHEN n < 7 OR (CASE WHEN n >= 14 THEN blk7 ELSE tail7 END) / 7.0 = 0 THEN 0.0
-         ELSE (new7 / 7.0 - (CASE WHEN n >= 14 THEN blk7 ELSE tail7 END) / 7.0)
-              / ((CASE WHEN n >= 14 THEN blk7 ELSE tail7 END) / 7.0) * 100 END AS trend_7d,
-    CASE WHEN n < 30 OR (CASE WHEN n >= 60 THEN blk30 ELSE tail30 END) / 30.0 = 0 THEN 0.0
-         ELSE (new30 / 30.0 - (CASE WHEN n >= 60 THEN blk30 ELSE tail30 END) / 30.0)
-              / ((CASE WHEN n >= 60 THEN blk30 ELSE tail30 END) / 30.0) * 100 END AS trend_30d
-  FROM f0),
-ev AS (
-  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY txn_id ORDER BY txn_id) AS k FROM pos_transactions) t WHERE k = 1),
-cls AS (
-  SELECT ev.txn_id, ev.ts, ev.product_name, ev.quantity, ev.transaction_type,
-    CASE WHEN ev.quantity <= 0 THEN 'bad_quantity'
-         WHEN ev.transaction_type IS NULL OR ev.transaction_type NOT IN ('SALE', 'RESTOCK') THEN 'bad_type'
-         WHEN m.product_name IS NULL THEN 'unknown_product' END AS reason
-  FROM ev LEFT JOIN product_master m ON ev.product_name = m.product_name),
-led AS (
-  SELECT txn_id, ts, product_name, transaction_type,
-         CASE WHEN transaction_type = 'SALE' THEN -quantity ELSE quantity END AS signed_quantity
-  FROM cls WHERE reason IS NULL)
+-- uses: daily h r agg f0 f ev cls led
 SELECT f.product, f.last_date AS date, CAST(f.last_day_sales + coalesce(s.sold, 0) AS BIGINT) AS sales,
        CAST(greatest(0, f.current_inventory - coalesce(s.sold, 0)) AS BIGINT) AS inventory
 FROM f LEFT JOIN (SELECT product_name, sum(-signed_quantity) AS sold FROM led WHERE transaction_type = 'SALE'

@@ -1,37 +1,2 @@
-WITH ev AS (
-  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY txn_id ORDER BY txn_id) AS k FROM pos_transactions) t WHERE k = 1),
-cls AS (
-  SELECT ev.txn_id, ev.ts, ev.product_name, ev.quantity, ev.transaction_type,
-    CASE WHEN ev.quantity <= 0 THEN 'bad_quantity'
-         WHEN ev.transaction_type IS NULL OR ev.transaction_type NOT IN ('SALE', 'RESTOCK') THEN 'bad_type'
-         WHEN m.product_name IS NULL THEN 'unknown_product' END AS reason
-  FROM ev LEFT JOIN product_master m ON ev.product_name = m.product_name),
-led AS (
-  SELECT txn_id, ts, product_name, transaction_type,
-         CASE WHEN transaction_type = 'SALE' THEN -quantity ELSE quantity END AS signed_quantity
-  FROM cls WHERE reason IS NULL),
-open AS (SELECT product_name, CAST(coalesce(current_inventory, 0) AS BIGINT) AS opening FROM product_master),
-sums AS (
-  SELECT led.*, o.opening,
-         o.opening + sum(signed_quantity) OVER w AS s,
-         row_number() OVER w AS step
-  FROM led JOIN open o USING (product_name)
-  WINDOW w AS (PARTITION BY product_name ORDER BY ts, txn_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
-bal AS (
-  SELECT *, CAST(s - least(0, min(s) OVER w) AS BIGINT) AS balance_after
-  FROM sums WINDOW w AS (PARTITION BY product_name ORDER BY ts, txn_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
-bal2 AS (
-  SELECT *, coalesce(lag(balance_after) OVER (PARTITION BY product_name ORDER BY ts, txn_id), opening) AS balance_before
-  FROM bal),
-applied AS (
-  SELECT o.product_name, o.opening AS opening_inventory,
-         coalesce(c.closing, o.opening) AS closing_inventory,
-         coalesce(c.units_sold, 0) AS units_sold, coalesce(c.units_restocked, 0) AS units_restocked,
-         coalesce(c.events, 0) AS events
-  FROM open o LEFT JOIN (
-    SELECT product_name, arg_max(balance_after, step) AS closing,
-           CAST(sum(CASE WHEN transaction_type = 'SALE' THEN -signed_quantity ELSE 0 END) AS BIGINT) AS units_sold,
-           CAST(sum(CASE WHEN transaction_type = 'RESTOCK' THEN signed_quantity ELSE 0 END) AS BIGINT) AS units_restocked,
-           count(*) AS events
-    FROM bal2 GROUP BY product_name) c USING (product_name))
+-- uses: ev cls led open sums bal bal2 applied
 SELECT * FROM applied

@@ -1,26 +1,2 @@
-WITH hdr AS (
-  SELECT upload_id, uploaded_at, unnest(headers) AS header, unnest(generate_series(1, len(headers))) AS pos FROM upload_files),
-canon AS (SELECT upload_id, pos, CASE WHEN lower(trim(header)) IN ('product', 'item', 'name', 'product name', 'product_name') THEN 'product' WHEN lower(trim(header)) IN ('inventory', 'qty', 'stock', 'current inventory', 'inventory_level') THEN 'inventory' WHEN lower(trim(header)) IN ('price', 'cost', 'unit price', 'selling price') THEN 'price' WHEN lower(trim(header)) IN ('category', 'cat') THEN 'category' WHEN lower(trim(header)) IN ('expiry_date', 'expiration', 'expiry') THEN 'expiry_date' WHEN lower(trim(header)) IN ('sales', 'units_sold', 'sold') THEN 'sales' WHEN lower(trim(header)) IN ('date') THEN 'sale_date' END AS c FROM hdr),
-fpos AS (
-  SELECT f.upload_id, f.uploaded_at,
-    min(canon.pos) FILTER (WHERE canon.c = 'product') AS p_product, min(canon.pos) FILTER (WHERE canon.c = 'inventory') AS p_inventory, min(canon.pos) FILTER (WHERE canon.c = 'price') AS p_price, min(canon.pos) FILTER (WHERE canon.c = 'category') AS p_category, min(canon.pos) FILTER (WHERE canon.c = 'expiry_date') AS p_expiry_date, min(canon.pos) FILTER (WHERE canon.c = 'sales') AS p_sales, min(canon.pos) FILTER (WHERE canon.c = 'sale_date') AS p_sale_date
-  FROM upload_files f LEFT JOIN canon ON f.upload_id = canon.upload_id GROUP BY f.upload_id, f.uploaded_at),
-norm AS (
-  SELECT l.upload_id, l.line_no,
-    CASE WHEN p_product IS NOT NULL AND len(l.cells) >= p_product THEN l.cells[p_product] END AS product, CASE WHEN p_price IS NOT NULL AND len(l.cells) >= p_price THEN l.cells[p_price] END AS price, CASE WHEN p_inventory IS NOT NULL AND len(l.cells) >= p_inventory THEN l.cells[p_inventory] END AS inventory, CASE WHEN p_category IS NOT NULL AND len(l.cells) >= p_category THEN l.cells[p_category] END AS category, CASE WHEN p_expiry_date IS NOT NULL AND len(l.cells) >= p_expiry_date THEN l.cells[p_expiry_date] END AS expiry_date, CASE WHEN p_sale_date IS NOT NULL AND len(l.cells) >= p_sale_date THEN l.cells[p_sale_date] END AS sale_date, CASE WHEN p_sales IS NOT NULL AND len(l.cells) >= p_sales THEN l.cells[p_sales] END AS sales,
-    (p_product IS NOT NULL AND p_price IS NOT NULL AND p_inventory IS NOT NULL) AS file_ok,
-    p_category IS NOT NULL AS has_category, p_sales IS NOT NULL AS has_sales,
-    (p_sale_date IS NOT NULL AND p_sales IS NOT NULL) AS has_date_sales, fpos.uploaded_at
-  FROM upload_lines l JOIN fpos ON l.upload_id = fpos.upload_id),
-clean AS (
-  SELECT upload_id, line_no, product, (CASE WHEN regexp_full_match(trim(price), '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(trim(price) AS DOUBLE) ELSE 0.0 END) AS price,
-    CAST(trunc((CASE WHEN regexp_full_match(trim(inventory), '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(trim(inventory) AS DOUBLE) ELSE 0.0 END)) AS BIGINT) AS inventory,
-    CASE WHEN NOT has_category THEN 'General' WHEN category IS NULL OR trim(category) = '' THEN NULL ELSE category END AS category,
-    (CASE WHEN regexp_full_match(split_part(expiry_date, ' ', 1), '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') THEN CAST(try_strptime(split_part(expiry_date, ' ', 1), '%Y-%m-%d') AS DATE) END) AS expiry_date, (CASE WHEN regexp_full_match(split_part(sale_date, ' ', 1), '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') THEN CAST(try_strptime(split_part(sale_date, ' ', 1), '%Y-%m-%d') AS DATE) END) AS sale_date,
-    CASE WHEN has_sales THEN CAST(trunc((CASE WHEN regexp_full_match(trim(sales), '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(trim(sales) AS DOUBLE) ELSE 0.0 END)) AS BIGINT) END AS sales,
-    CASE WHEN product IS NULL OR trim(product) = '' THEN 'missing_product' END AS reject_reason,
-    uploaded_at, has_date_sales
-  FROM (SELECT *, row_number() OVER (PARTITION BY upload_id, line_no ORDER BY line_no) AS k FROM norm WHERE file_ok) t
-  WHERE k = 1),
-acc AS (SELECT * FROM clean WHERE reject_reason IS NULL)
+-- uses: hdr canon fpos norm clean acc
 SELECT upload_id, line_no, product, price, inventory, category, expiry_date, sale_date, sales, reject_reason FROM clean

@@ -1,16 +1,5 @@
-WITH ev AS (
-  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY txn_id ORDER BY txn_id) AS k FROM pos_transactions) t WHERE k = 1),
-cls AS (
-  SELECT ev.txn_id, ev.ts, ev.product_name, ev.quantity, ev.transaction_type,
-    CASE WHEN ev.quantity <= 0 THEN 'bad_quantity'
-         WHEN ev.transaction_type IS NULL OR ev.transaction_type NOT IN ('SALE', 'RESTOCK') THEN 'bad_type'
-         WHEN m.product_name IS NULL THEN 'unknown_product' END AS reason
-  FROM ev LEFT JOIN product_master m ON ev.product_name = m.product_name),
-led AS (
-  SELECT txn_id, ts, product_name, transaction_type,
-         CASE WHEN transaction_type = 'SALE' THEN -quantity ELSE quantity END AS signed_quantity
-  FROM cls WHERE reason IS NULL),
-sold AS (
+-- uses: ev cls led
+WITH sold AS (
   SELECT product_name, CAST(sum(-signed_quantity) AS BIGINT) AS sold FROM led WHERE transaction_type = 'SALE' GROUP BY product_name),
 dep AS (
   SELECT b.batch_id, b.product_name,

@@ -1,35 +1,2 @@
-WITH daily AS (
-  SELECT product_name, sale_date,
-         CAST(coalesce(units_sold, 0) AS BIGINT) AS sales,
-         CAST(coalesce(inventory_level, 0) AS BIGINT) AS inventory,
-         CAST(coalesce(price, 0.0) AS DOUBLE) AS price
-  FROM (SELECT *, row_number() OVER (PARTITION BY product_name, sale_date ORDER BY row_seq) AS k
-        FROM store_history WHERE product_name IS NOT NULL AND sale_date IS NOT NULL) t
-  WHERE k = 1),
-h AS (
-  SELECT d.product_name AS product, m.category, d.sale_date AS date, d.sales, d.inventory, d.price, e.expiry_date,
-         d.sales / CAST(CASE WHEN d.inventory = 0 THEN 1 ELSE d.inventory END AS DOUBLE) AS sales_velocity
-  FROM daily d JOIN product_master m ON d.product_name = m.product_name
-  LEFT JOIN (SELECT product_name, min(expiry_date) AS expiry_date FROM stock_batches GROUP BY product_name) e
-    ON d.product_name = e.product_name),
-qs AS (
-  SELECT question_id, lower(text) AS t FROM (
-    SELECT *, row_number() OVER (PARTITION BY question_id ORDER BY question_id) AS k FROM shopper_questions) x WHERE k = 1),
-tags AS (
-  SELECT question_id, CASE WHEN regexp_matches(t, 'forecast|predict|demand|how many|sales next|will.*sell|expected sales') THEN 'forecast' WHEN regexp_matches(t, 'price|pricing|cost|how much should') THEN 'pricing' WHEN regexp_matches(t, 'stock|inventory|running out') THEN 'inventory' WHEN regexp_matches(t, 'what if|simulate|scenario|if i|happens if|reduce.*by|increase.*by') THEN 'simulation' WHEN regexp_matches(t, 'compare|vs|versus|better|worse|which product|best|worst') THEN 'comparison' WHEN regexp_matches(t, 'risk|opportunity|danger|problem|expiring|expire|clearance') THEN 'risk' ELSE 'general' END AS intent,
-    CASE WHEN contains(t, 'price') AND regexp_extract(t, '([0-9]+(\.[0-9]+)?)', 1) <> '' THEN
-      (CASE WHEN contains(t, 'reduce') OR contains(t, 'decrease') THEN -1.0 ELSE 1.0 END)
-      * CAST(regexp_extract(t, '([0-9]+(\.[0-9]+)?)', 1) AS DOUBLE) + 0.0 END AS price_change_pct
-  FROM qs),
-cat AS (SELECT DISTINCT product FROM h),
-words AS (
-  SELECT w AS term, min(product) AS product FROM (
-    SELECT product, unnest(regexp_split_to_array(lower(product), '\s+')) AS w FROM cat) x
-  WHERE length(w) > 3 GROUP BY w),
-t1 AS (SELECT qs.question_id, min(cat.product) AS p FROM qs JOIN cat ON contains(qs.t, lower(cat.product)) GROUP BY qs.question_id),
-t2 AS (SELECT qs.question_id, min(words.product) AS p FROM qs JOIN words ON contains(qs.t, words.term) GROUP BY qs.question_id),
-links AS (
-  SELECT qs.question_id, coalesce(t1.p, t2.p) AS product_name,
-         CAST(CASE WHEN t1.p IS NOT NULL THEN 1 WHEN t2.p IS NOT NULL THEN 2 END AS INTEGER) AS match_tier
-  FROM qs LEFT JOIN t1 ON qs.question_id = t1.question_id LEFT JOIN t2 ON qs.question_id = t2.question_id)
+-- uses: daily h qs tags cat words t1 t2 links
 SELECT * FROM links

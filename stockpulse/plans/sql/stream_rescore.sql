@@ -1,3 +1,4 @@
+-- uses: ev cls led open sums bal bal2 days latest_quote market
 WITH daily0 AS (
   SELECT product_name, sale_date,
          CAST(coalesce(units_sold, 0) AS BIGINT) AS sales,
@@ -6,37 +7,6 @@ WITH daily0 AS (
   FROM (SELECT *, row_number() OVER (PARTITION BY product_name, sale_date ORDER BY row_seq) AS k
         FROM store_history WHERE product_name IS NOT NULL AND sale_date IS NOT NULL) t
   WHERE k = 1),
-ev AS (
-  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY txn_id ORDER BY txn_id) AS k FROM pos_transactions) t WHERE k = 1),
-cls AS (
-  SELECT ev.txn_id, ev.ts, ev.product_name, ev.quantity, ev.transaction_type,
-    CASE WHEN ev.quantity <= 0 THEN 'bad_quantity'
-         WHEN ev.transaction_type IS NULL OR ev.transaction_type NOT IN ('SALE', 'RESTOCK') THEN 'bad_type'
-         WHEN m.product_name IS NULL THEN 'unknown_product' END AS reason
-  FROM ev LEFT JOIN product_master m ON ev.product_name = m.product_name),
-led AS (
-  SELECT txn_id, ts, product_name, transaction_type,
-         CASE WHEN transaction_type = 'SALE' THEN -quantity ELSE quantity END AS signed_quantity
-  FROM cls WHERE reason IS NULL),
-open AS (SELECT product_name, CAST(coalesce(current_inventory, 0) AS BIGINT) AS opening FROM product_master),
-sums AS (
-  SELECT led.*, o.opening,
-         o.opening + sum(signed_quantity) OVER w AS s,
-         row_number() OVER w AS step
-  FROM led JOIN open o USING (product_name)
-  WINDOW w AS (PARTITION BY product_name ORDER BY ts, txn_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
-bal AS (
-  SELECT *, CAST(s - least(0, min(s) OVER w) AS BIGINT) AS balance_after
-  FROM sums WINDOW w AS (PARTITION BY product_name ORDER BY ts, txn_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
-bal2 AS (
-  SELECT *, coalesce(lag(balance_after) OVER (PARTITION BY product_name ORDER BY ts, txn_id), opening) AS balance_before
-  FROM bal),
-days AS (
-  SELECT product_name, CAST(timezone('UTC', ts) AS DATE) AS day,
-         arg_min(balance_before, step) AS opening, arg_max(balance_after, step) AS closing,
-         CAST(sum(CASE WHEN transaction_type = 'SALE' THEN -signed_quantity ELSE 0 END) AS BIGINT) AS sold,
-         CAST(sum(CASE WHEN transaction_type = 'RESTOCK' THEN signed_quantity ELSE 0 END) AS BIGINT) AS restocked
-  FROM bal2 GROUP BY product_name, CAST(timezone('UTC', ts) AS DATE)),
 daily AS (
   SELECT coalesce(d.product_name, x.product_name) AS product_name, coalesce(d.sale_date, x.day) AS sale_date,
          CAST(coalesce(d.sales, 0) + coalesce(x.sold, 0) AS BIGINT) AS sales,
@@ -139,12 +109,6 @@ dec AS (
   SELECT *, CASE WHEN pricing_rule IN (1, 4) THEN 'DECREASE' WHEN pricing_rule IN (2, 3) THEN 'INCREASE' ELSE 'HOLD' END AS pricing_action, CASE pricing_rule WHEN 1 THEN -10.0 WHEN 2 THEN 5.0 WHEN 3 THEN 3.0 WHEN 4 THEN -7.0 ELSE 0.0 END AS change_pct,
          (round_even((current_price * (1.0 + (CASE pricing_rule WHEN 1 THEN -10.0 WHEN 2 THEN 5.0 WHEN 3 THEN 3.0 WHEN 4 THEN -7.0 ELSE 0.0 END) / 100.0)) * 100.0, 0) / 100.0 + 0.0) AS suggested_price
   FROM d4),
-latest_quote AS (
-  SELECT product_name, competitor, arg_max(price, quote_date) AS price
-  FROM competitor_quotes WHERE price IS NOT NULL GROUP BY product_name, competitor),
-market AS (
-  SELECT product_name, count(*) AS competitor_count, CAST(sum(CAST(price AS DECIMAL(38, 10))) AS DOUBLE) / count(*) AS market
-  FROM latest_quote GROUP BY product_name),
 mp AS (
   SELECT f.product, coalesce(m.competitor_count, 0) AS competitor_count, m.market,
          (f.current_price - m.market) / m.market * 100 AS gap

@@ -1,29 +1,2 @@
-WITH daily AS (
-  SELECT product_name, sale_date,
-         CAST(coalesce(units_sold, 0) AS BIGINT) AS sales,
-         CAST(coalesce(inventory_level, 0) AS BIGINT) AS inventory,
-         CAST(coalesce(price, 0.0) AS DOUBLE) AS price
-  FROM (SELECT *, row_number() OVER (PARTITION BY product_name, sale_date ORDER BY row_seq) AS k
-        FROM store_history WHERE product_name IS NOT NULL AND sale_date IS NOT NULL) t
-  WHERE k = 1),
-h AS (
-  SELECT d.product_name AS product, m.category, d.sale_date AS date, d.sales, d.inventory, d.price, e.expiry_date,
-         d.sales / CAST(CASE WHEN d.inventory = 0 THEN 1 ELSE d.inventory END AS DOUBLE) AS sales_velocity
-  FROM daily d JOIN product_master m ON d.product_name = m.product_name
-  LEFT JOIN (SELECT product_name, min(expiry_date) AS expiry_date FROM stock_batches GROUP BY product_name) e
-    ON d.product_name = e.product_name),
-dm AS (
-  SELECT product, dayname(date) AS day, avg(sales) AS mean FROM h GROUP BY product, dayname(date)),
-sides AS (
-  SELECT product,
-    avg(mean) FILTER (WHERE day IN ('Saturday', 'Sunday')) AS we,
-    avg(mean) FILTER (WHERE day NOT IN ('Saturday', 'Sunday')) AS wd,
-    first(day ORDER BY mean DESC, day) AS best_day,
-    first(day ORDER BY mean, day) AS worst_day
-  FROM dm GROUP BY product),
-seas AS (
-  SELECT product, best_day, worst_day,
-    CASE WHEN we IS NULL THEN NULL WHEN wd IS NULL OR wd = 0 THEN 0.0 ELSE (round_even(((we - wd) / wd * 100) * 10.0, 0) / 10.0 + 0.0) END AS weekend_lift_pct,
-    CASE WHEN we > wd * 1.2 THEN 'Weekend Peak' WHEN we < wd * 0.8 THEN 'Weekday Peak' ELSE 'Consistent Daily' END AS pattern
-  FROM sides)
+-- uses: daily h dm sides seas
 SELECT product, best_day, worst_day, weekend_lift_pct, pattern FROM seas
