@@ -85,23 +85,37 @@ def related_products(basket_lines: DataFrame, k: int = 2, min_count: int = 2, la
     size.  What two products share of such baskets is added to the pairs that other baskets form, and
     ``partners_by_signature`` finds the products that meet in large baskets only.
     """
-    items = written(basket_items(basket_lines), "basket_items")
-    big = items.groupBy("basket_id").count().filter(f"count > {large}").select("basket_id")
-    small = items.join(big, "basket_id", "left_anti")
-    signatures = written(items.join(big, "basket_id").groupBy("product_name").agg(F.array_sort(F.collect_list("basket_id")).alias("signature")), "large_baskets")
-    a = small.select("basket_id", F.col("product_name").alias("a"))
-    b = small.select("basket_id", F.col("product_name").alias("b"))
-    shared = a.join(b, "basket_id").where(F.col("a") < F.col("b")).groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"))
+    items = basket_items(basket_lines)
+    big = written(items.groupBy("basket_id").count().filter(f"count > {large}").select("basket_id"), "large_baskets")
+    if big.isEmpty():
+        return _ranked(_mirrored(_pairs(items), min_count), k)
+    shared = _pairs(items.join(big, "basket_id", "left_anti"))
+    signatures = written(items.join(big, "basket_id").groupBy("product_name").agg(F.array_sort(F.collect_list("basket_id")).alias("signature")), "signatures")
     for side in "ab":
         shared = shared.join(signatures.select(F.col("product_name").alias(side), F.col("signature").alias(f"large_{side}")), side, "left")
-    pairs = shared.select("a", "b", F.expr("n + coalesce(size(array_intersect(large_a, large_b)), 0)").alias("shared_baskets")).where(
-        F.col("shared_baskets") >= min_count)
-    both = pairs.select(F.col("a").alias("product"), F.col("b").alias("related_product"), "shared_baskets").unionByName(
-        pairs.select(F.col("b").alias("product"), F.col("a").alias("related_product"), "shared_baskets")
-    ).unionByName(partners_by_signature(signatures, k, min_count)).groupBy("product", "related_product").agg(F.max("shared_baskets").alias("shared_baskets"))
+    shared = shared.withColumn("shared_baskets", F.expr("shared_baskets + coalesce(size(array_intersect(large_a, large_b)), 0)"))
+    both = _mirrored(shared, min_count).unionByName(partners_by_signature(signatures, k, min_count))
+    return _ranked(both.groupBy("product", "related_product").agg(F.max("shared_baskets").alias("shared_baskets")), k)
+
+
+def _pairs(items: DataFrame) -> DataFrame:
+    """``a`` < ``b`` and ``shared_baskets`` of every two products that share a basket."""
+    a = items.select("basket_id", F.col("product_name").alias("a"))
+    b = items.select("basket_id", F.col("product_name").alias("b"))
+    return a.join(b, "basket_id").where(F.col("a") < F.col("b")).groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared_baskets"))
+
+
+def _mirrored(pairs: DataFrame, min_count: int) -> DataFrame:
+    """Each pair with enough shared baskets from both sides."""
+    enough = pairs.where(F.col("shared_baskets") >= min_count)
+    return enough.select(F.col("a").alias("product"), F.col("b").alias("related_product"), "shared_baskets").unionByName(
+        enough.select(F.col("b").alias("product"), F.col("a").alias("related_product"), "shared_baskets"))
+
+
+def _ranked(partners: DataFrame, k: int) -> DataFrame:
     w = Window.partitionBy("product").orderBy(F.col("shared_baskets").desc(), F.col("related_product"))
     return (
-        both.withColumn("rank", F.row_number().over(w))
+        partners.withColumn("rank", F.row_number().over(w))
         .where(F.col("rank") <= k)
         .select("product", F.col("rank").cast("int"), "related_product", "shared_baskets")
     )
