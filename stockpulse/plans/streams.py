@@ -46,11 +46,13 @@ def stream_ledger_entries(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_daily_sales(spark: SparkSession, root: str) -> DataFrame:
-    """Running units sold per product and UTC day, kept by a stream."""
+    """Running units sold per product and UTC day, kept by a stream; events too late for it go to a table of their own."""
     t = StoreTables(spark, root)
     out = new_work_dir(spark, "stream_daily_sales")
-    _run(SP.start_daily_sales(SP.read_events(spark, stream_path(root, "pos_transactions")), t.product_master,
-                              out, f"{out}/_checkpoint"))
+    events = SP.read_events(spark, stream_path(root, "pos_transactions"))
+    late = SP.start_late_events(events, out, f"{out}/_late_checkpoint")
+    _run(SP.start_daily_sales(events, t.product_master, out, f"{out}/_checkpoint"))
+    _run(late)
     return SP.latest_daily_sales(spark, out, f"{out}/_checkpoint")
 
 

@@ -118,6 +118,29 @@ def latest_daily_sales(spark: SparkSession, out: str, checkpoint: str | None = N
     return d.groupBy("product_name", "sale_day").agg(F.max_by("units_sold", "batch_id").alias("units_sold"))
 
 
+# ------------------------------------------------------------ late events
+
+def start_late_events(events: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Events more than ``LATENESS`` behind the newest one so far, to ``out/late``.
+
+    The watermark makes the other streams drop such events without a trace.  A batch counts its own
+    events as seen, so whatever another stream over the same feed drops is here, however that
+    one cuts its batches; some events here may have reached it in time.  Each batch reads only
+    the newest time that the batch before has left in ``out/newest``.
+    """
+    spark = events.sparkSession
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        times = batch.agg(F.max("ts").alias("newest"))
+        if batch_id:
+            times = times.unionByName(spark.read.parquet(f"{out}/newest/batch_id={batch_id - 1}")).agg(F.max("newest").alias("newest"))
+        times.coalesce(1).write.mode("overwrite").parquet(f"{out}/newest/batch_id={batch_id}")
+        newest = spark.read.parquet(f"{out}/newest/batch_id={batch_id}").first()[0]
+        batch.where(F.col("ts") < F.lit(newest) - F.expr(f"interval {LATENESS}")).write.mode("overwrite").parquet(f"{out}/late/batch_id={batch_id}")
+
+    return _start(events, write, checkpoint, available_now)
+
+
 # ------------------------------------------------------------ stock state
 
 def exists(spark: SparkSession, folder: str) -> bool:

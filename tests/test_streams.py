@@ -180,3 +180,18 @@ def test_upload_stream_reads_lines_that_land_later(spark, scratch):
         _run(SU.start_upload_merge(source, lambda: spark.read.parquet(f"{scratch}/lines"), products, f"{scratch}/out", f"{scratch}/ck"))
     now = {r["product_name"]: r["current_inventory"] for r in SU.current_products(spark, f"{scratch}/out", products).collect()}
     assert now == {"Rice": 3, "Salt": 7}
+
+
+def test_events_that_the_watermark_drops_are_kept(spark, scratch):
+    # a feed made up for the test: one event in each file, most of them in time
+    days = [10, 9, 1, 20, 18, 11, 16]
+    products = spark.createDataFrame([("Rice", "Grain", 5.0, 8)], "product_name string, category string, price double, current_inventory long")
+    for run in (range(4), range(4, 7)):
+        for i in run:
+            spark.createDataFrame([(i, dt.datetime(2025, 7, days[i], 12, tzinfo=dt.timezone.utc), "Rice", 1, "SALE")],
+                                  "txn_id long, ts timestamp, product_name string, quantity long, transaction_type string").coalesce(1).write.mode("append").parquet(f"{scratch}/land")
+        for start, name in ((lambda e, o, c: SP.start_daily_sales(e, products, o, c), "ck"), (SP.start_late_events, "late")):
+            _run(start(SP.read_events(spark, f"{scratch}/land", max_files=1), f"{scratch}/out", f"{scratch}/{name}"))
+    sold = {r["sale_day"].day for r in SP.latest_daily_sales(spark, f"{scratch}/out").collect()}
+    late = {r["ts"].astimezone(dt.timezone.utc).day for r in spark.read.parquet(f"{scratch}/out/late").collect()}
+    assert late == {1, 11, 16} and set(days) - sold <= late and set(days) - sold
