@@ -17,6 +17,7 @@ from stockpulse.operators import features as FT
 from stockpulse.plans import analytics as A
 from stockpulse.session import new_work_dir
 from stockpulse.sources.tables import StoreTables, table_path
+from stockpulse.streaming import batches as SB
 from stockpulse.streaming import pos as SP
 from stockpulse.streaming import questions as SQ
 from stockpulse.streaming import uploads as SU
@@ -42,7 +43,7 @@ def stream_ledger_entries(spark: SparkSession, root: str) -> DataFrame:
     out = new_work_dir(spark, "stream_ledger_entries")
     _run(SP.start_ledger(SP.read_events(spark, stream_path(root, "pos_transactions")), t.product_master,
                          out, f"{out}/_checkpoint"))
-    return SP.committed_rows(spark, f"{out}/ledger", f"{out}/_checkpoint").drop("batch_id")
+    return SB.committed_rows(spark, f"{out}/ledger", f"{out}/_checkpoint").drop("batch_id")
 
 
 def stream_daily_sales(spark: SparkSession, root: str) -> DataFrame:
@@ -78,15 +79,22 @@ def stockout_alerts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def summary_for(spark: SparkSession, root: str):
-    """The rescoring function: product summary of touched products after rolling the ledger in."""
+    """The rescoring function: product summary of touched products after rolling the ledger in.
+
+    History, batches and quotes are stored by product once, when the stream starts.  A batch then reads
+    only the parts that hold its own products.
+    """
     t = StoreTables(spark, root)
-    daily0 = HI.build_daily(t.store_history)
+    kept = new_work_dir(spark, "rescore_inputs")
+    history = SB.keep_by_product(HI.build_daily(t.store_history), f"{kept}/history")
+    batches = SB.keep_by_product(t.stock_batches, f"{kept}/batches")
+    quotes = SB.keep_by_product(t.competitor_quotes, f"{kept}/quotes")
 
     def score(days: DataFrame, touched: DataFrame) -> DataFrame:
-        daily = LG.roll_days(daily0.join(touched, "product_name", "left_semi"), days, t.product_master)
-        hist = HI.analysis_view(daily, t.product_master, t.stock_batches)
+        daily = LG.roll_days(history(touched), days, t.product_master)
+        hist = HI.analysis_view(daily, t.product_master, batches(touched))
         decided = D.with_decisions(FT.product_features(hist), A.AS_OF)
-        s = A.summary(decided, t.competitor_quotes)
+        s = A.summary(decided, quotes(touched))
         return s.select("product", "risk_level", "days_of_stock", "demand_trend_pct", "pricing_action",
                         "suggested_price", "expiry_risk")
 
@@ -116,7 +124,7 @@ def stream_upload_merge(spark: SparkSession, root: str) -> DataFrame:
     out = new_work_dir(spark, "stream_upload_merge")
     files = SU.read_upload_files(spark, stream_path(root, "upload_files"))
     _run(SU.start_upload_merge(files, lambda: StoreTables(spark, root).upload_lines, t.product_master, out, f"{out}/_checkpoint"))
-    committed = SP.committed_batch(spark, f"{out}/_checkpoint")
+    committed = SB.committed_batch(spark, f"{out}/_checkpoint")
     return SU.current_products(spark, out, t.product_master, before=committed + 1)
 
 

@@ -7,9 +7,8 @@ time, and redelivered copies recur.  Every job here:
   ``LATENESS`` (events never trail the newest event by more than that);
 * drops copies with ``dropDuplicatesWithinWatermark`` on ``txn_id``;
 * validates against the product table with a stream-static join;
-* writes each micro-batch under its batch id (overwrite), so a batch replayed
-  after a restart replaces its own output instead of adding to it, and the
-  checkpoint decides which batches are done.
+* writes each micro-batch under its batch id (overwrite) and marks it when done
+  (``batches.start``), so a batch replayed after a restart adds nothing.
 
 The floored stock balance needs events in event-time order.  Its scan has two
 levels (see ``stockpulse.operators.ledger``): running sums within each
@@ -31,11 +30,11 @@ from pyspark.sql.streaming import StreamingQuery
 from stockpulse.functions.numeric import utc_date
 from stockpulse.operators import ledger as LG
 from stockpulse.operators.ledger import VALID_TYPES
+from stockpulse.streaming.batches import add_run, committed_batch, committed_rows, parts_of, read_runs, runs_upto, start
 
 LATENESS = "3 days"
 
 
-
 def read_events(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
     """The feed as a stream (``path`` is a folder or glob of Parquet files)."""
     schema = spark.read.parquet(path).schema
@@ -70,15 +69,6 @@ def _batch_writer(out: str, name: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def _start(df: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint: str,
-           available_now: bool = True, name: str | None = None) -> StreamingQuery:
-    w = df.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint)
-    if name:
-        w = w.queryName(name)
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
-    return w.start()
-
-
 # ------------------------------------------------------------ ledger stream
 
 def start_ledger(events: DataFrame, products: DataFrame, out: str, checkpoint: str,
@@ -96,7 +86,7 @@ def start_ledger(events: DataFrame, products: DataFrame, out: str, checkpoint: s
         df.where(F.col("reason").isNotNull()).select(*REJECTED).write.mode("overwrite").parquet(f"{out}/rejected/batch_id={batch_id}")
         df.unpersist()
 
-    return _start(c, write, checkpoint, available_now)
+    return start(c, write, checkpoint, available_now)
 
 
 # ------------------------------------------------------------ daily sales
@@ -107,9 +97,7 @@ def start_daily_sales(events: DataFrame, products: DataFrame, out: str, checkpoi
     c = classified(events, products).where(F.col("reason").isNull() & (F.col("transaction_type") == "SALE"))
     agg = c.groupBy("product_name", F.window("ts", "1 day").alias("w")).agg(F.sum("quantity").alias("units_sold"))
     rows = agg.select("product_name", utc_date(F.col("w.start")).alias("sale_day"), "units_sold")
-    w = rows.writeStream.outputMode("update").foreachBatch(_batch_writer(out, "daily")).option("checkpointLocation", checkpoint)
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
-    return w.start()
+    return start(rows, _batch_writer(out, "daily"), checkpoint, available_now, mode="update")
 
 
 def latest_daily_sales(spark: SparkSession, out: str, checkpoint: str | None = None) -> DataFrame:
@@ -138,70 +126,61 @@ def start_late_events(events: DataFrame, out: str, checkpoint: str, available_no
         newest = spark.read.parquet(f"{out}/newest/batch_id={batch_id}").first()[0]
         batch.where(F.col("ts") < F.lit(newest) - F.expr(f"interval {LATENESS}")).write.mode("overwrite").parquet(f"{out}/late/batch_id={batch_id}")
 
-    return _start(events, write, checkpoint, available_now)
+    return start(events, write, checkpoint, available_now)
 
 
 # ------------------------------------------------------------ stock state
 
-def exists(spark: SparkSession, folder: str) -> bool:
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
-    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+CHUNKS = "product_name string, chunk long, D long, m long, sold long"
+CHUNK_KEY = ["product_name", "chunk"]
 
 
-def committed_batch(spark: SparkSession, checkpoint: str) -> int:
-    """The last micro-batch the checkpoint records as committed (-1 when none)."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(f"{checkpoint}/commits")
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return -1
-    ids = [int(st.getPath().getName()) for st in fs.listStatus(path) if st.getPath().getName().isdigit()]
-    return max(ids, default=-1)
+def split_batch(batch: DataFrame, batch_id: int, out: str) -> DataFrame:
+    """Store a micro-batch once, put its rejected events in ``out/rejected`` and return the accepted ones."""
+    path = f"{out}/classified/batch_id={batch_id}"
+    batch.write.mode("overwrite").parquet(path)
+    stored = batch.sparkSession.read.schema(batch.schema).parquet(path)
+    stored.where(F.col("reason").isNotNull()).select(*REJECTED).write.mode("overwrite").parquet(f"{out}/rejected/batch_id={batch_id}")
+    return stored.where(F.col("reason").isNull())
 
 
-def update_chunks(batch: DataFrame, batch_id: int, out: str) -> DataFrame | None:
+def update_chunks(batch: DataFrame, batch_id: int, out: str) -> None:
     """Append a micro-batch's accepted events and refresh the chunks it touched.
 
-    The events go to ``out/ledger`` (by batch and UTC day).  For every
+    The events go to ``out/ledger`` (by UTC day and batch).  For every
     (product, hour) chunk the batch touched, its summary (net movement ``D``,
     lowest running sum ``m`` and SALE units ``sold``) is recomputed from the
-    ledger of the touched days only and written to ``out/chunks``.  Returns
-    the batch's own ledger rows, or None for an empty batch.
+    ledger folders of the touched days only and added to ``out/chunks``.
     """
-    if batch.isEmpty():
-        return None
     spark = batch.sparkSession
     rows = batch.select(
         "txn_id", "ts", "product_name", "transaction_type",
         LG.signed(F.col("quantity"), F.col("transaction_type")).alias("signed_quantity"),
-        utc_date(F.col("ts")).alias("day"),
+        utc_date(F.col("ts")).alias("day"), F.lit(batch_id).alias("batch_id"),
     )
-    rows.write.mode("overwrite").partitionBy("day").parquet(f"{out}/ledger/batch_id={batch_id}")
-    mine = spark.read.parquet(f"{out}/ledger/batch_id={batch_id}")
-    touched = mine.select("product_name", LG.chunk_of(F.col("ts")).alias("chunk")).distinct()
-    days = [r[0] for r in mine.select("day").distinct().collect()]
+    days = [r[0] for r in rows.select("day").distinct().collect()]
+    if not days:
+        add_run(spark.createDataFrame([], CHUNKS), f"{out}/chunks", batch_id, CHUNKS, CHUNK_KEY)
+        return
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch_id").parquet(f"{out}/ledger")
+    touched = rows.select("product_name", LG.chunk_of(F.col("ts")).alias("chunk")).distinct()
     ledger = (
-        spark.read.parquet(f"{out}/ledger")
-        .where((F.col("batch_id") <= batch_id) & F.col("day").isin(days))
+        spark.read.option("basePath", f"{out}/ledger").parquet(*[f"{out}/ledger/day={day}" for day in days])
+        .where(F.col("batch_id") <= batch_id)
         .withColumn("chunk", LG.chunk_of(F.col("ts")))
-        .join(touched, ["product_name", "chunk"], "left_semi")
+        .join(touched, CHUNK_KEY, "left_semi")
         .drop("chunk")
     )
     sold = F.when(F.col("signed_quantity") < 0, -F.col("signed_quantity")).otherwise(F.lit(0).cast("long"))
-    summaries = LG.chunk_scan(ledger).groupBy("product_name", "chunk").agg(
+    summaries = LG.chunk_scan(ledger).groupBy(*CHUNK_KEY).agg(
         F.sum("signed_quantity").alias("D"), F.min("L").alias("m"), F.sum(sold).alias("sold")
     )
-    summaries.write.mode("overwrite").parquet(f"{out}/chunks/batch_id={batch_id}")
-    return mine
+    add_run(summaries, f"{out}/chunks", batch_id, CHUNKS, CHUNK_KEY)
 
 
-def latest_chunks(spark: SparkSession, out: str, upto: int) -> DataFrame:
-    """The latest summary of every chunk written by batches up to ``upto``."""
-    if not exists(spark, f"{out}/chunks"):  # no event has been accepted yet
-        return spark.createDataFrame([], "product_name string, chunk long, D long, m long, sold long")
-    rows = spark.read.parquet(f"{out}/chunks").where(F.col("batch_id") <= upto)
-    latest = rows.groupBy("product_name", "chunk").agg(F.max_by(F.struct("D", "m", "sold"), "batch_id").alias("s"))
-    return latest.select("product_name", "chunk", "s.D", "s.m", "s.sold")
+def latest_chunks(spark: SparkSession, out: str, upto: int, parts: list[int] | None = None) -> DataFrame:
+    """The latest summary of every chunk written by batches up to ``upto``, or of those in some ``parts``."""
+    return read_runs(spark, f"{out}/chunks", runs_upto(upto), CHUNKS, CHUNK_KEY, parts).drop("batch", "part")
 
 
 def start_stock_balance(events: DataFrame, products: DataFrame, out: str, checkpoint: str,
@@ -215,21 +194,10 @@ def start_stock_balance(events: DataFrame, products: DataFrame, out: str, checkp
     per hour, and no state grows with a product's share of the feed.  Rejected
     events go to ``out/rejected`` with the first check they fail.
     """
-    spark = events.sparkSession
-
     def apply(batch: DataFrame, batch_id: int) -> None:
-        path = f"{out}/classified/batch_id={batch_id}"
-        batch.write.mode("overwrite").parquet(path)
-        stored = spark.read.schema(batch.schema).parquet(path)
-        stored.where(F.col("reason").isNotNull()).select(*REJECTED).write.mode("overwrite").parquet(f"{out}/rejected/batch_id={batch_id}")
-        update_chunks(stored.where(F.col("reason").isNull()), batch_id, out)
+        update_chunks(split_batch(batch, batch_id, out), batch_id, out)
 
-    return _start(classified(events, products), apply, checkpoint, available_now)
-
-
-def committed_rows(spark: SparkSession, path: str, checkpoint: str) -> DataFrame:
-    """Rows of a batch-folder table written by batches the checkpoint committed."""
-    return spark.read.parquet(path).where(F.col("batch_id") <= committed_batch(spark, checkpoint))
+    return start(classified(events, products), apply, checkpoint, available_now)
 
 
 def closing_balances(spark: SparkSession, out: str, checkpoint: str, products: DataFrame) -> DataFrame:
@@ -275,19 +243,17 @@ def start_rescore(events: DataFrame, products: DataFrame, score: Callable[[DataF
     (derived from one summary row per chunk, never from the events); the rows
     are written to ``out/summary`` under the batch id.
     """
-    c = classified(events, products).where(F.col("reason").isNull())
     spark = events.sparkSession
 
-    def write(df: DataFrame, batch_id: int) -> None:
-        mine = update_chunks(df, batch_id, out)
-        if mine is None:
-            return
-        touched = mine.select("product_name").distinct()
-        chunks = latest_chunks(spark, out, batch_id).join(touched, "product_name", "left_semi")
-        days = LG.chunk_positions(chunks, products)
-        score(days, touched).write.mode("overwrite").parquet(f"{out}/summary/batch_id={batch_id}")
-
-    return _start(c, write, checkpoint, available_now)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        accepted = split_batch(batch, batch_id, out)
+        update_chunks(accepted, batch_id, out)
+        touched = accepted.select("product_name").distinct()
+        if parts := parts_of(touched):
+            chunks = latest_chunks(spark, out, batch_id, parts).join(touched, "product_name", "left_semi")
+            score(LG.chunk_positions(chunks, products), touched).write.mode("overwrite").parquet(f"{out}/summary/batch_id={batch_id}")
+
+    return start(classified(events, products), write, checkpoint, available_now)
 
 
 def latest_by_batch(spark: SparkSession, path: str, key: str, checkpoint: str | None = None) -> DataFrame:

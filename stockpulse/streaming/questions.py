@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stockpulse.operators.questions import tag_questions
-from stockpulse.streaming.pos import exists
+from stockpulse.streaming.batches import exists, start
 
 
 def read_questions(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
@@ -33,6 +33,4 @@ def start_question_tags(questions: DataFrame, out: str, checkpoint: str, availab
             tags = tags.join(stored, tags["question_id"].eqNullSafe(stored["known"]), "left_anti")
         tags.write.mode("append").parquet(out)
 
-    w = questions.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
-    return w.start()
+    return start(questions, write, checkpoint, available_now)

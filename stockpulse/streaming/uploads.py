@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from stockpulse.operators import uploads as UP
+from stockpulse.streaming.batches import start
 
 
 def read_upload_files(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
@@ -65,6 +66,4 @@ def start_upload_merge(files: DataFrame, lines: Callable[[], DataFrame], product
         UP.stock_adjustments(prev, accepted).write.mode("overwrite").parquet(f"{out}/adjustments/batch_id={batch_id}")
         UP.upsert_products(prev, accepted).write.mode("overwrite").parquet(f"{out}/products/batch_id={batch_id}")
 
-    w = files.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
-    return w.start()
+    return start(files, apply, checkpoint, available_now)

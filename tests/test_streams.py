@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from stockpulse.operators import ledger as LG
 from stockpulse.operators import questions as QS
+from stockpulse.streaming import batches as SB
 from stockpulse.streaming import pos as SP
 from stockpulse.streaming import questions as SQ
 from stockpulse.streaming import uploads as SU
@@ -195,3 +196,38 @@ def test_events_that_the_watermark_drops_are_kept(spark, scratch):
     sold = {r["sale_day"].day for r in SP.latest_daily_sales(spark, f"{scratch}/out").collect()}
     late = {r["ts"].astimezone(dt.timezone.utc).day for r in spark.read.parquet(f"{scratch}/out/late").collect()}
     assert late == {1, 11, 16} and set(days) - sold <= late and set(days) - sold
+
+
+def test_merged_runs_hold_the_newest_row_of_each_key(spark, scratch, monkeypatch):
+    monkeypatch.setattr(SB, "FAN", 3)
+    # batches made up for the test; batch i sets keys i % 3 and i, and batch 5 is empty
+    schema, key, newest = "product_name string, chunk long, v long", ["product_name", "chunk"], {}
+    for i in range(11):
+        rows = [] if i == 5 else [(f"p{i % 3}", 0, i), (f"p{i}", 1, i)]
+        newest |= {(name, chunk): v for name, chunk, v in rows}
+        SB.add_run(spark.createDataFrame(rows, schema).coalesce(1), f"{scratch}/runs", i, schema, key)
+    runs = SB.runs_upto(10)
+    assert runs == [(0, 10), (0, 9), (2, 0)]
+    got = {(r["product_name"], r["chunk"]): r["v"] for r in SB.read_runs(spark, f"{scratch}/runs", runs, schema, key).collect()}
+    assert got == newest
+
+
+def test_runs_hold_every_batch_once():
+    for upto in range(700):
+        covered = [b for level, run in SB.runs_upto(upto) for b in range(run * 8**level, (run + 1) * 8**level)]
+        assert sorted(covered) == list(range(upto + 1))
+        assert len(SB.runs_upto(upto)) <= 7 * 4
+
+
+def test_a_finished_batch_that_runs_again_is_not_applied_twice(spark, scratch):
+    # two files made up for the test; the second run finds its last batch finished, but not committed
+    applied = []
+    for i in range(2):
+        spark.range(i, i + 1).coalesce(1).write.mode("append").parquet(f"{scratch}/land")
+    source = spark.readStream.schema("id long").option("maxFilesPerTrigger", 1).parquet(f"{scratch}/land")
+    for _ in range(2):
+        _run(SB.start(source, lambda batch, batch_id: applied.append((batch_id, batch.count())), f"{scratch}/ck"))
+        assert applied == [(0, 1), (1, 1)] and SB.committed_batch(spark, f"{scratch}/ck") == 1
+        for name in ("1", ".1.crc"):
+            if os.path.exists(f"{scratch}/ck/commits/{name}"):
+                os.remove(f"{scratch}/ck/commits/{name}")
