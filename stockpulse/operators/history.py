@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockpulse.functions.ranking import global_positions
@@ -49,6 +49,20 @@ def build_daily(store_history: DataFrame) -> DataFrame:
     )
 
 
+def shelf_lives(categories: DataFrame, rules: DataFrame) -> DataFrame:
+    """``cat_key`` and ``shelf_life_days`` of distinct upper-cased categories, by the first rule whose text they contain."""
+    policy = rules.select("priority", "category_contains", "shelf_life_days")
+    return (
+        categories.join(F.broadcast(policy), F.col("cat_key").contains(F.col("category_contains")))
+        .groupBy("cat_key")
+        .agg(F.min_by("shelf_life_days", "priority").alias("shelf_life_days"))
+    )
+
+
+def category_key(category: str) -> Column:
+    return F.upper(F.coalesce(F.col(category), F.lit("")))
+
+
 def assign_expiry(store_history: DataFrame, rules: DataFrame) -> DataFrame:
     """Expiry date per seed row from the first matching shelf-life rule.
 
@@ -59,15 +73,9 @@ def assign_expiry(store_history: DataFrame, rules: DataFrame) -> DataFrame:
     paired with the rule table.
     """
     rows = store_history.where(F.col("sale_date").isNotNull()).select(
-        "row_seq", "sale_date", F.upper(F.coalesce(F.col("category"), F.lit(""))).alias("cat_key")
-    )
-    categories = rows.select("cat_key").distinct()
-    policy = rules.select("priority", "category_contains", "shelf_life_days")
-    chosen = (
-        categories.join(F.broadcast(policy), F.col("cat_key").contains(F.col("category_contains")))
-        .groupBy("cat_key")
-        .agg(F.min_by("shelf_life_days", "priority").alias("shelf_life_days"))
+        "row_seq", "sale_date", category_key("category").alias("cat_key")
     )
+    chosen = shelf_lives(rows.select("cat_key").distinct(), rules)
     return rows.join(chosen, "cat_key", "left").select(
         "row_seq",
         F.date_add(F.col("sale_date"), F.col("shelf_life_days")).alias("expiry_date"),

@@ -98,7 +98,7 @@ def as_of_weeks(rows: DataFrame, date: str, next_date: str, dates: str) -> DataF
 
 def expiry_by_week(batches: DataFrame, dates: str) -> DataFrame:
     """``product``, ``as_of`` and the earliest expiry among batches entered before that date."""
-    entered = batches.withColumn("since", F.expr(f"filter({dates}, d -> d > entry_date)[0]")).filter("since IS NOT NULL")
+    entered = batches.withColumn("since", F.expr(f"get(filter({dates}, d -> d > entry_date), 0)")).filter("since IS NOT NULL")
     earliest = entered.groupBy(F.col("product_name").alias("product"), "since").agg(F.min("expiry_date").alias("expiry_date"))
     return earliest.withColumn("as_of", F.explode(F.expr(f"filter({dates}, d -> d >= since)"))).groupBy(
         "product", "as_of").agg(F.min("expiry_date").alias("expiry_date"))
@@ -111,25 +111,32 @@ def quotes_by_week(quotes: DataFrame, dates: str) -> DataFrame:
     return as_of_weeks(priced.withColumn("next_quote", F.lead("quote_date").over(order)), "quote_date", "next_quote", dates)
 
 
-def expiry_waste(batches: DataFrame, baseline: DataFrame, as_of: dt.date) -> DataFrame:
-    """Units of each non-empty batch that expire unsold at the present rate of sale, and their value.
+def unsold_stock(stock: DataFrame, as_of: dt.date, *keys: str) -> DataFrame:
+    """Add ``unsold``: what each non-empty batch leaves at its expiry when its group of ``keys`` sells ``q`` units a day.
 
-    ``baseline`` has ``product``, price ``p`` and daily sales ``q``.  Batches sell one after the other,
-    those without an expiry first.  In units sold, a batch that expires after ``l`` days closes at
-    ``e = q * l``.  With ``a`` the running quantity of the batches that still sell, sales have come to
-    ``a + min(n, min(e - a))`` after a batch, where ``n`` is the stock without an expiry.
+    Batches sell one after the other, those without an expiry first.  In units sold, a batch that
+    expires after ``l`` days closes at ``e = q * l``.  With ``a`` the running quantity of the batches
+    that still sell, sales have come to ``a + min(n, min(e - a))`` after a batch, where ``n`` is the
+    stock without an expiry.
     """
-    stock = batches.filter("quantity > 0").join(baseline.select(F.col("product").alias("product_name"), "p", "q"), "product_name", "left")
-    product = Window.partitionBy("product_name")
-    order = product.orderBy(F.col("expiry_date").asc_nulls_first(), "batch_id")
+    group = Window.partitionBy(*keys)
+    order = group.orderBy(F.col("expiry_date").asc_nulls_first(), "batch_id")
     upto, before = order.rowsBetween(Window.unboundedPreceding, 0), order.rowsBetween(Window.unboundedPreceding, -1)
-    lasting = F.coalesce(F.sum(F.when(F.col("expiry_date").isNull(), F.col("quantity"))).over(product), F.lit(0)).cast("double")
+    lasting = F.coalesce(F.sum(F.when(F.col("expiry_date").isNull(), F.col("quantity"))).over(group), F.lit(0)).cast("double")
     closes = F.greatest(F.datediff("expiry_date", F.lit(as_of)), F.lit(0)) * F.col("q")
     ready = stock.withColumns({"n": lasting, "e": closes}).withColumn("sells", F.expr("e > n"))
     placed = ready.withColumn("a", F.sum(F.expr("IF(sells, quantity, 0)")).over(upto))
     low = placed.withColumn("slack", F.expr("IF(sells, e - a, NULL)")).withColumns({
         "low": F.min("slack").over(upto), "low_before": F.min("slack").over(before)})
-    unsold = F.expr("""CASE WHEN q IS NULL THEN NULL WHEN expiry_date IS NULL THEN 0D WHEN NOT sells THEN CAST(quantity AS DOUBLE)
-        ELSE greatest(0D, least(n, coalesce(low_before, n)) - least(n, low)) END""")
-    return low.withColumn("unsold_units", round_even(unsold, 2)).select(
+    return low.withColumn("unsold", F.expr("""CASE WHEN q IS NULL THEN NULL WHEN expiry_date IS NULL THEN 0D WHEN NOT sells THEN CAST(quantity AS DOUBLE)
+        ELSE greatest(0D, least(n, coalesce(low_before, n)) - least(n, low)) END""")).drop("n", "e", "sells", "a", "slack", "low", "low_before")
+
+
+def expiry_waste(batches: DataFrame, baseline: DataFrame, as_of: dt.date) -> DataFrame:
+    """Units of each non-empty batch that expire unsold at the present rate of sale, and their value.
+
+    ``baseline`` has ``product``, price ``p`` and daily sales ``q``.
+    """
+    stock = batches.filter("quantity > 0").join(baseline.select(F.col("product").alias("product_name"), "p", "q"), "product_name", "left")
+    return unsold_stock(stock, as_of, "product_name").withColumn("unsold_units", round_even(F.col("unsold"), 2)).select(
         "batch_id", "product_name", "expiry_date", "quantity", "unsold_units", (F.col("unsold_units") * F.col("p")).alias("loss_value"))

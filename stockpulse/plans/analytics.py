@@ -18,6 +18,7 @@ from stockpulse.operators import features as FT
 from stockpulse.operators import history as HI
 from stockpulse.operators import market as M
 from stockpulse.operators import outlook as O
+from stockpulse.operators import planning as P
 from stockpulse.operators import reasons as RS
 from stockpulse.operators import record as REC
 from stockpulse.operators import reports as RP
@@ -313,16 +314,22 @@ def decision_reasons(spark: SparkSession, root: str) -> DataFrame:
     return RS.decision_reasons(decided(spark, root))
 
 
+def decided_weekly(spark: SparkSession, root: str, dates: str) -> DataFrame:
+    """Per-product features with risk level and price advice as of each of ``dates``, from what is dated before it."""
+    latest = O.as_of_weeks(O.features_by_row(history(spark, root)), "date", "next_date", dates)
+    batches = StoreTables(spark, root).stock_batches
+    return D.with_decisions(latest.join(O.expiry_by_week(batches, dates), ["product", "as_of"], "left"), F.col("as_of"))
+
+
 def product_summary_history(spark: SparkSession, root: str, first: dt.date = dt.date(2025, 1, 7), last: dt.date = AS_OF) -> DataFrame:
     """The decision listing as of every seventh day from ``first`` to ``last``, with the risk level of the week before.
 
     Each listing reads only what is dated before it; the product table counts as it stands.
     """
     t, dates = StoreTables(spark, root), O.weeks(first, last)
-    latest = O.as_of_weeks(O.features_by_row(history(spark, root)), "date", "next_date", dates)
-    known = D.with_decisions(latest.join(O.expiry_by_week(t.stock_batches, dates), ["product", "as_of"], "left"), F.col("as_of"))
     market = M.market_mean(O.quotes_by_week(t.competitor_quotes, dates), "product_name", "as_of").withColumnRenamed("product_name", "product")
-    listed = M.join_market(known, market, "product", "as_of").withColumn("market_position", M.position_label(F.col("market"), F.col("price_gap")))
+    listed = M.join_market(decided_weekly(spark, root, dates), market, "product", "as_of").withColumn(
+        "market_position", M.position_label(F.col("market"), F.col("price_gap")))
     before = F.lag("risk_level").over(Window.partitionBy("product").orderBy("as_of"))
     return listed.select("as_of", *listing(listed), before.alias("previous_risk_level"))
 
@@ -335,3 +342,24 @@ def forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
 def expiry_waste_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Units of each stock batch that will expire unsold at the present rate of sale, and their value."""
     return O.expiry_waste(StoreTables(spark, root).stock_batches, SC.scenario_baseline(features(spark, root)), AS_OF)
+
+
+def reorder_plan(spark: SparkSession, root: str) -> DataFrame:
+    """The purchase list: what to order now, how much, and when the product would otherwise run out."""
+    t, known = StoreTables(spark, root), features(spark, root)
+    return P.reorder_plan(known, O.expiry_waste(t.stock_batches, SC.scenario_baseline(known), AS_OF), t.shelf_life_rules, AS_OF)
+
+
+def clearance_prices(spark: SparkSession, root: str) -> DataFrame:
+    """The smallest discount that sells stock before it expires, and what the discount earns or costs."""
+    return P.clearance_prices(StoreTables(spark, root).stock_batches, SC.scenario_baseline(features(spark, root)), AS_OF)
+
+
+def competitor_price_cuts(spark: SparkSession, root: str) -> DataFrame:
+    """Every competitor's price cut with the loss of demand to expect and how sales really changed."""
+    return P.competitor_price_cuts(StoreTables(spark, root).competitor_quotes, history(spark, root))
+
+
+def risk_backtest(spark: SparkSession, root: str, first: dt.date = dt.date(2025, 1, 7), last: dt.date = dt.date(2025, 6, 24)) -> DataFrame:
+    """How often products ran out, how sales grew and how much stock was sold in the week after each risk rule fired."""
+    return P.risk_backtest(decided_weekly(spark, root, O.weeks(first, last)), history(spark, root), first)
