@@ -35,10 +35,15 @@ def unique_questions(questions: DataFrame) -> DataFrame:
     return questions.dropDuplicates(["question_id"])
 
 
+def mentions(t: Column, name: str) -> Column:
+    """Whether a lower-cased text holds a phrase of the intent ``name``."""
+    return t.rlike("|".join(dict(INTENTS)[name]))
+
+
 def intent(t: Column) -> Column:
     expr = None
-    for name, phrases in INTENTS:
-        cond = t.rlike("|".join(phrases))
+    for name, _ in INTENTS:
+        cond = mentions(t, name)
         expr = F.when(cond, F.lit(name)) if expr is None else expr.when(cond, F.lit(name))
     return expr.otherwise(F.lit("general"))
 

@@ -88,16 +88,23 @@ def _r(col: Column, d: int) -> Column:
     return round_even(col, d)
 
 
+def price_effects(p: Column, q: Column, p2: Column) -> tuple[Column, Column, Column, Column]:
+    """Percentage change of price, demand and revenue, and the verdict, when price ``p`` becomes ``p2`` at daily sales ``q``."""
+    dp = (p2 - p) / p * 100
+    dq = F.lit(-PRICE_ELASTICITY) * dp
+    q2 = q * (F.lit(1.0) + dq / 100)
+    drev = F.when(q * p <= 0, F.lit(0.0)).otherwise((q2 * p2 - q * p) / (q * p) * 100)
+    verdict = F.when(drev > 0, F.lit("INCREASE")).when(drev < -5, F.lit("DECREASE")).otherwise(F.lit("HOLD"))
+    return dp, dq, drev, verdict
+
+
 def price_impact(grid: DataFrame) -> DataFrame:
     c = F.col
     g = grid.where(c("p") > 0)
     p, q, f, p2 = c("p"), c("q"), c("f"), c("new_price")
-    dp = (p2 - p) / p * 100
-    dq = F.lit(-PRICE_ELASTICITY) * dp
+    dp, dq, drev, verdict = price_effects(p, q, p2)
     q2 = q * (F.lit(1.0) + dq / 100)
     f2 = f * (F.lit(1.0) + dq / 100)
-    drev = F.when(q * p <= 0, F.lit(0.0)).otherwise((q2 * p2 - q * p) / (q * p) * 100)
-    verdict = F.when(drev > 0, F.lit("INCREASE")).when(drev < -5, F.lit("DECREASE")).otherwise(F.lit("HOLD"))
     return g.select(
         "scenario_id", "product",
         _r(dp, 1).alias("price_change_pct"),

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stockpulse.operators import answers as AN
+from stockpulse.operators import features as FT
 from stockpulse.operators import questions as QS
+from stockpulse.operators import scenarios as SC
 from stockpulse.plans import analytics as A
 from stockpulse.session import new_work_dir, written
 from stockpulse.sources.tables import StoreTables
@@ -56,3 +59,11 @@ def question_enrichment(spark: SparkSession, root: str) -> DataFrame:
 def question_topics(spark: SparkSession, root: str) -> DataFrame:
     """Question counts per intent and linked product, with the product's risk level."""
     return QS.question_topics(enriched_questions(spark, root))
+
+
+def answer_questions(spark: SparkSession, root: str) -> DataFrame:
+    """A reply to every logged question with the present figures of the product it is about."""
+    q = StoreTables(spark, root).shopper_questions
+    known = written(A.decided(spark, root), "decided_products")
+    links = QS.link_products(q, known.select("product"), stage=_stage)
+    return AN.answer_questions(q, links, A.summary(known, None), FT.forecast_totals(known), SC.scenario_baseline(known))
