@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockpulse.operators import decisions as D
+from stockpulse.operators import demand as DM
 from stockpulse.operators import features as FT
 from stockpulse.operators import history as HI
 from stockpulse.operators import market as M
@@ -363,3 +364,10 @@ def competitor_price_cuts(spark: SparkSession, root: str) -> DataFrame:
 def risk_backtest(spark: SparkSession, root: str, first: dt.date = dt.date(2025, 1, 7), last: dt.date = dt.date(2025, 6, 24)) -> DataFrame:
     """How often products ran out, how sales grew and how much stock was sold in the week after each risk rule fired."""
     return P.risk_backtest(decided_weekly(spark, root, O.weeks(first, last)), history(spark, root), first)
+
+
+def demand_model(spark: SparkSession, root: str, last: dt.date = AS_OF, n_weeks: int = 5) -> DataFrame:
+    """Learned forecasts for each day of the last ``n_weeks`` weeks, the newest starting at ``last``, beside the sales."""
+    starts = [last - dt.timedelta(weeks=i) for i in reversed(range(n_weeks))]
+    samples = written(DM.daily_samples(history(spark, root), starts[0] - dt.timedelta(weeks=DM.LEARNED_WEEKS), last), "demand_samples")
+    return DM.demand_model(samples, starts)
