@@ -49,8 +49,12 @@ def header_positions(files: DataFrame) -> DataFrame:
 
 def normalize_upload_columns(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Raw cells of every line under canonical column names, repeats kept."""
-    pos = header_positions(files)
-    j = lines.join(pos, "upload_id")
+    return named_cells(header_positions(files), lines)
+
+
+def named_cells(positions: DataFrame, lines: DataFrame) -> DataFrame:
+    """``normalize_upload_columns`` for files whose header positions are at hand."""
+    j = lines.join(positions, "upload_id")
 
     def cell(c: str) -> Column:
         p = F.col(f"pos_{c}")

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockpulse.functions.text import parse_day, parse_number
-from stockpulse.operators.uploads import files_lacking_columns, normalize_upload_columns, typed_lines
+from stockpulse.operators.uploads import files_lacking_columns, header_positions, named_cells, normalize_upload_columns, typed_lines
 from stockpulse.session import written
 
 # The rest of a quoted cell up to its closing quote, in which "" stands for a quote.
@@ -62,8 +62,9 @@ def csv_records(spark: SparkSession, paths: list[str]) -> DataFrame:
                              F.expr("if(if_open, open_to, closed_to)").alias("open_to")), "read")
     blocks = _begins_inside(lines.groupBy(*block).agg(last.alias("last")).select(*block, "last.*"), ["file_path"], "block")
     before = Window.partitionBy("file_path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.select(*block, F.col("if_closed").alias("open"), F.coalesce(F.sum("line").over(before), F.lit(0)).alias("lines_before"),
-                           F.coalesce(F.sum(F.expr("if(if_closed, records_if_open, records_if_closed)")).over(before), F.lit(0)).alias("records_before"))
+    # Stored, the small table has a known size, and lines meet it without being shuffled.
+    blocks = written(blocks.select(*block, F.col("if_closed").alias("open"), F.coalesce(F.sum("line").over(before), F.lit(0)).alias("lines_before"),
+                           F.coalesce(F.sum(F.expr("if(if_closed, records_if_open, records_if_closed)")).over(before), F.lit(0)).alias("records_before")), "csv_blocks")
 
     lines = lines.join(blocks, block).select(
         *block, "file_time", "read", "value", "blank", (F.col("lines_before") + F.col("line")).alias("line_no"),
@@ -79,17 +80,22 @@ def csv_records(spark: SparkSession, paths: list[str]) -> DataFrame:
 
 
 def csv_cells(record: Column, width: int) -> Column:
-    """The first ``width`` cells of a record; empty cells read null, and those at its end are left out."""
+    """The first ``width`` cells of a record; empty cells read null, and those at its end are left out.
+
+    Each step takes the one before as a lambda's argument, which is computed once.  Written in place, the parsing would
+    run again for every cell.
+    """
     columns = [f"c{i}" for i in range(width)]
     text = F.regexp_replace(record, r"\r\z", "")
     row = F.from_csv(text, ", ".join(f"{c} string" for c in columns), {"escape": '"', "multiLine": "true", "maxCharsPerColumn": "-1", "maxColumns": str(width + 1)})
-    cells = F.transform(F.array(*[row[c] for c in columns]), lambda c: F.nullif(c, F.lit("")))
-    return F.slice(cells, 1, F.array_max(F.transform(cells, lambda c, i: F.when(c.isNull(), 0).otherwise(i + 1))))
+    cells = F.transform(F.array(row), lambda r: F.array(*[F.nullif(r[c], F.lit("")) for c in columns]))
+    return F.transform(cells, lambda found: F.slice(
+        found, 1, F.array_max(F.transform(found, lambda c, i: F.when(c.isNull(), 0).otherwise(i + 1)))))[0]
 
 
 def _sheets(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``headers`` of each file, and ``cells`` of each data record, as many as the longest header has at most."""
-    headers = records.filter("record_no = 1").withColumn("record", F.regexp_replace("record", "^\ufeff", ""))
+    headers = written(records.filter("record_no = 1").withColumn("record", F.regexp_replace("record", "^\ufeff", "")), "csv_headers")
     width = headers.agg(F.max(F.size(F.split("record", ",")))).first()[0] or 1
     return (headers.select("file_path", "file_time", csv_cells(F.col("record"), width).alias("headers")),
             records.filter("record_no > 1").select("file_path", "record_no", "line_no", csv_cells(F.col("record"), width).alias("cells")))
@@ -148,10 +154,11 @@ def import_csv_folder(spark: SparkSession, folder: str) -> tuple[DataFrame, Data
     # Headers belong to parts; rows count on from part to part.
     order = Window.partitionBy("file").orderBy("file_path").rowsBetween(Window.unboundedPreceding, -1)
     sizes = body.groupBy("file_path").agg(F.count("*").alias("n"))
-    parts = headers.join(sizes, "file_path", "left").withColumn("file", name).select(
-        "file_path", "file", "file_time", "headers", F.coalesce(F.sum("n").over(order), F.lit(0)).alias("rows_before"))
+    parts = written(headers.join(sizes, "file_path", "left").withColumn("file", name).select(
+        "file_path", "file", "file_time", "headers", F.coalesce(F.sum("n").over(order), F.lit(0)).alias("rows_before")), "csv_parts")
     files = parts.select(F.col("file_path").alias("upload_id"), F.col("file_time").alias("uploaded_at"), "headers")
-    rows = typed_lines(normalize_upload_columns(files, body.select(F.col("file_path").alias("upload_id"), F.col("record_no").alias("line_no"), "cells")).filter("file_ok"))
+    lines = body.select(F.col("file_path").alias("upload_id"), F.col("record_no").alias("line_no"), "cells")
+    rows = typed_lines(named_cells(written(header_positions(files), "csv_positions"), lines).filter("file_ok"))
     placed = rows.join(parts.select(F.col("file_path").alias("upload_id"), "file", "rows_before"), "upload_id").select(
         "file", (F.col("rows_before") + F.col("line_no") - 1).alias("row_no"), "product", "price", "inventory", "category", "expiry_date",
         "sale_date", "sales", "reject_reason")

@@ -115,3 +115,14 @@ def test_folder_import_names_files_and_missing_columns(spark, scratch):
     found = sorted((r["file"], r["row_no"], r["product"], r["price"], r["inventory"], r["category"], r["reject_reason"]) for r in rows.fillna("", "product").collect())
     assert found == [("seed", 1, "Rice", 2.0, 1, "General", None), ("seed", 2, "", 4.0, 3, "General", "missing_product"), ("seed", 3, "Dal", 0.0, 5, "General", None)]
     assert [tuple(r) for r in lacking.collect()] == [("a b", ["price", "inventory"])]
+
+
+def test_folder_import_parses_each_record_once_and_shuffles_only_records_of_several_lines(spark, scratch):
+    # a stock sheet made up for the test
+    os.makedirs(os.path.join(scratch, "file=seed"))
+    _write(os.path.join(scratch, "file=seed", "0.csv"), 'Item,Qty,Price,Cat\nRice,1,2,Grain\n"Dal\nsplit",5,3,\n')
+    rows, _ = import_csv_folder(spark, scratch)
+    plan = rows._jdf.queryExecution()
+    assert plan.optimizedPlan().toString().count("from_csv(") == 2  # records of one line, and of several
+    assert plan.executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert sorted((r["row_no"], r["product"], r["category"]) for r in rows.collect()) == [(1, "Rice", "Grain"), (2, "Dal\nsplit", None)]
